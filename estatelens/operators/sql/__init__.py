@@ -3,7 +3,8 @@
 Each file reads the metadata tables as views under their own names. The
 placeholders ``{window_start}``, ``{anchor}``, ``{watermark}`` and
 ``{start_date}`` take the collection window; ``{final_statements}`` expands to
-the one-row-per-statement rule. Tests run these texts and compare the Spark
+the one-row-per-statement rule, and ``{sql:NAME}`` to the text of another
+query (used as a subquery). Tests run these texts and compare the Spark
 results with them.
 """
 
@@ -28,6 +29,11 @@ def names() -> list[str]:
 def load(name: str, params: CollectionParams | None = None) -> str:
     params = params or CollectionParams()
     text = importlib.resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    while "{sql:" in text:
+        start = text.index("{sql:")
+        end = text.index("}", start)
+        inner = load(text[start + 5:end], params)
+        text = text[:start] + inner + text[end + 1:]
     values = dict(params.sql_values(), final_statements=FINAL_STATEMENTS)
     for key, value in values.items():
         text = text.replace("{" + key + "}", value)

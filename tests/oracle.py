@@ -26,9 +26,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -55,7 +55,17 @@ def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _key(row):
-    return tuple((x is not None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is not None, str(type(x)),
+                  (round(x, 4) if isinstance(x, float) else x) if x is not None else 0)
+                 for x in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def diff(spark_df, con, sql: str, ordered: bool = False, limit: int = 5) -> list[str]:
@@ -70,13 +80,17 @@ def diff(spark_df, con, sql: str, ordered: bool = False, limit: int = 5) -> list
         want = sorted(want, key=_key)
     if len(got) != len(want):
         problems.append(f"row count: spark {len(got)} vs sql {len(want)}")
+    if len(got) == len(want) and all(_same(a, b) for a, b in zip(got, want)):
+        return problems
     gs, ws = set(got), set(want)
-    extra = [r for r in got if r not in ws][:limit]
-    missing = [r for r in want if r not in gs][:limit]
-    for r in extra:
+    extra = [r for r in got if r not in ws]
+    missing = [r for r in want if r not in gs]
+    unmatched_extra = [r for r in extra if not any(_same(r, m) for m in missing)]
+    unmatched_missing = [m for m in missing if not any(_same(r, m) for r in extra)]
+    for r in unmatched_extra[:limit]:
         problems.append(f"only spark: {r}")
-    for r in missing:
+    for r in unmatched_missing[:limit]:
         problems.append(f"only sql:   {r}")
-    if not problems and ordered and got != want:
+    if not problems and ordered:
         problems.append("same rows, different order")
     return problems
