@@ -30,7 +30,9 @@ class EstateSource:
         return f"{self.root}/{name}.parquet"
 
     def exists(self, name: str) -> bool:
-        path = self.path(name)
+        return self.exists_path(self.path(name))
+
+    def exists_path(self, path: str) -> bool:
         if "://" not in path:
             return os.path.exists(path)
         jvm = self.spark.sparkContext._jvm

@@ -129,3 +129,119 @@ SOURCE_SCHEMAS = {
 }
 
 __all__ = ["SOURCE_SCHEMAS", "ArrayType"]
+
+
+# Sources a deployment may or may not expose. Jobs that need them record an
+# 'unavailable' run when they are absent instead of reporting zeros.
+METERING_DAILY_HISTORY = _s(
+    ("usage_date", DT), ("service_type", S), ("credits_used_compute", D),
+    ("credits_used_cloud_services", D), ("credits_used", D),
+    ("credits_adjustment_cloud_services", D), ("credits_billed", D),
+)
+WAREHOUSE_LOAD_HISTORY = _s(
+    ("start_time", TS), ("end_time", TS), ("warehouse_id", S), ("warehouse_name", S),
+    ("avg_running", D), ("avg_queued_load", D), ("avg_queued_provisioning", D), ("avg_blocked", D),
+)
+PIPE_USAGE_HISTORY = _s(
+    ("pipe_id", L), ("pipe_name", S), ("start_time", TS), ("end_time", TS),
+    ("credits_used", D), ("bytes_inserted", L), ("files_inserted", L),
+)
+PIPES = _s(("pipe_id", L), ("pipe_catalog", S), ("pipe_schema", S), ("pipe_name", S),
+           ("is_autoingest_enabled", S), ("deleted", TS))
+TASK_HISTORY = _s(("database_name", S), ("schema_name", S), ("name", S), ("state", S),
+                  ("scheduled_time", TS), ("completed_time", TS))
+LOGIN_HISTORY = _s(("event_timestamp", TS), ("user_name", S), ("reported_client_type", S),
+                   ("reported_client_version", S), ("is_success", S))
+DYNAMIC_TABLE_REFRESH_HISTORY = _s(("database_name", S), ("schema_name", S), ("name", S),
+                                   ("state", S), ("refresh_start_time", TS))
+AI_FUNCTIONS_USAGE_HISTORY = _s(("function_name", S), ("model_name", S), ("credits", D),
+                                ("start_time", TS))
+SEARCH_OPTIMIZATION_HISTORY = _s(("database_name", S), ("schema_name", S), ("table_name", S),
+                                 ("credits_used", D), ("start_time", TS))
+STREAMING_CLIENT_HISTORY = _s(("client_name", S), ("event_timestamp", TS), ("blob_size_bytes", L))
+STAGE_STORAGE_USAGE_HISTORY = _s(("usage_date", DT), ("average_stage_bytes", D))
+DATABASE_STORAGE_USAGE_HISTORY = _s(("usage_date", DT), ("database_name", S),
+                                    ("average_database_bytes", D), ("average_failsafe_bytes", D),
+                                    ("average_hybrid_table_storage_bytes", D))
+TABLE_STORAGE_METRICS = _s(
+    ("id", L), ("table_catalog", S), ("table_schema", S), ("table_name", S), ("clone_group_id", L),
+    ("active_bytes", L), ("time_travel_bytes", L), ("failsafe_bytes", L),
+    ("retained_for_clone_bytes", L), ("deleted", B),
+)
+GRANTS_TO_ROLES = _s(("grantee_name", S), ("granted_on", S), ("privilege", S), ("name", S),
+                     ("table_catalog", S), ("created_on", TS), ("deleted_on", TS))
+PRIVILEGES = _s(("grantor", S), ("grantee", S), ("privilege_type", S), ("securable", S))
+PIPELINE_UPDATE_TIMELINE = _s(
+    ("workspace_id", L), ("pipeline_id", S), ("update_id", S), ("period_start_time", TS),
+    ("period_end_time", TS), ("trigger_type", S), ("update_type", S), ("result_state", S),
+)
+MAINTENANCE_HISTORY = _s(
+    ("workspace_id", L), ("catalog_name", S), ("schema_name", S), ("table_name", S),
+    ("operation_type", S), ("operation_status", S), ("start_time", TS), ("end_time", TS),
+    ("usage_unit", S), ("usage_quantity", MONEY),
+)
+WAREHOUSE_CHANGES = _s(
+    ("workspace_id", L), ("warehouse_id", S), ("warehouse_name", S), ("warehouse_type", S),
+    ("warehouse_channel", S), ("warehouse_size", S), ("min_clusters", I), ("max_clusters", I),
+    ("auto_stop_minutes", I), ("change_time", TS), ("delete_time", TS),
+)
+CLUSTER_CHANGES = _s(
+    ("workspace_id", L), ("cluster_id", S), ("cluster_name", S), ("cluster_source", S),
+    ("dbr_version", S), ("worker_node_type", S), ("min_autoscale_workers", I),
+    ("max_autoscale_workers", I), ("change_time", TS), ("delete_time", TS),
+)
+PIPELINE_CHANGES = _s(
+    ("workspace_id", L), ("pipeline_id", S), ("pipeline_type", S), ("name", S),
+    ("settings", _s(("photon", B), ("development", B), ("continuous", B), ("serverless", B),
+                    ("edition", S), ("channel", S))),
+    ("change_time", TS), ("delete_time", TS),
+)
+SERVED_ENTITY_CHANGES = _s(
+    ("workspace_id", L), ("served_entity_id", S), ("endpoint_name", S), ("entity_type", S),
+    ("entity_name", S), ("entity_version", S), ("endpoint_delete_time", TS), ("change_time", TS),
+)
+WORKSPACES = _s(("account_id", S), ("workspace_id", L), ("workspace_name", S),
+                ("workspace_url", S), ("status", S), ("create_time", TS))
+TABLE_DETAIL_RECORDS = _s(
+    ("table_catalog", S), ("table_schema", S), ("table_name", S), ("table_type", S),
+    ("format", S), ("location", S), ("size_in_bytes", L), ("num_files", L),
+    ("partition_columns", ArrayType(S)), ("clustering_columns", ArrayType(S)),
+    ("table_features", ArrayType(S)), ("properties", MapType(S, S)), ("error", S),
+)
+HIVE_TABLE_LISTING = _s(("table_schema", S), ("table_name", S), ("is_temporary", B), ("error", S))
+POLICY_ROWS = _s(("table_catalog", S), ("table_schema", S), ("table_name", S),
+                 ("column_name", S), ("policy_function", S))
+
+OPTIONAL_SCHEMAS = {
+    "metering_daily_history": METERING_DAILY_HISTORY,
+    "warehouse_load_history": WAREHOUSE_LOAD_HISTORY,
+    "pipe_usage_history": PIPE_USAGE_HISTORY,
+    "pipes": PIPES,
+    "task_history": TASK_HISTORY,
+    "login_history": LOGIN_HISTORY,
+    "dynamic_table_refresh_history": DYNAMIC_TABLE_REFRESH_HISTORY,
+    "ai_functions_usage_history": AI_FUNCTIONS_USAGE_HISTORY,
+    "search_optimization_history": SEARCH_OPTIMIZATION_HISTORY,
+    "streaming_client_history": STREAMING_CLIENT_HISTORY,
+    "stage_storage_usage_history": STAGE_STORAGE_USAGE_HISTORY,
+    "database_storage_usage_history": DATABASE_STORAGE_USAGE_HISTORY,
+    "table_storage_metrics": TABLE_STORAGE_METRICS,
+    "grants_to_roles": GRANTS_TO_ROLES,
+    "catalog_privileges": PRIVILEGES,
+    "schema_privileges": PRIVILEGES,
+    "table_privileges": PRIVILEGES,
+    "volume_privileges": PRIVILEGES,
+    "external_location_privileges": PRIVILEGES,
+    "pipeline_update_timeline": PIPELINE_UPDATE_TIMELINE,
+    "maintenance_history": MAINTENANCE_HISTORY,
+    "warehouse_changes": WAREHOUSE_CHANGES,
+    "cluster_changes": CLUSTER_CHANGES,
+    "pipeline_changes": PIPELINE_CHANGES,
+    "served_entity_changes": SERVED_ENTITY_CHANGES,
+    "workspaces": WORKSPACES,
+    "table_detail_records": TABLE_DETAIL_RECORDS,
+    "hive_table_listing": HIVE_TABLE_LISTING,
+    "row_filters": POLICY_ROWS,
+    "column_masks": POLICY_ROWS,
+}
+SOURCE_SCHEMAS.update(OPTIONAL_SCHEMAS)
