@@ -107,7 +107,8 @@ class EmptyBuilder(Builder):
 
 
 def empty_evidence(spark: SparkSession, name: str, params: CollectionParams) -> DataFrame:
-    spec = {e.name: e for e in MANIFEST}[name]
+    from estatelens.plans.optional_evidence import EXTENDED_MANIFEST
+    spec = {e.name: e for e in EXTENDED_MANIFEST}[name]
     return spec.build(EmptyBuilder(spark, params))
 
 
@@ -203,8 +204,14 @@ class Collection:
         return f"{self.out}/meta/extract_runs"
 
     def evidence(self, name: str) -> DataFrame:
-        """Rows of one evidence table for this collection (partition-pruned read)."""
-        df = self.spark.read.parquet(self.raw_path(name))
+        """Rows of one evidence table for this collection (partition-pruned read).
+
+        Read with the evidence's own schema, so an evidence that landed zero
+        rows reads as an empty table of the right shape.
+        """
+        schema = empty_evidence(self.spark, name, CollectionParams()).schema
+        schema = StructType(schema.fields + [StructField("collection_id", StringType())])
+        df = self.spark.read.schema(schema).parquet(self.raw_path(name))
         return df.filter(F.col("collection_id") == self.id).drop("collection_id")
 
     def runs(self) -> DataFrame:

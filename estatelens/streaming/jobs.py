@@ -53,6 +53,8 @@ def _replace_dates(spark: SparkSession, rows: DataFrame, path: str, staging: str
 def _read(spark: SparkSession, stream_src: str, schema, files_per_batch: int) -> DataFrame:
     """Stream the files of a table: a folder of files, or one file picked from its folder."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if any(ch in stream_src for ch in "*?[{"):
+        return reader.parquet(stream_src)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(stream_src)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
