@@ -2,7 +2,8 @@
 
 Each fact takes evidence DataFrames (outputs of the evidence operators) and a
 :class:`Coverage`. Dimension lookups (warehouse names) are reduced to one row
-per key before joining and broadcast only after a size check.
+per key before joining; adaptive execution broadcasts them when their measured
+size allows.
 """
 
 from __future__ import annotations
@@ -10,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.functions.sizing import broadcast_if_small
 from estatelens.operators.catalog import is_system
 from estatelens.operators.constructs import lakehouse_names, warehouse_names
 from estatelens.operators.coverage_status import ALL_COMPLETE, Coverage
@@ -40,10 +40,14 @@ def _with_status(df: DataFrame, name: str, status: Column) -> DataFrame:
 
 
 def warehouse_names_by_id(metering: DataFrame) -> DataFrame:
-    """(warehouse_id, metered_name): the smallest name metering gives an id."""
-    names = (metering.filter(F.col("warehouse_id").isNotNull())
-                     .groupBy("warehouse_id").agg(F.min("warehouse_name").alias("metered_name")))
-    return broadcast_if_small(names)
+    """(warehouse_id, metered_name): the smallest name metering gives an id.
+
+    One row per warehouse. Not hinted: adaptive execution measures it at run
+    time and broadcasts it only when it is actually under the broadcast
+    threshold, without a separate job to count it first.
+    """
+    return (metering.filter(F.col("warehouse_id").isNotNull())
+                    .groupBy("warehouse_id").agg(F.min("warehouse_name").alias("metered_name")))
 
 
 def sizing(tables: DataFrame, coverage: Coverage = ALL_COMPLETE) -> DataFrame:
@@ -135,8 +139,8 @@ def spend_by_layer(billing_daily: DataFrame, rollup_compute: DataFrame,
         F.col("usage_quantity").cast("double").alias("q"),
         F.col("list_cost").cast("double").alias("c"))
     if coverage.status("query_workload_rollup_compute") == "complete":
-        shares = broadcast_if_small(write_shares(rollup_compute))
-        b = b.join(shares, ["warehouse_id", "usage_date"], "left")
+        # One row per warehouse-day; adaptive execution broadcasts it when small.
+        b = b.join(write_shares(rollup_compute), ["warehouse_id", "usage_date"], "left")
     else:
         b = b.withColumn("share", F.lit(None).cast("double"))
     layer = product_layer(F.col("product"))

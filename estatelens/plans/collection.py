@@ -17,6 +17,7 @@ or a resume never doubles rows. A source that cannot be read gives an
 
 from __future__ import annotations
 
+import concurrent.futures
 import dataclasses
 import datetime as dt
 import traceback
@@ -243,7 +244,8 @@ class Collection:
 
 def collect(spark: SparkSession, root: str, out_root: str,
             params: CollectionParams | None = None, collection_id: str | None = None,
-            manifest: Sequence[Evidence] = MANIFEST, resume: bool = False) -> Collection:
+            manifest: Sequence[Evidence] = MANIFEST, resume: bool = False,
+            parallel: int = 8) -> Collection:
     """Run every evidence of ``manifest`` and record one coverage row each.
 
     With ``resume`` and an existing ``collection_id``, evidence that already
@@ -259,9 +261,11 @@ def collect(spark: SparkSession, root: str, out_root: str,
         done = {r["evidence"] for r in coll.runs().filter(F.col("status") == "complete")
                 .select("evidence").collect()}
     builder = Builder(ctx, f"{coll.out}/staging/{coll.id}")
-    for e in manifest:
-        if e.name in done:
-            continue
+    todo = [e for e in manifest if e.name not in done]
+    if any("query_history" in e.sources for e in todo) and ctx.source.exists("query_history"):
+        builder.statements  # deduplicate once, before the evidence jobs share it
+
+    def run_one(e: Evidence) -> None:
         lo, hi = _window(e, ctx.params)
         run = dict(collection_id=coll.id, evidence=e.name, window_start=lo, window_end=hi,
                    source_used=",".join(e.sources), visibility_bound=False, error_detail=None,
@@ -283,6 +287,12 @@ def collect(spark: SparkSession, root: str, out_root: str,
             run.update(status="failed", error_detail=detail[:ERROR_CHARS], retryable=True)
         run["finished_at"] = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         coll._write_run(run)
+
+    # Evidence jobs are independent; a few driver threads keep the executors
+    # busy while small jobs start and finish (Spark schedules concurrent jobs).
+    with concurrent.futures.ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for f in [pool.submit(run_one, e) for e in todo]:
+            f.result()
     coll._write_collection(ctx.params, started,
                            dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     return coll
