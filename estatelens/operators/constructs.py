@@ -43,13 +43,40 @@ LAKEHOUSE_CONSTRUCTS = [
 LAKEHOUSE_TYPE_CONSTRUCTS = [("delta_maintenance", ("OPTIMIZE", "VACUUM"))]
 
 
+# Lower-case literals of which every match of a construct contains at least
+# one. A statement whose lower-cased text has none of them cannot match, so
+# the regular expression only runs on the few statements that might.
+PREFILTERS = {
+    "flatten": ("flatten",), "colon_path": (":",), "pivot_unpivot": ("pivot",),
+    "connect_by": ("connect",), "match_recognize": ("match_recognize",), "time_travel": ("=>", "of"),
+    "result_scan": ("result_scan",), "identifier_fn": ("identifier",), "lateral_view": ("lateral",),
+    "lambda": ("->",), "variant_path": (":",), "merge": ("merge",),
+    "file_stream_sources": ("read_files", "cloud_files", "read_kafka", "read_kinesis"),
+    "apply_changes": ("into",), "change_feed_reads": ("table_changes",), "ai_functions": ("ai_",),
+    "json_functions": ("json",),
+}
+
+
 def java_pattern(regex: str, case_insensitive: bool) -> str:
     return ("(?is)" if case_insensitive else "(?s)") + regex
 
 
-def construct_flag(text: Column, regex: str, case_insensitive: bool) -> Column:
-    """True when ``text`` contains a match; NULL text gives false."""
-    return F.coalesce(text.rlike(java_pattern(regex, case_insensitive)), F.lit(False))
+def construct_flag(text: Column, regex: str, case_insensitive: bool,
+                   lowered: Column | None = None, needles: tuple[str, ...] = ()) -> Column:
+    """True when ``text`` contains a match; NULL text gives false.
+
+    With ``needles`` (and ``lowered`` = lower(text)) the expression first
+    checks for a literal every match must contain; the result is the same,
+    but the regular expression is skipped for texts that cannot match.
+    """
+    match = F.coalesce(text.rlike(java_pattern(regex, case_insensitive)), F.lit(False))
+    if not needles or lowered is None:
+        return match
+    maybe = None
+    for n in needles:
+        c = lowered.contains(n)
+        maybe = c if maybe is None else (maybe | c)
+    return F.when(F.coalesce(maybe, F.lit(False)), match).otherwise(F.lit(False))
 
 
 def warehouse_names() -> list[str]:

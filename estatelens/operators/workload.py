@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from estatelens.functions.columns import count_if, not_true, utc_date
 from estatelens.operators.constructs import (
-    LAKEHOUSE_CONSTRUCTS, LAKEHOUSE_TYPE_CONSTRUCTS, WAREHOUSE_CONSTRUCTS, construct_flag,
+    LAKEHOUSE_CONSTRUCTS, LAKEHOUSE_TYPE_CONSTRUCTS, PREFILTERS, WAREHOUSE_CONSTRUCTS,
+    construct_flag,
 )
 from estatelens.params import CollectionParams
 
@@ -254,12 +255,14 @@ def with_construct_flags(df: DataFrame, text: str = "query_text") -> DataFrame:
     Applied before the query_id shuffle so the (possibly 40 KB) text is
     scanned once where it is read and never travels.
     """
-    t = F.col(text)
-    flags = [construct_flag(t, rx, ci).alias(f"wc_{name}") for name, rx, ci in WAREHOUSE_CONSTRUCTS]
-    flags += [construct_flag(t, rx, ci).alias(f"lc_{name}") for name, rx, ci in LAKEHOUSE_CONSTRUCTS]
+    t, low = F.col(text), F.col("_lower_text")
+    flags = [construct_flag(t, rx, ci, low, PREFILTERS.get(name, ())).alias(f"wc_{name}")
+             for name, rx, ci in WAREHOUSE_CONSTRUCTS]
+    flags += [construct_flag(t, rx, ci, low, PREFILTERS.get(name, ())).alias(f"lc_{name}")
+              for name, rx, ci in LAKEHOUSE_CONSTRUCTS]
     flags.append(t.isNotNull().alias("has_text"))
     keep = [c for c in df.columns if c != text]
-    return df.select(*keep, *flags)
+    return df.withColumn("_lower_text", F.lower(t)).select(*keep, *flags)
 
 
 def query_dialect_constructs(flagged: DataFrame, params: CollectionParams) -> DataFrame:
