@@ -159,3 +159,37 @@ def detail_targets(tables: DataFrame, scope: Scope = Scope(), cap: int = DETAIL_
     picked = scope_filter(picked, scope, "table_catalog", "table_schema")
     order = [c.asc_nulls_last(), s.asc_nulls_last(), n.asc_nulls_last()]
     return capped(picked.select("table_catalog", "table_schema", "table_name"), order, cap)
+
+
+def scope_filter_inventory(df: DataFrame, scope: Scope, db_col: str | None,
+                           schema_col: str | None = None, case: str = "upper") -> DataFrame:
+    """Scope for listings: a NULL database row is deployment-level and kept;
+    under a (database, schema) pair a NULL schema is dropped; names are case-folded
+    before comparing. A listing without the named scope column is an error.
+    """
+    if scope.empty:
+        return df
+    if db_col is None or db_col not in df.columns or (schema_col and schema_col not in df.columns):
+        raise ValueError(f"listing has no scope column {db_col!r}/{schema_col!r}: {df.columns}")
+    fold = F.upper if case == "upper" else F.lower
+    db = fold(F.col(db_col))
+    schema = fold(F.col(schema_col)) if schema_col else None
+    return df.filter(F.col(db_col).isNull() | scope.predicate(db, schema))
+
+
+def walk_union(parts: dict, key: str = "database") -> tuple[DataFrame | None, list[str], str]:
+    """Union the same evidence read per database; unreadable databases are listed.
+
+    ``parts`` maps a database to its DataFrame or to the exception its read
+    raised. Returns (union of the readable parts, failed databases, status):
+    'complete' when all were read, 'partial' when some failed, 'failed' when
+    none could be read. Missing columns become typed NULLs.
+    """
+    good = {d: p for d, p in parts.items() if isinstance(p, DataFrame)}
+    failed = sorted(d for d, p in parts.items() if not isinstance(p, DataFrame))
+    out = None
+    for d in sorted(good):
+        part = good[d].withColumn(key, F.lit(d)) if key not in good[d].columns else good[d]
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    status = "complete" if not failed else ("partial" if good else "failed")
+    return out, failed, status

@@ -50,18 +50,34 @@ def warehouse_names_by_id(metering: DataFrame) -> DataFrame:
                     .groupBy("warehouse_id").agg(F.min("warehouse_name").alias("metered_name")))
 
 
-def sizing(tables: DataFrame, coverage: Coverage = ALL_COMPLETE) -> DataFrame:
-    """Per-table rows, bytes, retention; storage byte classes unknown without storage evidence."""
+STORAGE_CLASSES = ["active_bytes", "time_travel_bytes", "failsafe_bytes", "retained_for_clone_bytes"]
+
+
+def sizing(tables: DataFrame, coverage: Coverage = ALL_COMPLETE,
+           storage: DataFrame | None = None) -> DataFrame:
+    """Per-table rows, bytes, retention, and storage byte classes when measured.
+
+    Without storage evidence the byte classes are NULL (unknown, never 0).
+    Storage metrics are keyed by table id but joined by name, and one name
+    can have several ids (dropped and recreated tables): they are summed per
+    name first, so the join cannot fan out.
+    """
     t = tables.filter(F.col("deleted").isNull()
                       & F.col("table_type").isin("BASE TABLE", "MATERIALIZED VIEW"))
-    unknown = F.lit(None).cast("bigint")
+    keys = ["table_catalog", "table_schema", "table_name"]
+    if storage is not None:
+        per_name = storage.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in STORAGE_CLASSES])
+        t = t.join(per_name, keys, "left")
+        classes = [F.col(c) for c in STORAGE_CLASSES]
+        storage_status = coverage.lit("table_storage_metrics")
+    else:
+        classes = [F.lit(None).cast("bigint").alias(c) for c in STORAGE_CLASSES]
+        storage_status = coverage.lit("table_storage_metrics", missing="unavailable")
     return t.select(
-        "table_id", "table_catalog", "table_schema", "table_name", "table_type", "row_count",
-        "bytes", unknown.alias("active_bytes"), unknown.alias("time_travel_bytes"),
-        unknown.alias("failsafe_bytes"), unknown.alias("retained_for_clone_bytes"),
+        "table_id", *keys, "table_type", "row_count", "bytes", *classes,
         "retention_time", is_system(F.col("table_catalog")).alias("is_system"),
         coverage.lit("tables").alias("tables_extract_status"),
-        coverage.lit("table_storage_metrics", missing="unavailable").alias("storage_extract_status"),
+        storage_status.alias("storage_extract_status"),
     )
 
 
