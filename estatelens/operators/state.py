@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.functions.dedupe import latest_by
@@ -42,12 +42,17 @@ TRIGGER_KINDS = [("file_arrival", "file_arrival"), ("table_update", "table_updat
 _OBJ = "map<string,string>"
 
 
-def _set(value: Column) -> Column:
-    return value.isNotNull() & ~F.lower(F.trim(value)).isin(*_FALSY)
+def _in(values) -> str:
+    return "(" + ", ".join(f"'{v}'" for v in values) + ")"
 
 
-def _paused(obj_json: Column) -> Column:
-    return F.coalesce(F.get_json_object(obj_json, "$.pause_status") == "PAUSED", F.lit(False))
+def _set(x: str) -> str:
+    """SQL: the JSON value text ``x`` counts as set."""
+    return f"({x} IS NOT NULL AND lower(trim({x})) NOT IN {_in(_FALSY)})"
+
+
+def _paused(obj: str) -> str:
+    return f"coalesce(get_json_object({obj}, '$.pause_status') = 'PAUSED', false)"
 
 
 def job_tasks(documents: DataFrame) -> DataFrame:
@@ -56,73 +61,64 @@ def job_tasks(documents: DataFrame) -> DataFrame:
     Paths, task keys, parameters and code never reach the output: only the
     trigger, task type, code source, language, compute kind, Spark version
     and library kinds. Parsing keeps each JSON object as a map of raw JSON
-    texts, so any ``*_task`` key is recognised, not only known ones.
+    texts, so any ``*_task`` key is recognised, not only known ones. The
+    rules are SQL expressions, one projection per step.
     """
-    doc = documents.select("workspace_id", "job_id",
-                           F.from_json("settings", _OBJ).alias("s"))
-    s = F.col("s")
-    continuous, trigger, schedule = s["continuous"], s["trigger"], s["schedule"]
-    trig_kind = None
-    for key, label in TRIGGER_KINDS:
-        cond = _set(F.get_json_object(trigger, f"$.{key}"))
-        trig_kind = F.when(cond, label) if trig_kind is None else trig_kind.when(cond, label)
-    trig_kind = trig_kind.otherwise("other")
-    doc = doc.select(
+    trig = "s['trigger']"
+    kinds = " ".join("WHEN " + _set("get_json_object(" + trig + ", '$." + k + "')") + f" THEN '{label}'"
+                     for k, label in TRIGGER_KINDS)
+    doc = documents.selectExpr("workspace_id", "job_id", f"from_json(settings, '{_OBJ}') AS s").selectExpr(
         "workspace_id", "job_id",
-        F.when(_set(continuous), "continuous").when(_set(trigger), trig_kind)
-         .when(_set(schedule), "cron").otherwise("manual").alias("trigger_kind"),
-        F.when(_set(continuous), _paused(continuous)).when(_set(trigger), _paused(trigger))
-         .when(_set(schedule), _paused(schedule)).otherwise(F.lit(False)).alias("trigger_paused"),
-        _set(s["git_source"]).alias("has_git"),
-        F.from_json(s["job_clusters"],
-                    "array<struct<job_cluster_key:string,new_cluster:string>>").alias("clusters"),
-        F.posexplode_outer(F.from_json(s["tasks"], f"array<{_OBJ}>")).alias("task_index", "outer"),
-    ).filter(F.col("outer").isNotNull())
-
-    outer = F.col("outer")
-    in_each = _set(outer["for_each_task"])
-    inner = F.from_json(F.get_json_object(outer["for_each_task"], "$.task"), _OBJ)
-    tasks = doc.withColumn("in_for_each", in_each).withColumn(
-        "t", F.when(in_each, F.coalesce(inner, F.create_map().cast(_OBJ))).otherwise(outer))
-
-    t = F.col("t")
-    type_key = F.array_min(F.filter(F.map_keys(t), lambda k: k.endswith("_task") & t[k].isNotNull()))
-    tasks = tasks.withColumn("task_type", F.regexp_replace(type_key, "_task$", ""))
-    ttype = F.col("task_type")
-    body = t[F.concat(ttype, F.lit("_task"))]
-    body_source = F.get_json_object(body, "$.source")
-    path = F.lower(F.get_json_object(body, "$.notebook_path"))
-    by_ext = None
-    for ext, lang in EXTENSION_LANGUAGES:
-        cond = path.endswith(ext)
-        by_ext = F.when(cond, lang) if by_ext is None else by_ext.when(cond, lang)
-    language = (F.when(ttype == "notebook", by_ext)
-                 .when(ttype.isin(*PYTHON_TASKS), "python")
-                 .when(ttype.isin(*JVM_TASKS), "jvm")
-                 .when(ttype.isin(*SQL_TASKS), "sql"))
-    code_source = (F.when(_set(body_source), body_source)
-                    .when(F.col("has_git") & ttype.isin(*GIT_CAPABLE_TASKS), "GIT")
-                    .when(ttype.isin(*WORKSPACE_TASKS), "WORKSPACE"))
-    cluster_key = t["job_cluster_key"]
-    named = F.try_element_at(
-        F.filter("clusters", lambda c: c["job_cluster_key"] == cluster_key), F.lit(1))["new_cluster"]
-    new_cluster = F.when(_set(t["new_cluster"]), t["new_cluster"]).otherwise(named)
-    warehouse = _set(F.get_json_object(body, "$.warehouse_id")) | _set(t["warehouse_id"])
-    compute = (F.when(_set(t["existing_cluster_id"]), "all_purpose_cluster")
-                .when(_set(t["new_cluster"]) | _set(cluster_key), "job_cluster")
-                .when((ttype == "sql") | warehouse, "sql_warehouse")
-                .when(ttype == "pipeline", "pipeline")
-                .when(ttype.isin("run_job", "condition") | ttype.isNull(), F.lit(None))
-                .otherwise("serverless"))
-    spark_version = F.when(compute == "job_cluster",
-                           F.get_json_object(new_cluster, "$.spark_version"))
-    libs = F.from_json(t["libraries"], f"array<{_OBJ}>")
-    kinds = F.array_sort(F.array_distinct(F.flatten(F.transform(libs, lambda m: F.map_keys(m)))))
-    library_kinds = F.when(F.size(kinds) > 0, F.array_join(kinds, ","))
-    return tasks.select(
-        "workspace_id", "job_id", F.col("task_index").cast("int").alias("task_index"),
-        "task_type", "in_for_each", "trigger_kind", "trigger_paused",
-        code_source.alias("code_source"), language.alias("file_language"),
-        compute.alias("compute_kind"), spark_version.alias("spark_version"),
-        library_kinds.alias("library_kinds"),
+        f"""CASE WHEN {_set("s['continuous']")} THEN 'continuous'
+                 WHEN {_set(trig)} THEN CASE {kinds} ELSE 'other' END
+                 WHEN {_set("s['schedule']")} THEN 'cron' ELSE 'manual' END AS trigger_kind""",
+        f"""CASE WHEN {_set("s['continuous']")} THEN {_paused("s['continuous']")}
+                 WHEN {_set(trig)} THEN {_paused(trig)}
+                 WHEN {_set("s['schedule']")} THEN {_paused("s['schedule']")} ELSE false END AS trigger_paused""",
+        _set("s['git_source']") + " AS has_git",
+        "from_json(s['job_clusters'], 'array<struct<job_cluster_key:string,new_cluster:string>>') AS clusters",
+        f"posexplode_outer(from_json(s['tasks'], 'array<{_OBJ}>')) AS (task_index, outer)",
+    ).filter("outer IS NOT NULL")
+    tasks = doc.selectExpr(
+        "workspace_id", "job_id", "task_index", "trigger_kind", "trigger_paused", "has_git", "clusters",
+        _set("outer['for_each_task']") + " AS in_for_each",
+        f"""CASE WHEN {_set("outer['for_each_task']")}
+                 THEN coalesce(from_json(get_json_object(outer['for_each_task'], '$.task'), '{_OBJ}'),
+                               CAST(map() AS {_OBJ}))
+                 ELSE outer END AS t""",
+    ).selectExpr(
+        "*", "regexp_replace(array_min(filter(map_keys(t), k -> k LIKE '%\\_task' AND t[k] IS NOT NULL)),"
+             " '_task$', '') AS task_type",
+    ).selectExpr(
+        "*", "t[concat(task_type, '_task')] AS body", "lower(get_json_object(t[concat(task_type, '_task')], "
+                                                      "'$.notebook_path')) AS path",
+    )
+    by_ext = " ".join(f"WHEN endswith(path, '{e}') THEN '{lang}'" for e, lang in EXTENSION_LANGUAGES)
+    source = "get_json_object(body, '$.source')"
+    named = ("try_element_at(filter(clusters, c -> c.job_cluster_key = t['job_cluster_key']), 1)"
+             ".new_cluster")
+    new_cluster = "CASE WHEN " + _set("t['new_cluster']") + f" THEN t['new_cluster'] ELSE {named} END"
+    compute = f"""CASE WHEN {_set("t['existing_cluster_id']")} THEN 'all_purpose_cluster'
+                       WHEN {_set("t['new_cluster']")} OR {_set("t['job_cluster_key']")} THEN 'job_cluster'
+                       WHEN task_type = 'sql' OR {_set("get_json_object(body, '$.warehouse_id')")}
+                            OR {_set("t['warehouse_id']")} THEN 'sql_warehouse'
+                       WHEN task_type = 'pipeline' THEN 'pipeline'
+                       WHEN task_type IN ('run_job', 'condition') OR task_type IS NULL THEN NULL
+                       ELSE 'serverless' END"""
+    kinds_expr = (f"array_sort(array_distinct(flatten(transform(from_json(t['libraries'], 'array<{_OBJ}>'),"
+                  " m -> map_keys(m)))))")
+    return tasks.selectExpr(
+        "workspace_id", "job_id", "CAST(task_index AS INT) AS task_index", "task_type", "in_for_each",
+        "trigger_kind", "trigger_paused",
+        f"""CASE WHEN {_set(source)} THEN {source}
+                 WHEN has_git AND task_type IN {_in(GIT_CAPABLE_TASKS)} THEN 'GIT'
+                 WHEN task_type IN {_in(WORKSPACE_TASKS)} THEN 'WORKSPACE' END AS code_source""",
+        f"""CASE WHEN task_type = 'notebook' THEN CASE {by_ext} END
+                 WHEN task_type IN {_in(PYTHON_TASKS)} THEN 'python'
+                 WHEN task_type IN {_in(JVM_TASKS)} THEN 'jvm'
+                 WHEN task_type IN {_in(SQL_TASKS)} THEN 'sql' END AS file_language""",
+        f"{compute} AS compute_kind",
+        f"CASE WHEN ({compute}) = 'job_cluster' THEN get_json_object({new_cluster}, '$.spark_version') END"
+        " AS spark_version",
+        f"CASE WHEN size({kinds_expr}) > 0 THEN array_join({kinds_expr}, ',') END AS library_kinds",
     )

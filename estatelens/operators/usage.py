@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.functions.columns import count_if, utc_date
-from estatelens.functions.sizing import broadcast_if_small
 from estatelens.params import CollectionParams
 
 FAILED_RUN_STATES = ("FAILED", "ERROR", "TIMED_OUT")
@@ -54,7 +53,8 @@ def billing_usage_daily(usage: DataFrame, prices: DataFrame,
         F.col("usage_metadata.warehouse_id").alias("warehouse_id"),
         F.col("product_features.is_serverless").alias("is_serverless"),
         "usage_quantity", "usage_end_time")
-    segs = broadcast_if_small(price_segments(prices))
+    # A few rows per SKU; adaptive execution broadcasts it from its measured size.
+    segs = price_segments(prices)
     t = F.col("usage_end_time")
     cond = [u[k] == segs[k] for k in PRICE_KEYS] + [
         segs["seg_start"] <= t, segs["seg_end"].isNull() | (t < segs["seg_end"])]
