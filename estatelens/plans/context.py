@@ -36,6 +36,7 @@ class JobContext:
     spark: SparkSession
     source: EstateSource
     params: CollectionParams
+    _tables: dict = dataclasses.field(default_factory=dict, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str,
@@ -44,7 +45,10 @@ class JobContext:
         return cls(spark, EstateSource(spark, root), params or CollectionParams.from_session(spark))
 
     def table(self, name: str) -> DataFrame:
-        return self.source.table(name)
+        """One read (and one file listing) per table per job; reuse keeps plans identical."""
+        if name not in self._tables:
+            self._tables[name] = self.source.table(name)
+        return self._tables[name]
 
     def statements(self, columns: list[str] | None = None) -> DataFrame:
         """Final state of every statement, with only ``columns`` carried."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens import __version__
-from estatelens.operators import catalog, facts, panels, reports, usage, workload
+from estatelens.operators import catalog, concurrency, facts, panels, reports, usage, workload
 from estatelens.params import CollectionParams
 from estatelens.plans import fact_jobs as fj
 from estatelens.plans import signal_jobs as sj
@@ -18,12 +18,27 @@ def _ctx(spark, root, params) -> JobContext:
     return JobContext.open(spark, root, params)
 
 
+def _workload_and_concurrency(ctx: JobContext) -> tuple[DataFrame, DataFrame]:
+    """Rollup fact and concurrency fact from one deduplicated statement set.
+
+    Both read the same projected statements, so the shuffle on query_id runs
+    once and is reused.
+    """
+    stm = ctx.statements(wj.ROLLUP_COLUMNS)
+    return (facts.workload_rollup_fact(workload.query_workload_rollup(stm, ctx.params)),
+            facts.concurrency_profile(concurrency.query_concurrency(stm, ctx.params)))
+
+
+def _spend(ctx: JobContext) -> DataFrame:
+    return facts.spend_profile(usage.warehouse_metering_window(ctx.table("warehouse_metering"), ctx.params))
+
+
 def warehouse_scorecard(spark: SparkSession, root: str,
                         params: CollectionParams | None = None) -> DataFrame:
     """One line per warehouse: workload, credits and peak concurrency."""
-    return reports.warehouse_scorecard(fj.workload_rollup_fact(spark, root, params),
-                                       fj.spend_profile(spark, root, params),
-                                       fj.concurrency_profile(spark, root, params))
+    ctx = _ctx(spark, root, params)
+    work, conc = _workload_and_concurrency(ctx)
+    return reports.warehouse_scorecard(work, _spend(ctx), conc)
 
 
 def table_usage_profile(spark: SparkSession, root: str,
@@ -46,9 +61,9 @@ def panel_window(spark: SparkSession, root: str,
 def panel_warehouses(spark: SparkSession, root: str,
                      params: CollectionParams | None = None) -> DataFrame:
     """Warehouse list with credits."""
-    return panels.panel_warehouses(fj.spend_profile(spark, root, params),
-                                   fj.workload_rollup_fact(spark, root, params),
-                                   fj.concurrency_profile(spark, root, params))
+    ctx = _ctx(spark, root, params)
+    work, conc = _workload_and_concurrency(ctx)
+    return panels.panel_warehouses(_spend(ctx), work, conc)
 
 
 def panel_databases(spark: SparkSession, root: str,
