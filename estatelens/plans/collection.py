@@ -65,10 +65,11 @@ class Evidence:
 class Builder:
     """Shared inputs of one collection (the deduplicated statements are made once)."""
 
-    def __init__(self, ctx: JobContext, staging: str):
+    def __init__(self, ctx: JobContext, staging: str, landed_statements: str | None = None):
         self.ctx = ctx
         self.params = ctx.params
         self.staging = staging
+        self.landed_statements = landed_statements
         self._statements: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
@@ -76,7 +77,18 @@ class Builder:
 
     @property
     def statements(self) -> DataFrame:
-        """Final statements with construct flags, written once and read back."""
+        """Final statements with construct flags, written once and read back.
+
+        From a landed statement table (already final states, flags kept) only
+        the window's date partitions are read: partition pruning instead of a
+        scan and shuffle of the whole history.
+        """
+        if self._statements is None and self.landed_statements:
+            lo = self.params.start_date_lit
+            hi = F.lit(self.params.anchor.date().isoformat()).cast("date")
+            self._statements = (self.ctx.spark.read.parquet(self.landed_statements)
+                                .filter((F.col("start_date") >= lo) & (F.col("start_date") <= hi))
+                                .drop("start_date"))
         if self._statements is None:
             path = f"{self.staging}/final_statements"
             qh = self.ctx.table("query_history").select(*STATEMENT_COLUMNS, "query_text")
@@ -245,12 +257,14 @@ class Collection:
 def collect(spark: SparkSession, root: str, out_root: str,
             params: CollectionParams | None = None, collection_id: str | None = None,
             manifest: Sequence[Evidence] = MANIFEST, resume: bool = False,
-            parallel: int = 8) -> Collection:
+            parallel: int = 8, landed_statements: str | None = None) -> Collection:
     """Run every evidence of ``manifest`` and record one coverage row each.
 
     With ``resume`` and an existing ``collection_id``, evidence that already
     has a complete coverage row is skipped; the rest is rebuilt and its
     partition replaced, which drops any stale rows of the stopped run.
+    ``landed_statements`` names a table kept by ``landing.land_statements``;
+    statement evidence then reads only its window's partitions.
     """
     ctx = JobContext.open(spark, root, params)
     coll = Collection(spark, out_root, collection_id or str(uuid.uuid4()))
@@ -260,9 +274,10 @@ def collect(spark: SparkSession, root: str, out_root: str,
     if resume:
         done = {r["evidence"] for r in coll.runs().filter(F.col("status") == "complete")
                 .select("evidence").collect()}
-    builder = Builder(ctx, f"{coll.out}/staging/{coll.id}")
+    builder = Builder(ctx, f"{coll.out}/staging/{coll.id}", landed_statements)
     todo = [e for e in manifest if e.name not in done]
-    if any("query_history" in e.sources for e in todo) and ctx.source.exists("query_history"):
+    if any("query_history" in e.sources for e in todo) and (
+            landed_statements or ctx.source.exists("query_history")):
         builder.statements  # deduplicate once, before the evidence jobs share it
 
     def run_one(e: Evidence) -> None:

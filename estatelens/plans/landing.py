@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.functions.dedupe import final_statements, latest_by
+from estatelens.operators.workload import with_construct_flags
 from estatelens.sources.reader import EstateSource
 
 LANDED_STATEMENT_COLUMNS = [
@@ -57,11 +58,18 @@ def land_statements(spark: SparkSession, batch: DataFrame, landed_path: str,
 
     Invalid rows (end before start, negative elapsed time) are appended to
     the quarantine table with a reason and not landed; the same query_id may
-    still land from a valid row. Statement text is never landed.
+    still land from a valid row. Statement text is never landed: it is
+    scanned once here for dialect constructs and only the flags are kept,
+    with every other column the evidence jobs use. A collection can then read
+    just the window's date partitions of the landed table, with no
+    deduplication and no text scan of its own.
     """
+    from estatelens.plans.context import STATEMENT_COLUMNS
+
     reason = (F.when(F.col("end_time") < F.col("start_time"), "end_time before start_time")
                .when(F.col("total_elapsed_time") < 0, "negative total_elapsed_time"))
-    checked = batch.select(*LANDED_STATEMENT_COLUMNS, reason.alias("_reason"))
+    cols = list(dict.fromkeys(LANDED_STATEMENT_COLUMNS + STATEMENT_COLUMNS))
+    checked = with_construct_flags(batch.select(*cols, "query_text", reason.alias("_reason")))
     bad = checked.filter(F.col("_reason").isNotNull())
     (bad.withColumnRenamed("_reason", "reason").withColumn("quarantined_at", F.current_timestamp())
         .write.mode("append").parquet(quarantine_path))

@@ -51,3 +51,18 @@ def test_absent_sources_are_unavailable_and_facts_keep_their_shape(spark, small_
     facts = report.fact_frames(spark, root, coll, CollectionParams())
     inv = facts["ingestion_inventory"]
     assert inv.count() == 0 and "files_per_observed_day" in inv.columns
+
+
+def test_collection_from_landed_statements_equals_raw(spark, small_root, scratch):
+    from estatelens.plans import landing
+    from estatelens.sources import EstateSource
+
+    qh = EstateSource(spark, small_root).table("query_history")
+    landing.land_statements(spark, qh, f"{scratch}/landed", f"{scratch}/q", f"{scratch}/s")
+    raw = collection.collect(spark, small_root, f"{scratch}/a")
+    landed = collection.collect(spark, small_root, f"{scratch}/b", landed_statements=f"{scratch}/landed")
+    for name in ("query_workload_rollup", "query_concurrency", "query_shapes", "query_dialect_constructs",
+                 "client_app_fingerprints", "query_concurrency_peak"):
+        a = sorted(map(str, raw.evidence(name).collect()))
+        b = sorted(map(str, landed.evidence(name).collect()))
+        assert a == b, name
