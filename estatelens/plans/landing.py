@@ -64,8 +64,11 @@ def land_statements(spark: SparkSession, batch: DataFrame, landed_path: str,
     just the window's date partitions of the landed table, with no
     deduplication and no text scan of its own.
     """
+    from estatelens.functions.columns import conform
     from estatelens.plans.context import STATEMENT_COLUMNS
+    from estatelens.sources.schemas import QUERY_HISTORY
 
+    batch = conform(batch, QUERY_HISTORY)
     reason = (F.when(F.col("end_time") < F.col("start_time"), "end_time before start_time")
                .when(F.col("total_elapsed_time") < 0, "negative total_elapsed_time"))
     cols = list(dict.fromkeys(LANDED_STATEMENT_COLUMNS + STATEMENT_COLUMNS))
