@@ -32,7 +32,8 @@ def resolve_runs(attempts: DataFrame, profile: str = "standard") -> DataFrame:
     stops. The note names the sources that fell through before the decider.
     """
     rank = F.array_position(F.array(*[F.lit(p) for p in PROFILES]), F.col("min_profile"))
-    allowed = F.coalesce(rank, F.lit(1)) <= PROFILES.index(profile) + 1
+    # An unknown or missing profile (position 0 or NULL) is not gated.
+    allowed = F.coalesce(rank, F.lit(0)) <= PROFILES.index(profile) + 1
     a = attempts.withColumn("_allowed", allowed)
     deciding = a.filter(F.col("_allowed") & F.col("outcome").isin("success", "partial", "failed"))
     w = Window.partitionBy("evidence").orderBy("attempt_order")
@@ -72,8 +73,9 @@ def gaps(runs: DataFrame) -> DataFrame:
 
 
 def status_rank(status: Column) -> Column:
-    return F.coalesce(F.array_position(F.array(*[F.lit(s) for s in STATUS_ORDER]), status),
-                      F.lit(len(STATUS_ORDER) + 1))
+    """Position in STATUS_ORDER; other statuses after them (array_position gives 0 when absent)."""
+    pos = F.array_position(F.array(*[F.lit(s) for s in STATUS_ORDER]), status)
+    return F.when(pos > 0, pos).otherwise(F.lit(len(STATUS_ORDER) + 1))
 
 
 def coverage_listing(runs: DataFrame, visibility_bound: DataFrame | None = None) -> DataFrame:

@@ -255,8 +255,8 @@ def top_tools(tools: DataFrame, shown: int = TOP_TOOLS_SHOWN) -> DataFrame:
 
 def spend_layers_panel(layers_rows: DataFrame) -> DataFrame:
     """Billed and estimated DBUs per layer in chart order, with a coverage floor flag."""
-    order = F.coalesce(F.array_position(F.array(*[F.lit(x) for x in LAYER_ORDER]), F.col("layer")),
-                       F.lit(len(LAYER_ORDER) + 1))
+    pos = F.array_position(F.array(*[F.lit(x) for x in LAYER_ORDER]), F.col("layer"))
+    order = F.when(pos > 0, pos).otherwise(F.lit(len(LAYER_ORDER) + 1))
     per = (layers_rows.groupBy("layer")
            .agg(F.coalesce(F.sum(F.when(F.col("method") == "billed", F.col("dbus"))), F.lit(0.0)).alias("billed"),
                 F.coalesce(F.sum(F.when(F.col("method") == "estimated", F.col("dbus"))), F.lit(0.0)).alias("estimated"),

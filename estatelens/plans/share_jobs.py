@@ -45,9 +45,12 @@ def share_copy(spark: SparkSession, root: str, params: CollectionParams | None =
     classes = privacy.classify_columns(
         spark, privacy.column_inventory(spark, {t: df.schema for t, df in _tables(spark, coll, report_dir).items()}))
     by_table: dict[str, dict[str, list[str]]] = {}
+    unclassified: dict[str, list[str]] = {}
     for r in classes.collect():
         if r["kind"] == "disclosed":
             by_table.setdefault(r["table"], {}).setdefault(r["class"], []).append(r["column"])
+        elif r["kind"] == "unclassified":
+            unclassified.setdefault(r["table"], []).append(r["column"])
     rows = []
     for name, df in _tables(spark, coll, report_dir).items():
         kept, excluded = privacy.reduce_columns(df.schema, None)
@@ -57,10 +60,11 @@ def share_copy(spark: SparkSession, root: str, params: CollectionParams | None =
         disclosed = by_table.get(name, {})
         rows.append((name, int(obs.get["n"]), excluded,
                      sorted(c for cols in disclosed.values() for c in cols),
-                     sorted(disclosed)))
+                     sorted(disclosed), sorted(unclassified.get(name, []))))
     return spark.createDataFrame(
         rows, "table string, n_rows bigint, excluded_columns array<string>, "
-              "disclosed_columns array<string>, disclosed_classes array<string>")
+              "disclosed_columns array<string>, disclosed_classes array<string>, "
+              "unclassified_columns array<string>")
 
 
 def classify_columns(spark: SparkSession, root: str,

@@ -42,15 +42,15 @@ def test_strip_puts_each_run_in_one_bucket(spark):
 
 
 def test_listing_order_gaps_and_repair(spark):
-    rows = [("b", "complete", 1, None, "s", None), ("a", "partial", 1, None, "s", "p"),
+    rows = [("z", "weird", 0, None, "s", None), ("b", "complete", 1, None, "s", None), ("a", "partial", 1, None, "s", "p"),
             ("c", "failed", 0, None, "s", "e" * 400), ("d", "unavailable", 0, None, "s", "u")]
     runs = spark.createDataFrame(rows, RUNS)
     order = [r["evidence"] for r in coverage.coverage_listing(runs).collect()]
-    assert order == ["c", "d", "a", "b"]
+    assert order == ["c", "d", "a", "b", "z"]
     assert {r["evidence"] for r in coverage.gaps(runs).collect()} == {"a", "c", "d"}
     panel = {r["evidence"]: r["error_detail"] for r in coverage.panel_extract_runs(runs).collect()}
     assert len(panel["c"]) == 300
-    repaired = coverage.interrupt_repair(spark, ["a", "b", "c", "d", "e"], runs).collect()
+    repaired = coverage.interrupt_repair(spark, ["a", "b", "c", "d", "e", "z"], runs).collect()
     assert [(r["evidence"], r["status"]) for r in repaired] == [("e", "interrupted")]
     assert {r["evidence"] for r in coverage.resume_worklist(spark, ["a", "b", "c", "d", "e"], runs).collect()} \
         == {"a", "c", "d", "e"}
