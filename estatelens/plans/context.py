@@ -5,7 +5,6 @@ from __future__ import annotations
 import dataclasses
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from estatelens.functions.dedupe import final_statements
 from estatelens.operators.workload import with_construct_flags
@@ -65,5 +64,3 @@ class JobContext:
     def lit_ts(self, which: str):
         return getattr(self.params, which + "_lit")
 
-
-__all__ = ["JobContext", "require_utc", "F"]

@@ -8,7 +8,6 @@ summary DataFrame read back from what it wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from estatelens.params import CollectionParams
 from estatelens.plans import collection, landing, report
@@ -51,5 +50,3 @@ def land_billing_usage(spark: SparkSession, root: str,
                                 f"{out}/staging")
     return landing.net_daily_usage(landed)
 
-
-__all__ = ["collect_evidence", "build_report", "land_query_history", "land_billing_usage", "F"]

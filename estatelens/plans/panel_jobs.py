@@ -9,7 +9,6 @@ from estatelens import __version__
 from estatelens.operators import catalog, concurrency, facts, panels, reports, usage, workload
 from estatelens.params import CollectionParams
 from estatelens.plans import fact_jobs as fj
-from estatelens.plans import signal_jobs as sj
 from estatelens.plans import workload_jobs as wj
 from estatelens.plans.context import JobContext
 

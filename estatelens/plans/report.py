@@ -14,7 +14,6 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.functions.columns import conform
 from estatelens.operators import facts, signals
 from estatelens.operators.coverage_status import Coverage
 from estatelens.params import CollectionParams
@@ -152,5 +151,3 @@ def current_report(spark: SparkSession, out_root: str) -> str:
         raise FileNotFoundError("no complete report build")
     return f"{out_root.rstrip('/')}/report/build={v[0]['build_id']}"
 
-
-__all__ = ["build_report", "current_report", "fact_frames", "FACTS", "conform"]

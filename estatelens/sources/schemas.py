@@ -128,7 +128,6 @@ SOURCE_SCHEMAS = {
     "copy_history": COPY_HISTORY,
 }
 
-__all__ = ["SOURCE_SCHEMAS", "ArrayType"]
 
 
 # Sources a deployment may or may not expose. Jobs that need them record an

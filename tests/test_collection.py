@@ -3,8 +3,6 @@
 import os
 import shutil
 
-from pyspark.sql import functions as F
-
 from estatelens.operators import workload
 from estatelens.params import CollectionParams
 from estatelens.plans import collection, report

@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from estatelens.functions.dedupe import final_statements
 from estatelens.operators.concurrency import query_concurrency, query_concurrency_peak
 from estatelens.params import CollectionParams

@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from estatelens.operators import lakehouse, platform_usage as pu
 from estatelens.params import CollectionParams
 from estatelens.sources.schemas import OPTIONAL_SCHEMAS

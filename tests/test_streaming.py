@@ -1,7 +1,5 @@
 """Streams end equal to the batch result: late rows, repeats and a restart included."""
 
-from pyspark.sql import functions as F
-
 from estatelens.operators import workload
 from estatelens.params import CollectionParams
 from estatelens.sources import EstateSource
