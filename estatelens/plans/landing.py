@@ -32,12 +32,26 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _merge_write(spark: SparkSession, batch: DataFrame, landed_path: str, key: str,
-                 pick, staging_root: str) -> DataFrame:
-    """Merge ``batch`` into the table at ``landed_path`` by ``key``; return the table."""
+                 pick, staging_root: str, late_days: int | None = None) -> DataFrame:
+    """Merge ``batch`` into the table at ``landed_path`` by ``key``; return the table.
+
+    Earlier rows of the batch's keys are looked up in the landed table; the
+    lookup reads only the key and date columns. With ``late_days`` it reads
+    only the date partitions from ``late_days`` before the batch's first date
+    through its last (partition pruning), which is exact when a key's date
+    never moves further than that; without it every partition is searched.
+    """
     if _exists(spark, landed_path):
         landed = spark.read.parquet(landed_path)
         touched_keys = batch.select(key).distinct()
-        old_touched = landed.join(touched_keys, key, "left_semi")
+        search = landed
+        if late_days is not None:
+            bounds = batch.agg(F.min(PARTITION).alias("lo"), F.max(PARTITION).alias("hi")).first()
+            if bounds["lo"] is not None:
+                import datetime as dt
+                lo = bounds["lo"] - dt.timedelta(days=late_days)
+                search = landed.filter((F.col(PARTITION) >= F.lit(lo)) & (F.col(PARTITION) <= F.lit(bounds["hi"])))
+        old_touched = search.join(touched_keys, key, "left_semi")
         dates = (batch.select(PARTITION).union(old_touched.select(PARTITION)).distinct())
         # Every landed row of a touched partition, plus the batch: the new
         # content of exactly those partitions.
@@ -53,7 +67,7 @@ def _merge_write(spark: SparkSession, batch: DataFrame, landed_path: str, key: s
 
 
 def land_statements(spark: SparkSession, batch: DataFrame, landed_path: str,
-                    quarantine_path: str, staging_root: str) -> DataFrame:
+                    quarantine_path: str, staging_root: str, late_days: int | None = None) -> DataFrame:
     """Validate and upsert statement rows; the final state of each query_id wins.
 
     Invalid rows (end before start, negative elapsed time) are appended to
@@ -78,11 +92,11 @@ def land_statements(spark: SparkSession, batch: DataFrame, landed_path: str,
         .write.mode("append").parquet(quarantine_path))
     good = (checked.filter(F.col("_reason").isNull()).drop("_reason")
                    .withColumn(PARTITION, F.to_date("start_time")))
-    return _merge_write(spark, good, landed_path, "query_id", final_statements, staging_root)
+    return _merge_write(spark, good, landed_path, "query_id", final_statements, staging_root, late_days)
 
 
 def land_usage(spark: SparkSession, batch: DataFrame, landed_path: str,
-               staging_root: str) -> DataFrame:
+               staging_root: str, late_days: int | None = None) -> DataFrame:
     """Upsert usage records by record_id (a record landed twice counts once)."""
     rows = batch.withColumn(PARTITION, F.col("usage_date"))
 
@@ -90,7 +104,7 @@ def land_usage(spark: SparkSession, batch: DataFrame, landed_path: str,
         return latest_by(df, ["record_id"], [F.col("ingestion_date").desc_nulls_last(),
                                              F.col("usage_end_time").desc_nulls_last()])
 
-    return _merge_write(spark, rows, landed_path, "record_id", pick, staging_root)
+    return _merge_write(spark, rows, landed_path, "record_id", pick, staging_root, late_days)
 
 
 def net_daily_usage(landed_usage: DataFrame) -> DataFrame:

@@ -50,3 +50,12 @@ def test_usage_landed_twice_counts_once(spark, small_root, scratch):
     landing.land_usage(spark, usage.limit(50), f"{scratch}/u", f"{scratch}/s")
     got = sorted(tuple(r) for r in landing.net_daily_usage(spark.read.parquet(f"{scratch}/u")).collect())
     assert got == want
+
+
+def test_late_arrival_horizon_gives_the_same_table(spark, small_root, scratch):
+    qh = EstateSource(spark, small_root).table("query_history")
+    landing.land_statements(spark, qh, f"{scratch}/a", f"{scratch}/qa", f"{scratch}/sa")
+    want = _table(spark.read.parquet(f"{scratch}/a"))
+    for p in qh.randomSplit([0.5, 0.5], seed=11):
+        landing.land_statements(spark, p, f"{scratch}/b", f"{scratch}/qb", f"{scratch}/sb", late_days=2)
+    assert _table(spark.read.parquet(f"{scratch}/b")) == want
