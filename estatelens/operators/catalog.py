@@ -17,6 +17,8 @@ SNAPSHOT_COLUMNS = [
 # Listings are capped at this many rows; the cap is reported, never silent.
 LISTING_CAP = 10_000
 DETAIL_CAP = 2_000
+# Note on coverage rows of evidence a scope could not narrow.
+DEPLOYMENT_WIDE = "deployment-wide"
 
 
 @dataclasses.dataclass(frozen=True)

@@ -60,6 +60,7 @@ class Evidence:
     window_end: str = "anchor"  # or "watermark"
     min_edition: str | None = None  # edition below which the source stays empty
     min_profile: str = "standard"
+    scope_cols: tuple[str, ...] = ()  # (database column[, schema column]) of the output
 
 
 class Builder:
@@ -152,14 +153,15 @@ MANIFEST: list[Evidence] = [
              lambda b: workload.query_dialect_constructs_spark(_stm(b), b.params)),
     Evidence("table_read_heat", ("access_history",),
              lambda b: workload.table_read_heat(b.table("access_history"), b.params),
-             min_edition="ENTERPRISE"),
+             min_edition="ENTERPRISE", scope_cols=("object_database", "object_schema")),
     Evidence("billing_usage_daily", ("billing_usage", "list_prices"),
              lambda b: usage.billing_usage_daily(b.table("billing_usage"), b.table("list_prices"),
                                                  b.params)),
     Evidence("warehouse_metering_window", ("warehouse_metering",),
              lambda b: usage.warehouse_metering_window(b.table("warehouse_metering"), b.params)),
     Evidence("copy_history_daily", ("copy_history",),
-             lambda b: usage.copy_history_daily(b.table("copy_history"), b.params)),
+             lambda b: usage.copy_history_daily(b.table("copy_history"), b.params),
+             scope_cols=("table_catalog", "table_schema")),
     Evidence("job_run_rollup", ("job_run_timeline",),
              lambda b: usage.job_run_rollup(b.table("job_run_timeline"), b.params)),
     Evidence("service_usage", ("audit_log",),
@@ -173,7 +175,7 @@ MANIFEST: list[Evidence] = [
              window=None),
     Evidence("catalog_snapshot", ("catalog_tables",),
              lambda b: catalog.catalog_snapshot(b.table("catalog_tables")), window=None,
-             min_profile="lite"),
+             min_profile="lite", scope_cols=("table_catalog", "table_schema")),
 ]
 
 
@@ -257,7 +259,8 @@ class Collection:
 def collect(spark: SparkSession, root: str, out_root: str,
             params: CollectionParams | None = None, collection_id: str | None = None,
             manifest: Sequence[Evidence] = MANIFEST, resume: bool = False,
-            parallel: int = 8, landed_statements: str | None = None) -> Collection:
+            parallel: int = 8, landed_statements: str | None = None,
+            scope: catalog.Scope | None = None, profile: str = "standard") -> Collection:
     """Run every evidence of ``manifest`` and record one coverage row each.
 
     With ``resume`` and an existing ``collection_id``, evidence that already
@@ -265,6 +268,11 @@ def collect(spark: SparkSession, root: str, out_root: str,
     partition replaced, which drops any stale rows of the stopped run.
     ``landed_statements`` names a table kept by ``landing.land_statements``;
     statement evidence then reads only its window's partitions.
+
+    ``profile`` ('lite' or 'standard'): evidence needing more is recorded as
+    not_requested. ``scope`` restricts evidence that has database (and
+    schema) columns; evidence without them covers the whole deployment and
+    its coverage row says so.
     """
     ctx = JobContext.open(spark, root, params)
     coll = Collection(spark, out_root, collection_id or str(uuid.uuid4()))
@@ -280,17 +288,29 @@ def collect(spark: SparkSession, root: str, out_root: str,
             landed_statements or ctx.source.exists("query_history")):
         builder.statements  # deduplicate once, before the evidence jobs share it
 
+    profiles = ["lite", "standard"]
+
     def run_one(e: Evidence) -> None:
         lo, hi = _window(e, ctx.params)
         run = dict(collection_id=coll.id, evidence=e.name, window_start=lo, window_end=hi,
                    source_used=",".join(e.sources), visibility_bound=False, error_detail=None,
                    retryable=False, rows_written=0)
+        if profiles.index(e.min_profile) > profiles.index(profile):
+            run.update(status="not_requested", finished_at=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+            coll._write_run(run)
+            return
         try:
             missing = [s for s in e.sources if not ctx.source.exists(s)]
             if missing:
                 raise SourceUnavailable(",".join(missing))
             obs = Observation(f"rows_{e.name}_{uuid.uuid4().hex[:8]}")
-            df = e.build(builder).withColumn("collection_id", F.lit(coll.id))
+            df = e.build(builder)
+            if scope is not None and not scope.empty:
+                if e.scope_cols:
+                    df = catalog.scope_filter(df, scope, *e.scope_cols)
+                else:
+                    run["error_detail"] = f"{catalog.DEPLOYMENT_WIDE}: no database to scope by"
+            df = df.withColumn("collection_id", F.lit(coll.id))
             (df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite")
                .option("partitionOverwriteMode", "dynamic").partitionBy("collection_id")
                .parquet(coll.raw_path(e.name)))

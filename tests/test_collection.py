@@ -64,3 +64,31 @@ def test_collection_from_landed_statements_equals_raw(spark, small_root, scratch
         a = sorted(map(str, raw.evidence(name).collect()))
         b = sorted(map(str, landed.evidence(name).collect()))
         assert a == b, name
+
+
+def test_scope_and_profile(spark, small_root, scratch):
+    from estatelens.operators import catalog, coverage
+
+    scope = catalog.Scope.parse(["analytics00"])
+    coll = collection.collect(spark, small_root, scratch, scope=scope, profile="lite")
+    runs = {r["evidence"]: r for r in coll.runs().collect()}
+    assert runs["query_shapes"]["status"] == "not_requested"
+    assert runs["catalog_snapshot"]["status"] == "complete"
+    assert {r["table_catalog"] for r in coll.evidence("catalog_snapshot").collect()} <= {"ANALYTICS00"}
+    full = collection.collect(spark, small_root, f"{scratch}/x", scope=scope,
+                              manifest=[e for e in collection.MANIFEST if e.name in ("job_run_rollup", "copy_history_daily")])
+    listing = {r["evidence"]: r["not_scoped"] for r in coverage.coverage_listing(full.runs()).collect()}
+    assert listing == {"job_run_rollup": True, "copy_history_daily": False}
+
+
+def test_edges_and_workspaces_filters(spark):
+    from estatelens.operators import catalog, lakehouse
+
+    edges = spark.createDataFrame(
+        [("a.s.t", "A", "S", "b.s.u", "B", "S"), (None, None, None, "A.S.t2", "A", "S"), ("a", "A", "X", None, None, None)],
+        "src string, src_db string, src_schema string, tgt string, tgt_db string, tgt_schema string")
+    scope = catalog.Scope.parse(["A.S", "B"])
+    kept = catalog.scope_filter_edges(edges, scope, [("src", "src_db", "src_schema"), ("tgt", "tgt_db", "tgt_schema")])
+    assert sorted(str(r["tgt"]) for r in kept.collect()) == ["A.S.t2", "b.s.u"]
+    usage = spark.createDataFrame([(1,), (2,), (None,)], "workspace_id bigint")
+    assert sorted(str(r[0]) for r in lakehouse.workspace_filter(usage, [1]).collect()) == ["1", "None"]
