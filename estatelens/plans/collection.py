@@ -5,7 +5,8 @@ Layout under the output root::
     raw/<evidence>/collection_id=<id>/...       evidence rows of one collection
     meta/extract_runs/collection_id=<id>/evidence=<name>/   one coverage row
     meta/collections/collection_id=<id>/        identity, window, start/finish
-    staging/<id>/final_statements/              statements deduplicated once
+    staging/<id>/final_statements/              statements deduplicated once (removed
+                                                when the collection finishes)
 
 Statement evidence (ten tables) all read one deduplicated, projected copy of
 the statement history written once per collection: the shuffle on query_id
@@ -35,6 +36,7 @@ from estatelens.operators import catalog, concurrency, state, usage, workload
 from estatelens.operators.workload import with_construct_flags
 from estatelens.params import CollectionParams
 from estatelens.plans.context import STATEMENT_COLUMNS, JobContext
+from estatelens.session import remove_own_folder
 from estatelens.sources import SourceUnavailable
 
 RUN_SCHEMA = StructType([
@@ -328,6 +330,9 @@ def collect(spark: SparkSession, root: str, out_root: str,
     with concurrent.futures.ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         for f in [pool.submit(run_one, e) for e in todo]:
             f.result()
+    if builder._statements is not None and not landed_statements:
+        # The deduplicated copy was this run's own scratch; every evidence is written.
+        remove_own_folder(spark, builder.staging)
     coll._write_collection(ctx.params, started,
                            dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     return coll

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from estatelens.functions.dedupe import final_statements, latest_by
 from estatelens.operators.workload import with_construct_flags
+from estatelens.session import remove_own_folder
 from estatelens.sources.reader import EstateSource
 
 LANDED_STATEMENT_COLUMNS = [
@@ -63,6 +64,7 @@ def _merge_write(spark: SparkSession, batch: DataFrame, landed_path: str, key: s
     merged.write.mode("overwrite").parquet(staged)
     (spark.read.parquet(staged).repartition(PARTITION).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(landed_path))
+    remove_own_folder(spark, staged)  # this call's own staged copy, now committed
     return spark.read.parquet(landed_path)
 
 

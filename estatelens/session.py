@@ -61,3 +61,16 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
 
     root = checkpoint_root(spark)
     return os.path.join(root, name, uuid.uuid4().hex)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created itself (staging copies), on any file system.
+
+    Only ever called with paths a job generated under its own output folder
+    in the same run, never with a path that came from an argument or the data.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)

@@ -27,7 +27,7 @@ from estatelens.operators import workload
 from estatelens.params import CollectionParams
 from estatelens.plans import landing
 from estatelens.plans.context import JobContext
-from estatelens.session import new_run_folder
+from estatelens.session import new_run_folder, remove_own_folder
 from estatelens.sources.schemas import SOURCE_SCHEMAS
 
 STREAM_STATEMENT_COLUMNS = ["query_id", "warehouse_name", "start_time", "end_time",
@@ -48,6 +48,7 @@ def _replace_dates(spark: SparkSession, rows: DataFrame, path: str, staging: str
     rows.write.mode("overwrite").parquet(staged)
     (spark.read.parquet(staged).repartition("start_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("start_date").parquet(path))
+    remove_own_folder(spark, staged)  # this batch's own staged copy, now committed
 
 
 def _read(spark: SparkSession, stream_src: str, schema, files_per_batch: int) -> DataFrame:
