@@ -8,19 +8,20 @@ task, so the step function is built in hour buckets instead:
 1. every statement becomes a +1 event at its start and a -1 at its end;
    events at the same instant are netted (ends and starts at one instant do
    not overlap);
-2. per (warehouse, hour) the net change and the first event give a small
-   table (at most warehouses x hours rows); a running sum over it is the
-   level carried *into* each hour, and its ``lead`` is the next event after
-   the hour's last one;
-3. events are windowed per (warehouse, hour): level = carry + running sum,
-   and each event's segment lasts until the next event;
+2. per (warehouse, minute bucket) the net change and the first event give a
+   small table (at most warehouses x minutes with events); a running sum
+   over it is the level carried *into* each bucket, and its ``lead`` is the
+   next event after the bucket's last one;
+3. events are windowed per (warehouse, bucket): level = carry + running sum,
+   and each event's segment lasts until the next event. Minute buckets keep
+   even a burst of one warehouse's statements spread over many tasks;
 4. segments are cut at hour boundaries and aggregated per (warehouse, hour):
    peak, time-weighted level and busy time. A dense hour spine (one
    generated row per warehouse and hour, no join to a generated table)
    supplies idle hours.
 
-Only the hour-bucket table is windowed per warehouse, and it grows with
-warehouses x hours, never with statements.
+Only the bucket table is windowed per warehouse, and it grows with
+warehouses x active minutes, never with statements.
 """
 
 from __future__ import annotations
@@ -33,10 +34,13 @@ from estatelens.params import CollectionParams
 
 HOUR_MS = 3_600_000
 HOUR_US = 3_600_000_000
+# Width of the buckets events are windowed in (one minute), per time unit.
+BUCKET_MS = 60_000
+BUCKET_US = 60_000_000
 
 
 def _netted_events(intervals: DataFrame, unit: int) -> DataFrame:
-    """(wh, t, delta) with t in epoch units, one row per distinct instant."""
+    """(wh, b, t, delta): t in epoch units, b its bucket of ``unit``; one row per instant."""
     ev = intervals.select(
         "wh",
         F.explode(F.array(
@@ -45,8 +49,8 @@ def _netted_events(intervals: DataFrame, unit: int) -> DataFrame:
         )).alias("ev"),
     ).select("wh", F.col("ev.t").alias("t"), F.col("ev.d").alias("d"))
     ev = ev.withColumn("b", F.floor(F.col("t") / F.lit(unit)))
-    # One shuffle on (warehouse, hour); netting, the bucket table and the
-    # per-hour window below all reuse this partitioning.
+    # One shuffle on (warehouse, bucket); netting, the bucket table and the
+    # per-bucket window below all reuse this partitioning.
     return (ev.repartition("wh", "b")
               .groupBy("wh", "b", "t").agg(F.sum("d").alias("delta")))
 
@@ -119,7 +123,7 @@ def query_concurrency(statements: DataFrame, params: CollectionParams) -> DataFr
         F.unix_millis(F.least(F.coalesce("end_time", params.watermark_lit),
                               params.watermark_lit)).alias("e"),
     ).filter(F.col("e") > F.col("s"))
-    segs = _segments(_netted_events(intervals, HOUR_MS), final_t=m_ms)
+    segs = _segments(_netted_events(intervals, BUCKET_MS), final_t=m_ms)
     pieces = _hour_pieces(segs, HOUR_MS, w_ms, m_ms)
     per_hour = pieces.groupBy("wh", "h").agg(
         F.max("level").alias("peak"),
@@ -157,7 +161,7 @@ def query_concurrency_peak(statements: DataFrame, params: CollectionParams) -> D
             .select(F.col("warehouse_id").alias("wh"),
                     F.unix_micros("start_time").alias("s"),
                     F.unix_micros("end_time").alias("e")))
-    segs = _segments(_netted_events(used.filter(F.col("e") > F.col("s")), HOUR_US), final_t=None)
+    segs = _segments(_netted_events(used.filter(F.col("e") > F.col("s")), BUCKET_US), final_t=None)
     peaks = (_hour_pieces(segs, HOUR_US, None, None)
              .groupBy("wh", "h").agg(F.max("level").alias("peak")))
     hour = F.floor(F.col("s") / F.lit(HOUR_US))

@@ -147,11 +147,11 @@ def storage_history(stage: DataFrame, database: DataFrame,
 def flow_update_rollup(updates: DataFrame, params: CollectionParams) -> DataFrame:
     """Daily managed-flow updates per flow: distinct updates, outcomes, seconds.
 
-    Same shape and plan as the job run rollup: one shuffle by update id
-    removes repeated slices and reduces per update before counting.
+    Same shape and plan as the job run rollup: repeated slices collapse in
+    each task before any shuffle, then one row per update, then the counts.
     """
     s = (updates.filter(F.col("period_start_time") >= params.start_lit)
-         .repartition("update_id").dropDuplicates(["update_id", "period_start_time"]))
+         .dropDuplicates(["update_id", "period_start_time"]))
     per = (s.groupBy("pipeline_id", utc_date("period_start_time").alias("usage_date"),
                      "trigger_type", "update_type", "update_id")
            .agg(F.max((F.col("result_state") == "COMPLETED").cast("int")).alias("ok"),

@@ -116,15 +116,15 @@ def copy_history_daily(copies: DataFrame, params: CollectionParams) -> DataFrame
 def job_run_rollup(slices: DataFrame, params: CollectionParams) -> DataFrame:
     """Daily runs per job, trigger and run type: distinct runs, outcomes, run seconds.
 
-    Slices are shuffled once by run_id: repeated slices, the per-run
-    reduction and the outcome flags all happen there, so the final count of
-    distinct runs is a plain partial aggregation (a job that runs very often
-    is many small rows, not one hot key).
+    Three partial aggregations: repeated slices collapse in each task before
+    the first shuffle (a slice delivered many times is one row per task),
+    then one row per run with its outcome flags and seconds, then the counts
+    per job and day. A job that runs very often is many small rows, never
+    one hot key.
     """
     s = (slices.filter(F.col("period_start_time") >= params.start_lit)
                .select("job_id", "run_id", "period_start_time", "period_end_time",
                        "trigger_type", "run_type", "result_state")
-               .repartition("run_id")
                .dropDuplicates(["run_id", "period_start_time"]))
     per_run = (
         s.groupBy("job_id", utc_date("period_start_time").alias("usage_date"), "trigger_type",
