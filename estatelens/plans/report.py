@@ -8,6 +8,7 @@ older build, are never read as the current report.
 
 from __future__ import annotations
 
+import concurrent.futures
 import datetime as dt
 import uuid
 
@@ -122,20 +123,29 @@ def feature_inventory_from(spark: SparkSession, ev: _Evidence, runs: DataFrame)
 
 
 def build_report(spark: SparkSession, root: str, coll: Collection,
-                 params: CollectionParams | None = None) -> DataFrame:
-    """Write every fact, then the version row; return (fact, n_rows, n_unknown)."""
+                 params: CollectionParams | None = None, parallel: int = 8) -> DataFrame:
+    """Write every fact, then the version row; return (fact, n_rows, n_unknown).
+
+    Facts are independent, so a few driver threads write them concurrently;
+    the version row is written only after every one of them succeeded.
+    """
     params = params or CollectionParams.from_session(spark)
     build_id = uuid.uuid4().hex
     base = f"{coll.out}/report/build={build_id}"
-    rows = []
-    for name, df in fact_frames(spark, root, coll, params).items():
+
+    def write(item):
+        name, df = item
         obs = Observation(f"fact_{name}_{build_id[:8]}")
         aggs = [F.count(F.lit(1)).alias("n")]
         if name == "feature_inventory":
             aggs.append(F.count(F.when(F.col("status") == "unknown", 1)).alias("u"))
         df.observe(obs, *aggs).write.mode("overwrite").parquet(f"{base}/{name}")
         got = obs.get
-        rows.append((name, int(got["n"]), int(got["u"]) if "u" in got else None))
+        return name, int(got["n"]), int(got["u"]) if "u" in got else None
+
+    frames = fact_frames(spark, root, coll, params)
+    with concurrent.futures.ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(write, frames.items()))
     stamp = spark.createDataFrame(
         [(build_id, REPORT_VERSION, coll.id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
         "build_id string, report_version int, collection_id string, written_at timestamp")
