@@ -302,7 +302,9 @@ def collect(spark: SparkSession, root: str, out_root: str,
             coll._write_run(run)
             return
         try:
-            missing = [s for s in e.sources if not ctx.source.exists(s)]
+            # A landed statement table stands in for the raw statement history.
+            missing = [s for s in e.sources
+                       if not (s == "query_history" and landed_statements) and not ctx.source.exists(s)]
             if missing:
                 raise SourceUnavailable(",".join(missing))
             obs = Observation(f"rows_{e.name}_{uuid.uuid4().hex[:8]}")

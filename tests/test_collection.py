@@ -92,3 +92,23 @@ def test_edges_and_workspaces_filters(spark):
     assert sorted(str(r["tgt"]) for r in kept.collect()) == ["A.S.t2", "b.s.u"]
     usage = spark.createDataFrame([(1,), (2,), (None,)], "workspace_id bigint")
     assert sorted(str(r[0]) for r in lakehouse.workspace_filter(usage, [1]).collect()) == ["1", "None"]
+
+
+def test_landed_statements_stand_in_for_raw_history(spark, small_root, scratch):
+    import os
+    import shutil
+
+    from estatelens.plans import landing
+    from estatelens.sources import EstateSource
+
+    qh = EstateSource(spark, small_root).table("query_history")
+    landing.land_statements(spark, qh, f"{scratch}/landed", f"{scratch}/q", f"{scratch}/s")
+    root = f"{scratch}/sources"
+    os.makedirs(root)
+    for name in ("user_sessions.parquet", "access_history.parquet"):
+        shutil.copy(os.path.join(small_root, name), os.path.join(root, name))
+    manifest = [e for e in collection.MANIFEST if e.name in ("query_workload_rollup", "client_app_fingerprints")]
+    coll = collection.collect(spark, root, f"{scratch}/out", manifest=manifest,
+                              landed_statements=f"{scratch}/landed")
+    assert {r["evidence"]: r["status"] for r in coll.runs().collect()} == \
+        {"query_workload_rollup": "complete", "client_app_fingerprints": "complete"}
