@@ -20,9 +20,11 @@ import base64
 import hashlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,7 @@ from pyspark.sql import types as T
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED = 400_000  # pieces and token pairs a task keeps; beyond it they are computed again
+SLICE_BYTES = 4 << 20  # of text or ids handled at once, unless one row is larger
 _AHEAD = 2            # characters behind its end that a match of the pattern may depend on
 
 
@@ -40,50 +43,72 @@ class Codec:
         lines = (line.split() for line in rank_file.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.packed = {rank: rank.to_bytes(4, "little") for rank in self.tokens}
         self.longest = max(map(len, self.ranks))
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self._pairs: dict = {}
-        self._pieces: dict = {}
+        self.pairs: dict = {}
+        self.pieces: dict = {}
 
     def _merged(self, data: bytes) -> list[bytes]:
         """BPE by its definition: join the neighbours of lowest rank until none joins."""
         parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, 1 << 40), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == 1 << 40:
-                break
+        rank = self.ranks.get
+        never = 1 << 40
+        joined = [rank(a + b, never) for a, b in zip(parts, parts[1:])]
+        while joined and (lowest := min(joined)) < never:
+            at = joined.index(lowest)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del joined[at]
+            if at:
+                joined[at - 1] = rank(parts[at - 1] + parts[at], never)
+            if at < len(joined):
+                joined[at] = rank(parts[at] + parts[at + 1], never)
         return parts
 
     def may_follow(self, before: int | None, token: int) -> bool:
         """Does BPE leave the border between two tokens (or one token alone) intact?"""
         key = before, token
-        known = self._pairs.get(key)
+        known = self.pairs.get(key)
         if known is None:
             parts = ([] if before is None else [self.tokens[before]]) + [self.tokens[token]]
             known = self._merged(b"".join(parts)) == parts
-            if len(self._pairs) >= REMEMBERED:
-                self._pairs.clear()
-            self._pairs[key] = known
+            if len(self.pairs) >= REMEMBERED:
+                self.pairs.clear()
+            self.pairs[key] = known
         return known
 
-    def encode_piece(self, piece: str) -> bytes:
-        """Packed ids of one piece of the split pattern."""
-        known = self._pieces.get(piece)
-        if known is None:
-            known = PrefixTable(self, piece.encode()).packed()
-            if len(self._pieces) >= REMEMBERED:
-                self._pieces.clear()
-            self._pieces[piece] = known
-        return known
+    def learn(self, pieces: set[str]) -> None:
+        """Encode new pieces in sorted order: each reuses its predecessor's table up to
+        the first byte that differs."""
+        table = PrefixTable(self)
+        for data, piece in sorted((piece.encode(), piece) for piece in pieces):
+            shared = 0
+            for a, b in zip(table.data, data):
+                if a != b:
+                    break
+                shared += 1
+            table.replace_tail(shared, data[shared:])
+            self.pieces[piece] = table.packed()
+
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """Packed ids of each text."""
+        split = [self.split(text or "") for text in texts]
+        new = set(filterfalse(self.pieces.__contains__, chain.from_iterable(split)))
+        if len(self.pieces) + len(new) > REMEMBERED:
+            self.pieces.clear()
+            new = set().union(*split)
+        self.learn(new)
+        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in split]
 
     def encode(self, text: str | None) -> bytes:
-        known = self._pieces.get
-        return b"".join([known(p) or self.encode_piece(p) for p in self.split(text or "")])
+        return self.encode_all([text])[0]
 
     def decode(self, ids: bytes | None) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
 
+    def decode_all(self, packed: list[bytes | None]) -> list[bytes]:
+        return [self.decode(ids) for ids in packed]
+
 
 class PrefixTable:
     """The last token of every prefix of a byte string."""
@@ -95,11 +120,15 @@ class PrefixTable:
     def append(self, more: bytes) -> None:
         codec, last = self.codec, self.last
         data = self.data = self.data + more
-        rank = codec.ranks.get
+        rank, known = codec.ranks.get, codec.pairs.get
         for end in range(len(last) + 1, len(data) + 1):
-            for start in range(max(0, end - codec.longest), end):
+            for start in range(end - 1, max(0, end - codec.longest) - 1, -1):
                 token = rank(data[start:end])
-                if token is not None and codec.may_follow(last[start - 1] if start else None, token):
+                if token is None:
+                    continue
+                before = last[start - 1] if start else None
+                fits = known((before, token))
+                if fits or fits is None and codec.may_follow(before, token):
                     last.append(token)
                     break
             else:
@@ -119,7 +148,7 @@ class PrefixTable:
         return out[::-1]
 
     def packed(self) -> bytes:
-        return np.array(self.ids(), "<u4").tobytes()
+        return b"".join(map(self.codec.packed.__getitem__, self.ids()))
 
 
 class EncodedText:
@@ -146,7 +175,7 @@ class EncodedText:
                     pieces += old_pieces[same:]
                     break
             starts.append(match.start())
-            pieces.append(self.codec.encode_piece(match[0]))
+            pieces.append(PrefixTable(self.codec, match[0].encode()).packed())
         self.starts, self.pieces = starts, pieces
 
     def append(self, more: str) -> None:
@@ -168,16 +197,20 @@ def _codec(rank_file: bytes) -> Codec:
 
 
 def _map(rows: DataFrame, rank_path: str, name: str, work) -> DataFrame:
-    """``rows`` with ``work(codec, value)`` of the second column in its place, at the end."""
+    """``rows`` with ``work(codec, value)`` of the second column in place of it, at the end."""
     with open(rank_path, "rb") as file:  # a vocabulary is a fixed file of about a megabyte
         ranks = rows.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                made = pa.array([work(codec, value.as_py()) for value in part.column(1)], pa.binary())
+            size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
+            at = 0
+            while at < batch.num_rows:
+                end = int(np.searchsorted(size, (size[at - 1] if at else 0) + SLICE_BYTES, "right"))
+                part = batch.slice(at, max(end - at, 1))
+                at += part.num_rows
+                made = pa.array(work(codec, part.column(1).to_pylist()), pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column(0), *part.columns[2:], made],
                                                  names=[part.schema.names[0], *part.schema.names[2:], name])
 
@@ -187,9 +220,9 @@ def _map(rows: DataFrame, rank_path: str, name: str, work) -> DataFrame:
 
 def encode(docs: DataFrame, rank_path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id and packed ``ids`` of every whole text."""
-    return _map(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), rank_path, "ids", Codec.encode)
+    return _map(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), rank_path, "ids", Codec.encode_all)
 
 
 def decode(encoded: DataFrame, rank_path: str) -> DataFrame:
     """``encoded`` with the ``decoded`` bytes of its packed ids."""
-    return _map(encoded.select("doc_id", F.col("ids").alias("_ids"), "ids"), rank_path, "decoded", Codec.decode)
+    return _map(encoded.select("doc_id", F.col("ids").alias("_ids"), "ids"), rank_path, "decoded", Codec.decode_all)

@@ -1,15 +1,15 @@
 """Find benchmark passages in a corpus with a prefix-filtered set join.
 
 A benchmark item is covered by windows of ``WINDOW_WORDS`` neighbouring words (a
-shorter item is one window). A window can only occur in a text that holds all of
-its words, so it is enough to look where its *rarest* word occurs:
+shorter item is one window). A window can only occur in a text that holds all of its
+shingles (runs of a few words), so it is enough to look where its *rarest* one occurs:
 
-1. every text gives its distinct words, of which only those known to the
-   benchmark survive a join; this small table also yields the words' document
-   frequencies over the whole corpus;
-2. each window keeps one join word, its rarest; a window with a word that no
+1. every text gives its distinct shingles, of which only those known to the benchmark
+   survive a join; this small table also yields their document frequencies over the
+   whole corpus;
+2. each window keeps one join token, its rarest shingle; a window with a shingle that no
    text has is dropped;
-3. texts with a window's rarest word become candidates if they are long enough;
+3. texts with a window's rarest shingle become candidates if they are long enough;
 4. only candidate texts are read again: all their windows of the candidates'
    lengths are compared with the candidate windows, at every position that
    leaves room for a whole window.
@@ -29,9 +29,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.llm.storage import written
-from estatelens.llm.words import lower_ascii, split_words
+from estatelens.llm.words import lower_ascii, shingle_hashes, split_words
 
 WINDOW_WORDS = 13
+SHINGLE_WORDS = 3  # less if an item is shorter
 # ASCII characters that are neither digits nor small letters separate words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # A document is contaminated when this share of its words lies in benchmark windows.
@@ -69,33 +70,33 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", tex
     number from 0), n (words) and window_hash with the item it belongs to.
     """
     windows = written(_item_windows(benchmark, item_id, item_text, width), "windows")
-    vocabulary = written(
-        windows.select(F.explode("window").alias("word")).distinct()
-        # A word that cannot occur carries each document's own row through the join.
-        .unionByName(docs.sparkSession.range(1).select(F.lit("").alias("word"))), "vocabulary")
+    shortest = windows.agg(F.min("n")).first()[0] or SHINGLE_WORDS
+    shingle = min(SHINGLE_WORDS, shortest)
+    tokens = windows.select("window_hash", "n", F.array_distinct(shingle_hashes(F.col("window"), shingle)).alias("tokens"))
+    own_row = F.lit(0).cast("long")  # a token that carries each document's own row through the join
+    vocabulary = written(tokens.select(F.explode("tokens").alias("token"))
+                         .unionByName(docs.sparkSession.range(1).select(own_row.alias("token"))).distinct(), "vocabulary")
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     doc_key = F.xxhash64("doc_id", "text")
 
     found = written(
         source.select("doc_id", doc_key.alias("doc_key"), _words("text").alias("words"))
         .select("doc_id", "doc_key", F.size("words").cast("long").alias("n_words"),
-                F.explode(F.concat(F.array(F.lit("")), F.array_distinct("words"))).alias("word"))
-        .join(vocabulary, "word"), "known_words")
-    documents = found.filter(F.col("word") == "").select("doc_id", "doc_key", "n_words")
-
-    frequency = found.filter(F.col("word") != "").groupBy("word").agg(F.count("*").alias("texts"))
-    window_words = (windows.select("window_hash", "n", "window").distinct()
-                    .select("window_hash", "n", F.size(F.array_distinct("window")).alias("distinct_words"),
-                            F.explode(F.array_distinct("window")).alias("word")))
+                F.explode(F.array_union(F.array(own_row), shingle_hashes(F.col("words"), shingle))).alias("token"))
+        .join(vocabulary, "token"), "known_shingles")
+    documents = found.filter(F.col("token") == own_row).select("doc_id", "doc_key", "n_words")
+
+    frequency = found.filter(F.col("token") != own_row).groupBy("token").agg(F.count("*").alias("texts"))
     rarest = written(
-        window_words.join(frequency, "word")
-        .groupBy("window_hash", "n", "distinct_words")
-        .agg(F.min(F.struct("texts", "word")).alias("first"), F.count("*").alias("present"))
-        .filter(F.col("present") == F.col("distinct_words"))
-        .select("window_hash", "n", F.col("first.word").alias("word")), "rarest")
+        tokens.distinct().select("window_hash", "n", F.size("tokens").alias("wanted"), F.explode("tokens").alias("token"))
+        .join(frequency, "token")
+        .groupBy("window_hash", "n", "wanted")
+        .agg(F.min(F.struct("texts", "token")).alias("first"), F.count("*").alias("present"))
+        .filter(F.col("present") == F.col("wanted"))
+        .select("window_hash", "n", F.col("first.token").alias("token")), "rarest")
 
     candidates = written(
-        found.join(rarest, "word").filter(F.col("n_words") >= F.col("n"))
+        found.join(rarest, "token").filter(F.col("n_words") >= F.col("n"))
         .select("doc_key", "window_hash", "n").distinct(), "candidates")
     lengths = candidates.groupBy("doc_key").agg(F.collect_set("n").alias("lengths"))
 

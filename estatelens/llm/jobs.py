@@ -7,7 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.llm import byte_bpe, decontaminate, near_duplicates, quality_rules, secrets
+from estatelens.llm import (
+    byte_bpe, decontaminate, main_text, near_duplicates, quality_rules, secrets, shards, url_rules,
+)
+
+URL_RULES = (
+    ("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
+    ("com/fr/", "allow"), ("com/de/", "block"),
+)
+SHARDS = 24
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -23,11 +31,24 @@ def rank_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which crawled pages the allow and block rules let through."""
+    return url_rules.judge(_table(spark, root, "pages"), url_rules.rule_table(spark, URL_RULES)).select(
+        "page_id", "host", "path", "rule", "verdict")
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents linked by equal or nearly equal two-word shingles."""
     return near_duplicates.group(_table(spark, root, "documents"), width=2)
 
 
+def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Shards of nearly equal bytes that keep documents with like metadata together."""
+    return shards.partition(_table(spark, root, "documents"), SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document repeats passages of the benchmark, and of which items."""
     found = decontaminate.judge(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
@@ -35,6 +56,12 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
                         _sha256(F.array_join("items", ",")).alias("items_sha256"), "contaminated")
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every crawled page."""
+    return main_text.extract_pages(_table(spark, root, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))
+
+
 def credential_spans(spark: SparkSession, root: str) -> DataFrame:
     """Where each document holds credentials, with counts of the strong kinds."""
     found = secrets.scan(_table(spark, root, "documents"))
