@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.llm import (
-    byte_bpe, decontaminate, main_text, near_duplicates, quality_rules, secrets, shards, url_rules,
+    byte_bpe, cotraining, decontaminate, katz, main_text, near_duplicates, quality_rules, secrets, shards,
+    url_rules,
 )
 
 URL_RULES = (
@@ -37,6 +38,13 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
         "page_id", "host", "path", "rule", "verdict")
 
 
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is under a model of six sevenths of the corpus."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    return katz.score(_table(spark, root, "documents"), ~held_out).select(
+        "doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents linked by equal or nearly equal two-word shingles."""
     return near_duplicates.group(_table(spark, root, "documents"), width=2)
@@ -49,6 +57,11 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each document is of good quality, learnt from the labelled ones."""
+    return cotraining.score(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document repeats passages of the benchmark, and of which items."""
     found = decontaminate.judge(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
