@@ -24,12 +24,13 @@ from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from estatelens.llm.token_hashes import slices
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED = 400_000  # pieces and token pairs a task keeps; beyond it they are computed again
 SLICE_BYTES = 4 << 20  # of text or ids handled at once, unless one row is larger
@@ -204,12 +205,7 @@ def _map(rows: DataFrame, rank_path: str, name: str, work) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks.value)
         for batch in batches:
-            size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
-            at = 0
-            while at < batch.num_rows:
-                end = int(np.searchsorted(size, (size[at - 1] if at else 0) + SLICE_BYTES, "right"))
-                part = batch.slice(at, max(end - at, 1))
-                at += part.num_rows
+            for part in slices(batch, 1, SLICE_BYTES):
                 made = pa.array(work(codec, part.column(1).to_pylist()), pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column(0), *part.columns[2:], made],
                                                  names=[part.schema.names[0], *part.schema.names[2:], name])

@@ -30,11 +30,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.llm.storage import written
-from estatelens.llm.token_hashes import mix, word_hashes
+from estatelens.llm.token_hashes import mix, slices, word_hashes
 
 MAX_DISCOUNTED = 5     # counts above this are taken at face value
 KEYS_PER_PART = 2_000_000
-BLOCK_ROWS = 10_000
+BLOCK_BYTES = 12 << 20  # of text
 _END = np.uint64(0x5EED_0F_7E87)
 
 _REQUEST = "part int, block long, keys binary, counts binary, extra binary"
@@ -62,17 +62,22 @@ def _unpack_keys(data: bytes) -> np.ndarray:
     return np.cumsum(unpack(data, "<u8"), dtype=np.uint64)
 
 
+def _one_by_one(batch: pa.RecordBatch) -> Iterator[dict]:
+    """Rows hold megabytes, so only one at a time becomes Python objects."""
+    for at in range(batch.num_rows):
+        yield from batch.slice(at, 1).to_pylist()
+
+
 def _one(values: pa.Array) -> pa.Array:
     """All values as the list of a single row."""
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Numbered words of up to BLOCK_ROWS documents, with the sorted distinct words."""
+    """Numbered words of about BLOCK_BYTES of text, with the sorted distinct words."""
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
-        for at in range(0, batch.num_rows, BLOCK_ROWS):
-            part = batch.slice(at, BLOCK_ROWS)
+        for part in slices(batch, 2, BLOCK_BYTES):
             hashes, counts = zip(*[(h, c) for _, h, c in word_hashes(part.column(2))])
             sizes = np.concatenate(counts)
             tokens = np.insert(np.concatenate(hashes), np.cumsum(sizes), _END)
@@ -166,7 +171,7 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str =
 
     def ask_words(batches):
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _one_by_one(batch):
                 keys, tokens = _unpack_keys(row["words"]), unpack(row["tokens"], "<u4")
                 counts = np.bincount(tokens[np.repeat(row["trained"], row["sizes"])], minlength=len(keys))
                 part = _ranges(keys, word_parts)
@@ -186,7 +191,7 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str =
 
     def ask_pairs(batches):
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _one_by_one(batch):
                 block = _Block(row, offsets)
                 keys, first, places, part = block.pair_parts(pair_parts)
                 counts = np.bincount(places[np.repeat(row["trained"], row["sizes"])], minlength=len(keys))
@@ -219,7 +224,7 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str =
     # Backoff weights: contexts are dealt by number, so that each part holds a range of them.
     def deal_contexts(batches):
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _one_by_one(batch):
                 context = _unpack_keys(row["reply"])
                 stats = unpack(row["extra"], "<i8").reshape(MAX_DISCOUNTED + 1, -1)
                 part = np.searchsorted(offsets, context.astype(np.int64), "right") - 1
@@ -228,7 +233,7 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str =
 
     def ask_contexts(batches):
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _one_by_one(batch):
                 for r in row["word_replies"]:
                     yield _rows([{"part": r["part"], "block": row["block"], "keys": r["extra"], "counts": r["reply"], "extra": b""}], _REQUEST)
 
@@ -260,7 +265,7 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str =
 
     def evaluate(batches):
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _one_by_one(batch):
                 block = _Block(row, offsets)
                 keys, _, places, part = block.pair_parts(pair_parts)
                 together = np.empty(len(keys))

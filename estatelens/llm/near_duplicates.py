@@ -12,8 +12,11 @@ shingles reaches ``min_percent``. The work goes in steps that each shrink the da
    posterior probability that it reaches the wanted similarity is below
    ``MISS_PROBABILITY``.
 4. Survivors are confirmed on their full shingle sets.
-5. Where a bucket still holds several groups, the members outside its largest
-   group are compared with the rest, so no link is lost to the star in step 2.
+5. Where a bucket still holds several groups, the members outside its best linked
+   member's group are compared with that member, and what is then still apart with
+   everyone else in the bucket, so no link is lost to the star in step 2. Such pairs are
+   often just below the limit, so they get ``LONG_BATCHES`` signature batches and are
+   confirmed inside the join, which emits links only.
 
 A pair at the similarity limit of 0.8 shares no band with probability 5e-8.
 
@@ -41,14 +44,30 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 BANDS, ROWS = 32, 4
 MISS_PROBABILITY = 1e-7
-_FUNCTIONS = BANDS * ROWS
 _BATCH = 64  # MinHash functions per signature batch, one bit each
+BATCHES, LONG_BATCHES = BANDS * ROWS // _BATCH, 16
 
 
-def _functions() -> tuple[np.ndarray, np.ndarray]:
-    rng = np.random.default_rng(7)
-    draw = rng.integers(0, 2**63, (2, _FUNCTIONS), dtype=np.uint64)
-    return draw[0] * np.uint64(2) + np.uint64(1), draw[1]
+def _minima(sets: list[np.ndarray], functions: int) -> np.ndarray:
+    """The lowest value of each MinHash function over each (non-empty) set."""
+    draw = np.random.default_rng(7).integers(0, 2**63, (functions, 2), dtype=np.uint64)
+    starts = np.concatenate(([0], np.cumsum([len(s) for s in sets])[:-1])).astype(np.int64)
+    spread = mix(np.concatenate(sets))
+    lowest = np.empty((len(sets), functions), np.uint64)
+    for f, (factor, offset) in enumerate(draw):
+        lowest[:, f] = np.minimum.reduceat(spread * (factor * np.uint64(2) + np.uint64(1)) + offset, starts)
+    return mix(lowest)
+
+
+def _one_bit_each(minima: np.ndarray) -> list[np.ndarray]:
+    """Signature batches: one bit per function, 64 to a number."""
+    weights = np.uint64(1) << np.arange(_BATCH, dtype=np.uint64)
+    return [((minima[:, at:at + _BATCH] & np.uint64(1)) * weights).sum(axis=1, dtype=np.uint64)
+            for at in range(0, minima.shape[1], _BATCH)]
+
+
+def _bit_columns(batches: int) -> list[str]:
+    return [f"bits_{k + 1}" for k in range(batches)]
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -73,8 +92,6 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 def _signatures(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        factor, offset = _functions()
-        weights = np.uint64(1) << np.arange(_BATCH, dtype=np.uint64)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
@@ -82,7 +99,7 @@ def _signatures(width: int):
                 size = np.array([len(s) for s in sets], np.int64)
                 full = np.flatnonzero(size)
                 bands = np.zeros((len(sets), BANDS), np.int64)
-                bits = np.zeros((len(sets), _FUNCTIONS // _BATCH), np.uint64)
+                bits = np.zeros((len(sets), BATCHES), np.uint64)
                 key = np.zeros((len(sets), 2), np.uint64)
                 if len(full):
                     values = np.concatenate([sets[i] for i in full])
@@ -90,38 +107,49 @@ def _signatures(width: int):
                     spread = mix(values)
                     key[full, 0] = np.add.reduceat(spread, starts)
                     key[full, 1] = np.add.reduceat(mix(spread + np.uint64(1)), starts)
-                    lowest = np.empty((len(full), _FUNCTIONS), np.uint64)
-                    for f in range(_FUNCTIONS):
-                        lowest[:, f] = np.minimum.reduceat(spread * factor[f] + offset[f], starts)
-                    lowest = mix(lowest)
+                    lowest = _minima([sets[i] for i in full], BANDS * ROWS)
                     for b in range(BANDS):
                         band = np.full(len(full), b, np.uint64)
                         for row in range(ROWS):
                             band = pair(band, lowest[:, b * ROWS + row])
                         bands[full, b] = band.view(np.int64)
-                    for k in range(bits.shape[1]):
-                        bits[full, k] = ((lowest[:, k * _BATCH:(k + 1) * _BATCH] & np.uint64(1)) * weights).sum(
-                            axis=1, dtype=np.uint64)
+                    bits[full] = np.stack(_one_bit_each(lowest), axis=1)
                 ends = np.arange(0, bands.size + 1, BANDS, dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(size),
                      pa.array(key[:, 0].view(np.int64)), pa.array(key[:, 1].view(np.int64)),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.ravel())),
                      *[pa.array(np.ascontiguousarray(bits[:, k]).view(np.int64)) for k in range(bits.shape[1])]],
-                    names=["doc_id", "n_shingles", "key_1", "key_2", "bands", "bits_1", "bits_2"])
+                    names=["doc_id", "n_shingles", "key_1", "key_2", "bands", *_bit_columns(BATCHES)])
     return run
 
 
+def _lists(sets: list[np.ndarray]) -> pa.Array:
+    ends = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
+
+
 def _full_sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                sets = [s.view(np.int64) for s in shingle_sets(part.column(1), width)]
-                ends = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets)))],
-                    names=["node", "shingles"])
+                    [part.column(0), _lists(list(shingle_sets(part.column(1), width)))], names=["node", "shingles"])
+    return run
+
+
+def _long_signatures(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 512):
+                part = batch.slice(at, 512)
+                sets = list(shingle_sets(part.column(1), width))
+                bits = _one_bit_each(_minima(sets, LONG_BATCHES * _BATCH))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([len(s) for s in sets], pa.int64()), _lists(sets),
+                     *[pa.array(b.view(np.int64)) for b in bits]],
+                    names=["node", "n_shingles", "shingles", *_bit_columns(LONG_BATCHES)])
     return run
 
 
@@ -141,17 +169,22 @@ def fewest_matches(compared: int, similarity: float, miss: float = MISS_PROBABIL
     return compared
 
 
-def _may_link(x: str, y: str, percent: int) -> Column:
+def _may_link(x: str, y: str, percent: int, batches: int = BATCHES) -> Column:
     """Set sizes and signature batches of two candidates still allow a link."""
     small, large = (f(f"{x}.n_shingles", f"{y}.n_shingles") for f in (F.least, F.greatest))
     ok = 100 * small >= percent * large
     equal = F.lit(0)
-    for k in (1, 2):
+    for k in range(1, batches + 1):
         equal = equal + _BATCH - F.bit_count(F.col(f"{x}.bits_{k}").bitwiseXOR(F.col(f"{y}.bits_{k}")))
         ok = ok & (equal >= fewest_matches(k * _BATCH, percent / 100))
     return ok
 
 
+def _similar(x: str, y: str, percent: int) -> Column:
+    """The Jaccard similarity of two full sets reaches the limit."""
+    return F.size(F.array_intersect(x, y)) * (100 + percent) >= percent * (F.size(x) + F.size(y))
+
+
 def _confirmed(pairs: DataFrame, source: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs (a, b) whose full shingle sets are similar enough."""
     pairs = written(pairs, "pairs")
@@ -160,9 +193,8 @@ def _confirmed(pairs: DataFrame, source: DataFrame, width: int, percent: int) ->
                            T.StructField("shingles", T.ArrayType(T.LongType()))])
     sets = written(source.join(wanted, "doc_id").select("doc_id", "text")
                    .mapInArrow(_full_sets(width), schema), "sets")
-    both = F.size(F.array_intersect("x", "y"))
     return (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-            .filter(100 * both >= percent * (F.size("x") + F.size("y") - both))
+            .filter(_similar("x", "y", percent))
             .select("a", "b").distinct())
 
 
@@ -178,7 +210,7 @@ def group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         [T.StructField("doc_id", source.schema["doc_id"].dataType)]
         + [T.StructField(c, T.LongType()) for c in ("n_shingles", "key_1", "key_2")]
         + [T.StructField("bands", T.ArrayType(T.LongType()))]
-        + [T.StructField(c, T.LongType()) for c in ("bits_1", "bits_2")])
+        + [T.StructField(c, T.LongType()) for c in _bit_columns(BATCHES)])
     signed = written(source.mapInArrow(_signatures(width), schema), "signatures")
 
     same_set = ["n_shingles", "key_1", "key_2"]
@@ -187,31 +219,53 @@ def group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     signatures = signed.join(nodes.withColumnRenamed("node", "doc_id"), ["doc_id", *same_set], "left_semi")
     in_bands = signatures.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("node")).distinct()
     buckets = in_bands.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    light = signatures.select(F.col("doc_id").alias("node"), "n_shingles", "bits_1", "bits_2")
+    light = signatures.select(F.col("doc_id").alias("node"), "n_shingles", *_bit_columns(BATCHES))
     members = written(in_bands.join(buckets, "bucket").select("bucket", "node", "first", "n"), "members")
 
     stars = members.filter("node <> first").select("node", "first").distinct()
-    near = (stars.join(light.alias("x"), "node")
-            .join(light.withColumnRenamed("node", "first").alias("y"), "first")
-            .filter(_may_link("x", "y", min_percent))
-            .select(F.col("first").alias("a"), F.col("node").alias("b")).distinct())
-    links = written(_confirmed(near, source, width, min_percent), "links")
+
+    def near(stars: DataFrame) -> DataFrame:
+        return (stars.join(light.alias("x"), "node")
+                .join(light.withColumnRenamed("node", "first").alias("y"), "first")
+                .filter(_may_link("x", "y", min_percent))
+                .select(F.col("first").alias("a"), F.col("node").alias("b")).distinct())
+
+    links = written(_confirmed(near(stars), source, width, min_percent), "links")
     groups = written(connected_components(links), "groups")
 
-    # Buckets that still hold several groups: compare members outside the largest one.
-    known = (members.filter("n > 2").join(groups, "node", "left")
-             .withColumn("component", F.coalesce("component", "node")))
-    largest = (known.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-               .groupBy("bucket").agg(F.max(F.struct("size", "component"))["component"].alias("main"),
-                                      F.count("*").alias("groups")).filter("groups > 1"))
-    open_members = written(known.filter("node <> first").join(largest, "bucket").join(light, "node"), "open")
-    outside = open_members.filter("component <> main")
-    rest = (outside.alias("x").join(
-        open_members.alias("y"),
+    # Buckets that still hold several groups: first compare with the best linked member ...
+    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+
+    def still_apart(groups: DataFrame) -> DataFrame:
+        known = (members.filter("n > 2").join(groups, "node", "left").join(degree, "node", "left")
+                 .select("bucket", "node", "first", F.coalesce("component", "node").alias("component"),
+                         F.struct(F.coalesce("links", F.lit(0)).alias("links"), "node", F.coalesce("component", "node").alias("component"))
+                         .alias("standing")))
+        centres = (known.groupBy("bucket").agg(F.max("standing").alias("centre"), F.min("component").alias("low"),
+                                               F.max("component").alias("high")).filter("low <> high"))
+        return known.join(centres, "bucket").select("bucket", "node", "first", "component", "centre")
+
+    apart = written(still_apart(groups), "apart")
+    spokes = apart.filter("component <> centre.component").select("node", F.col("centre.node").alias("first")).distinct()
+    more = written(_confirmed(near(spokes), source, width, min_percent), "links")
+    groups = written(connected_components(groups.toDF("a", "b").unionByName(more)), "groups")
+
+    # ... then members outside its group with everyone else, by long signatures.
+    apart = written(still_apart(groups).filter("node <> first"), "apart")
+    texts = source.join(apart.select(F.col("node").alias("doc_id")).distinct(), "doc_id").select("doc_id", "text")
+    long_type = T.StructType([T.StructField("node", source.schema["doc_id"].dataType), T.StructField("n_shingles", T.LongType()),
+                              T.StructField("shingles", T.ArrayType(T.LongType())), *[T.StructField(c, T.LongType()) for c in _bit_columns(LONG_BATCHES)]])
+    bands = signatures.select(F.col("doc_id").alias("node"), "bands")
+    signed_apart = apart.join(bands, "node").join(written(texts.mapInArrow(_long_signatures(width), long_type), "long_signatures"), "node")
+    rest = (signed_apart.filter("component <> centre.component").alias("x").join(
+        signed_apart.alias("y"),
         (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component"))
-        & _may_link("x", "y", min_percent))
+        & _may_link("x", "y", min_percent, LONG_BATCHES)
+        # each pair is confirmed in one of its shared buckets only
+        & (F.col("x.bucket") == F.array_min(F.array_intersect("x.bands", "y.bands")))
+        & _similar("x.shingles", "y.shingles", min_percent))
         .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-    more = written(_confirmed(rest, source, width, min_percent), "links")
+    more = written(rest, "links")
     if not more.isEmpty():
         groups = connected_components(groups.toDF("a", "b").unionByName(more))
 

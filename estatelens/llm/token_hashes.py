@@ -86,3 +86,14 @@ def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
                                      offsets[first + 1:last + 1] - offsets[first])
         yield first, hashes, counts
         first = last
+
+
+def slices(batch: pa.RecordBatch, column: int, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows whose text or binary ``column`` holds at most ``most_bytes``, one row at least."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < batch.num_rows:
+        end = int(np.searchsorted(size, (size[at - 1] if at else 0) + most_bytes, "right"))
+        part = batch.slice(at, max(end - at, 1))
+        at += part.num_rows
+        yield part
