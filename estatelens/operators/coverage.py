@@ -97,7 +97,7 @@ def coverage_listing(runs: DataFrame, visibility_bound: DataFrame | None = None)
     return (r.select("evidence", "status", F.coalesce("source_used", F.lit("-")).alias("source_used"),
                      F.coalesce("rows_written", F.lit(0)).alias("rows_written"),
                      role_visible.alias("role_visible_only"), not_scoped.alias("not_scoped"),
-                     F.when(F.col("status") != "complete", F.substring(detail, 1, 100)).alias("detail"),
+                     F.when(F.col("status") != "complete", detail).alias("detail"),
                      status_rank(F.col("status")).alias("_rank"))
              .orderBy("_rank", "evidence").drop("_rank"))
 

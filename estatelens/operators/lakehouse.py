@@ -110,55 +110,10 @@ def sizing_details(tables: DataFrame, details: DataFrame, tables_status: str = "
                     F.lit(details_status).alias("details_extract_status")))
 
 
-def readable_in_place(tables: DataFrame, details: DataFrame, tables_status: str = "complete",
-                      details_status: str = "complete") -> DataFrame:
-    """Decision list per table: how it can be read in place, storage scheme, note.
-
-    Rules in order: derived objects are recreated; foreign tables are read
-    from their origin; Iceberg (native or UniForm) reads through the Iceberg
-    catalog; external Delta is scanned; managed Delta without UniForm needs
-    UniForm or a copy, unless details are incomplete (then unknown);
-    Parquet/CSV/JSON are file scans; anything else is copied.
-    """
-    keys = ["table_catalog", "table_schema", "table_name"]
-    d = details.select(*keys, F.col("format").alias("detail_format"), "location", "uniform_formats",
-                       F.col("detail_error").isNull().alias("detail_ok"))
-    t = (tables.filter(~lakehouse_system(F.col("table_catalog"), F.col("table_name")))
-         .join(d, keys, "left"))
-    fmt = F.upper(F.coalesce("data_source_format", "detail_format", F.lit("")))
-    tt = F.col("table_type")
-    uniform = F.col("uniform_formats")
-    details_ok = F.lit(details_status == "complete") & F.coalesce(F.col("detail_ok"), F.lit(False))
-    path = F.coalesce("location", "storage_path")
-    scheme = F.nullif(F.lower(F.regexp_extract(F.coalesce(path, F.lit("")), r"^([a-zA-Z0-9]+)://", 1)),
-                      F.lit(""))
-    read_path = (F.when(tt.isin("VIEW", "MATERIALIZED_VIEW", "STREAMING_TABLE"), "recreate")
-                  .when(tt == "FOREIGN", "read_from_origin")
-                  .when((fmt == "ICEBERG") | F.lower(F.coalesce(uniform, F.lit(""))).contains("iceberg"),
-                        "uc_iceberg_rest")
-                  .when((fmt == "DELTA") & tt.startswith("EXTERNAL"), "delta_scan")
-                  .when((fmt == "DELTA") & uniform.isNull() & ~details_ok, "unknown")
-                  .when(fmt == "DELTA", "enable_uniform_or_copy")
-                  .when(fmt.isin("PARQUET", "CSV", "JSON"), "file_scan")
-                  .otherwise("copy"))
-    note = (F.when(read_path == "recreate", "derived object: rebuild from its definition")
-             .when(read_path == "unknown", "UniForm unknown: table_details not complete")
-             .when(read_path == "enable_uniform_or_copy",
-                   "managed Delta without UniForm: enable Iceberg reads or copy")
-             .when(scheme.isin("abfss", "gs", "wasbs"),
-                   F.concat(F.lit("storage on "), scheme, F.lit(": cross-cloud read"))))
-    return t.select(*keys, "table_type", "data_source_format", "uniform_formats",
-                    scheme.alias("storage_scheme"), read_path.alias("read_path"), note.alias("note"),
-                    F.lit(tables_status).alias("tables_extract_status"),
-                    F.lit(details_status).alias("details_extract_status"))
-
-
 # Fixed warning texts per policy kind.
 POLICY_WARNINGS = {
-    "row_filter": "rows are filtered for principals the policy does not exempt; "
-                  "copy or validate as an exempt principal or rows will be missing",
-    "column_mask": "values are masked for principals the policy does not exempt; "
-                   "copy as an exempt principal or masked values will be migrated",
+    "row_filter": "this table hides rows from some readers, so a copy made by one of them is incomplete",
+    "column_mask": "this table masks values for some readers, so a copy made by one of them holds masked values",
 }
 
 

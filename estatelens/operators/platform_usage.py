@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.functions.columns import count_if, utc_date
-from estatelens.functions.sizing import broadcast_if_small
 from estatelens.params import CollectionParams
 
 # Storage histories always look back a full year, whatever the collection window.
@@ -54,7 +53,7 @@ def warehouse_load_hourly(load: DataFrame, params: CollectionParams) -> DataFram
 
 def pipe_usage_daily(pipe_usage: DataFrame, pipes: DataFrame, params: CollectionParams) -> DataFrame:
     """Daily continuous-ingest credits, bytes and files; known pipes are 'snowpipe'."""
-    known = broadcast_if_small(pipes.select("pipe_id").distinct().withColumn("_known", F.lit(True)))
+    known = pipes.select("pipe_id").distinct().withColumn("_known", F.lit(True))
     u = (pipe_usage.filter((F.col("start_time") >= params.start_lit) & F.col("pipe_name").isNotNull())
          .join(known, "pipe_id", "left"))
     return (u.groupBy("pipe_id",
@@ -88,7 +87,7 @@ def login_history(logins: DataFrame, params: CollectionParams) -> DataFrame:
             .groupBy("user_name", F.col("reported_client_type").alias("client_type"),
                      F.col("reported_client_version").alias("client_version"))
             .agg(F.count(F.lit(1)).alias("n_logins"),
-                 count_if(F.col("is_success") == "YES").alias("n_successful"),
+                 F.when(F.count("is_success") > 0, count_if(F.col("is_success") == "YES")).alias("n_successful"),
                  F.min("event_timestamp").alias("first_seen"),
                  F.max("event_timestamp").alias("last_seen")))
 

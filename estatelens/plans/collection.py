@@ -21,6 +21,8 @@ from __future__ import annotations
 import concurrent.futures
 import dataclasses
 import datetime as dt
+import functools
+import operator
 import traceback
 import uuid
 from collections.abc import Callable, Sequence
@@ -48,7 +50,6 @@ RUN_SCHEMA = StructType([
     StructField("finished_at", TimestampType()),
 ])
 RUN_COLUMNS = ["collection_id", "evidence", "status", "rows_written", "window_start", "window_end"]
-ERROR_CHARS = 500
 
 
 @dataclasses.dataclass(frozen=True)
@@ -90,7 +91,8 @@ class Builder:
             lo = self.params.start_date_lit
             hi = F.lit(self.params.anchor.date().isoformat()).cast("date")
             self._statements = (self.ctx.spark.read.parquet(self.landed_statements)
-                                .filter((F.col("start_date") >= lo) & (F.col("start_date") <= hi))
+                                .filter((F.col("start_date") >= lo) & (F.col("start_date") <= hi)
+                                        & F.col("query_id").isNotNull())
                                 .drop("start_date"))
         if self._statements is None:
             path = f"{self.staging}/final_statements"
@@ -229,7 +231,16 @@ class Collection:
         schema = empty_evidence(self.spark, name, CollectionParams()).schema
         schema = StructType(schema.fields + [StructField("collection_id", StringType())])
         df = self.spark.read.schema(schema).parquet(self.raw_path(name))
-        return df.filter(F.col("collection_id") == self.id).drop("collection_id")
+        has_values = functools.reduce(operator.or_, [F.col(c).isNotNull() for c in df.columns if c != "collection_id"])
+        return df.filter((F.col("collection_id") == self.id) & has_values).drop("collection_id")
+
+    def clear_evidence(self, name: str, schema: StructType) -> None:
+        """Replace rows of an earlier attempt by a row of nulls, which ``evidence`` skips."""
+        from estatelens.sources.reader import EstateSource
+        if EstateSource(self.spark, self.out).exists_path(f"{self.raw_path(name)}/collection_id={self.id}"):
+            blank = [F.lit(self.id if f.name == "collection_id" else None).cast(f.dataType).alias(f.name) for f in schema]
+            (self.spark.range(1).select(*blank).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("collection_id").parquet(self.raw_path(name)))
 
     def runs(self) -> DataFrame:
         from estatelens.sources.reader import EstateSource
@@ -318,12 +329,16 @@ def collect(spark: SparkSession, root: str, out_root: str,
             (df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite")
                .option("partitionOverwriteMode", "dynamic").partitionBy("collection_id")
                .parquet(coll.raw_path(e.name)))
-            run.update(status="complete", rows_written=int(obs.get["n"]))
+            n = int(obs.get["n"])
+            if not n:
+                # A partition overwrite without rows leaves an earlier attempt's rows in place.
+                coll.clear_evidence(e.name, df.schema)
+            run.update(status="complete", rows_written=n)
         except SourceUnavailable as exc:
             run.update(status="unavailable", error_detail=f"source not readable: {exc}")
         except Exception as exc:  # one evidence must not sink the others
             detail = "".join(traceback.format_exception_only(type(exc), exc)).strip()
-            run.update(status="failed", error_detail=detail[:ERROR_CHARS], retryable=True)
+            run.update(status="failed", error_detail=detail, retryable=True)
         run["finished_at"] = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         coll._write_run(run)
 

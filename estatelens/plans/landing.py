@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from estatelens.functions.dedupe import final_statements, latest_by
 from estatelens.operators.workload import with_construct_flags
@@ -28,48 +29,55 @@ LANDED_STATEMENT_COLUMNS = [
 PARTITION = "start_date"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    return EstateSource(spark, "/").exists_path(path)
+def replace_dates(spark: SparkSession, rows: DataFrame, dates: DataFrame, path: str, staging_root: str) -> None:
+    """Make ``rows`` the whole content of the given dates of the table at ``path``.
+
+    Dynamic overwrite only touches partitions that receive rows. A date left without
+    any therefore gets one row of nulls, which ``read_landed`` drops again.
+    """
+    staged = f"{staging_root}/{uuid.uuid4().hex}"
+    dates.select(PARTITION).distinct().write.parquet(f"{staged}/dates")
+    rows.write.parquet(f"{staged}/rows")
+    fresh = spark.read.schema(rows.schema).parquet(f"{staged}/rows")
+    touched = spark.read.schema(dates.select(PARTITION).schema).parquet(f"{staged}/dates")
+    emptied = touched.filter(F.col(PARTITION).isNotNull()).join(fresh.select(PARTITION).distinct(), PARTITION, "left_anti")
+    blank = emptied.select(*[F.col(f.name) if f.name == PARTITION else F.lit(None).cast(f.dataType).alias(f.name)
+                             for f in rows.schema])
+    (fresh.unionByName(blank).hint("rebalance", PARTITION)  # splits a large day over several tasks and files
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path))
+    remove_own_folder(spark, staged)  # this call's own staged copy, now committed
 
 
-def _merge_write(spark: SparkSession, batch: DataFrame, landed_path: str, key: str,
-                 pick, staging_root: str, late_days: int | None = None) -> DataFrame:
-    """Merge ``batch`` into the table at ``landed_path`` by ``key``; return the table.
+def read_landed(spark: SparkSession, path: str, schema: StructType | str, key: str) -> DataFrame:
+    """The landed table without placeholder rows; ``schema`` also reads a table that has no files yet."""
+    return spark.read.schema(schema).parquet(path).filter(F.col(key).isNotNull())
 
-    Earlier rows of the batch's keys are looked up in the landed table; the
-    lookup reads only the key and date columns. With ``late_days`` it reads
-    only the date partitions from ``late_days`` before the batch's first date
-    through its last (partition pruning), which is exact when a key's date
-    never moves further than that; without it every partition is searched.
+
+def merge_batch(spark: SparkSession, batch: DataFrame, landed_path: str, key: str,
+                pick, staging_root: str) -> tuple[DataFrame, DataFrame]:
+    """Merge ``batch`` into the table at ``landed_path`` by ``key``.
+
+    Returns the table and the dates the batch changed: its own, and those its keys had
+    before. Earlier rows are searched in the whole table, by key and date only.
     """
-    if _exists(spark, landed_path):
-        landed = spark.read.parquet(landed_path)
-        touched_keys = batch.select(key).distinct()
-        search = landed
-        if late_days is not None:
-            bounds = batch.agg(F.min(PARTITION).alias("lo"), F.max(PARTITION).alias("hi")).first()
-            if bounds["lo"] is not None:
-                import datetime as dt
-                lo = bounds["lo"] - dt.timedelta(days=late_days)
-                search = landed.filter((F.col(PARTITION) >= F.lit(lo)) & (F.col(PARTITION) <= F.lit(bounds["hi"])))
-        old_touched = search.join(touched_keys, key, "left_semi")
-        dates = (batch.select(PARTITION).union(old_touched.select(PARTITION)).distinct())
-        # Every landed row of a touched partition, plus the batch: the new
-        # content of exactly those partitions.
-        old = landed.join(dates, PARTITION, "left_semi")
+    batch = batch.filter(F.col(key).isNotNull())
+    schema = pick(batch).schema
+    dates = batch.select(PARTITION)
+    merged = pick(batch)
+    if EstateSource(spark, "/").exists_path(landed_path):
+        landed = read_landed(spark, landed_path, schema, key)
+        dates = dates.union(landed.join(batch.select(key).distinct(), key, "left_semi").select(PARTITION))
+        old = landed.join(dates.distinct(), PARTITION, "left_semi")
         merged = pick(old.unionByName(batch.select(*old.columns)))
-    else:
-        merged = pick(batch)
-    staged = f"{staging_root}/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").parquet(staged)
-    (spark.read.parquet(staged).repartition(PARTITION).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(landed_path))
-    remove_own_folder(spark, staged)  # this call's own staged copy, now committed
-    return spark.read.parquet(landed_path)
+    changed = f"{staging_root}/{uuid.uuid4().hex}"
+    dates.distinct().write.parquet(changed)  # the table they are read from is about to change
+    dates = spark.read.schema(dates.schema).parquet(changed)
+    replace_dates(spark, merged, dates, landed_path, staging_root)
+    return read_landed(spark, landed_path, schema, key), dates
 
 
 def land_statements(spark: SparkSession, batch: DataFrame, landed_path: str,
-                    quarantine_path: str, staging_root: str, late_days: int | None = None) -> DataFrame:
+                    quarantine_path: str, staging_root: str) -> DataFrame:
     """Validate and upsert statement rows; the final state of each query_id wins.
 
     Invalid rows (end before start, negative elapsed time) are appended to
@@ -90,15 +98,19 @@ def land_statements(spark: SparkSession, batch: DataFrame, landed_path: str,
     cols = list(dict.fromkeys(LANDED_STATEMENT_COLUMNS + STATEMENT_COLUMNS))
     checked = with_construct_flags(batch.select(*cols, "query_text", reason.alias("_reason")))
     bad = checked.filter(F.col("_reason").isNotNull())
-    (bad.withColumnRenamed("_reason", "reason").withColumn("quarantined_at", F.current_timestamp())
-        .write.mode("append").parquet(quarantine_path))
+    bad = (bad.withColumnRenamed("_reason", "reason").withColumn("content", F.xxhash64(*cols))
+           .dropDuplicates(["content"]).withColumn("quarantined_at", F.current_timestamp()))
+    if EstateSource(spark, "/").exists_path(quarantine_path):  # a row landed again is there already
+        known = spark.read.schema(bad.schema).parquet(quarantine_path)
+        bad = bad.join(known.select("content"), "content", "left_anti").select(*known.columns)
+    bad.write.mode("append").parquet(quarantine_path)
     good = (checked.filter(F.col("_reason").isNull()).drop("_reason")
                    .withColumn(PARTITION, F.to_date("start_time")))
-    return _merge_write(spark, good, landed_path, "query_id", final_statements, staging_root, late_days)
+    return merge_batch(spark, good, landed_path, "query_id", final_statements, staging_root)[0]
 
 
 def land_usage(spark: SparkSession, batch: DataFrame, landed_path: str,
-               staging_root: str, late_days: int | None = None) -> DataFrame:
+               staging_root: str) -> DataFrame:
     """Upsert usage records by record_id (a record landed twice counts once)."""
     rows = batch.withColumn(PARTITION, F.col("usage_date"))
 
@@ -106,7 +118,7 @@ def land_usage(spark: SparkSession, batch: DataFrame, landed_path: str,
         return latest_by(df, ["record_id"], [F.col("ingestion_date").desc_nulls_last(),
                                              F.col("usage_end_time").desc_nulls_last()])
 
-    return _merge_write(spark, rows, landed_path, "record_id", pick, staging_root, late_days)
+    return merge_batch(spark, rows, landed_path, "record_id", pick, staging_root)[0]
 
 
 def net_daily_usage(landed_usage: DataFrame) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelens.sources.schemas import SOURCE_SCHEMAS
@@ -33,8 +31,6 @@ class EstateSource:
         return self.exists_path(self.path(name))
 
     def exists_path(self, path: str) -> bool:
-        if "://" not in path:
-            return os.path.exists(path)
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())

@@ -27,9 +27,14 @@ from estatelens.operators import workload
 from estatelens.params import CollectionParams
 from estatelens.plans import landing
 from estatelens.plans.context import JobContext
-from estatelens.session import new_run_folder, remove_own_folder
+from estatelens.session import new_run_folder
 from estatelens.sources.schemas import SOURCE_SCHEMAS
 
+HOURLY_WORKLOAD = (
+    "warehouse_name string, window_start timestamp, n_queries bigint, n_failed bigint, sum_elapsed_ms bigint, start_date date")
+READ_HEAT = (
+    "object_name string, object_domain string, read_date date, n_reads bigint, n_distinct_readers bigint, "
+    "first_read timestamp, last_read timestamp, start_date date")
 STREAM_STATEMENT_COLUMNS = ["query_id", "warehouse_name", "start_time", "end_time",
                             "execution_status", "total_elapsed_time"]
 
@@ -43,14 +48,6 @@ def hourly_workload(statements: DataFrame) -> DataFrame:
                  F.sum("total_elapsed_time").alias("sum_elapsed_ms")))
 
 
-def _replace_dates(spark: SparkSession, rows: DataFrame, path: str, staging: str, tag: str) -> None:
-    staged = f"{staging}/{tag}"
-    rows.write.mode("overwrite").parquet(staged)
-    (spark.read.parquet(staged).repartition("start_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("start_date").parquet(path))
-    remove_own_folder(spark, staged)  # this batch's own staged copy, now committed
-
-
 def _read(spark: SparkSession, stream_src: str, schema, files_per_batch: int) -> DataFrame:
     """Stream the files of a table: a folder of files, or one file picked from its folder."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -74,19 +71,17 @@ def run_workload_stream(spark: SparkSession, stream_src: str, out: str,
 
     def batch(df: DataFrame, epoch: int) -> None:
         rows = df.withColumn("start_date", F.to_date("start_time"))
-        table = landing._merge_write(spark, rows, landed, "query_id", final_statements,
-                                     f"{out}/staging/landed-{epoch}")
-        dates = rows.select("start_date").distinct()
+        table, dates = landing.merge_batch(spark, rows, landed, "query_id", final_statements, f"{out}/staging/{epoch}")
         touched = table.join(dates, "start_date", "left_semi")
         fresh = hourly_workload(touched.drop("start_date")).withColumn(
             "start_date", F.to_date("window_start"))
-        _replace_dates(spark, fresh, result, f"{out}/staging/result", str(epoch))
+        landing.replace_dates(spark, fresh, dates, result, f"{out}/staging/{epoch}")
 
     q = (stream.writeStream.foreachBatch(batch)
          .option("checkpointLocation", f"{out}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(result).drop("start_date")
+    return landing.read_landed(spark, result, HOURLY_WORKLOAD, "window_start").drop("start_date")
 
 
 def run_read_heat_stream(spark: SparkSession, stream_src: str, out: str, params: CollectionParams,
@@ -99,10 +94,8 @@ def run_read_heat_stream(spark: SparkSession, stream_src: str, out: str, params:
         elements = (workload.accessed_objects(df, params)
                     .withColumn("start_date", utc_date("query_start_time"))
                     .withColumn("key", F.concat_ws("#", "query_id", F.col("pos").cast("string"))))
-        table = landing._merge_write(spark, elements, landed, "key",
-                                     lambda d: d.dropDuplicates(["key"]),
-                                     f"{out}/staging/landed-{epoch}")
-        dates = elements.select("start_date").distinct()
+        table, dates = landing.merge_batch(spark, elements, landed, "key", lambda d: d.dropDuplicates(["key"]),
+                                           f"{out}/staging/{epoch}")
         touched = table.join(dates, "start_date", "left_semi")
         fresh = (touched.groupBy("object_name", "object_domain", F.col("start_date").alias("read_date"))
                  .agg(F.count(F.lit(1)).alias("n_reads"),
@@ -110,13 +103,13 @@ def run_read_heat_stream(spark: SparkSession, stream_src: str, out: str, params:
                       F.min("query_start_time").alias("first_read"),
                       F.max("query_start_time").alias("last_read"))
                  .withColumn("start_date", F.col("read_date")))
-        _replace_dates(spark, fresh, result, f"{out}/staging/result", str(epoch))
+        landing.replace_dates(spark, fresh, dates, result, f"{out}/staging/{epoch}")
 
     q = (stream.writeStream.foreachBatch(batch)
          .option("checkpointLocation", f"{out}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    heat = spark.read.parquet(result)
+    heat = landing.read_landed(spark, result, READ_HEAT, "read_date")
     return heat.select(
         F.split_part("object_name", F.lit("."), F.lit(1)).alias("object_database"),
         F.split_part("object_name", F.lit("."), F.lit(2)).alias("object_schema"),

@@ -52,10 +52,29 @@ def test_usage_landed_twice_counts_once(spark, small_root, scratch):
     assert got == want
 
 
-def test_late_arrival_horizon_gives_the_same_table(spark, small_root, scratch):
-    qh = EstateSource(spark, small_root).table("query_history")
-    landing.land_statements(spark, qh, f"{scratch}/a", f"{scratch}/qa", f"{scratch}/sa")
-    want = _table(spark.read.parquet(f"{scratch}/a"))
-    for p in qh.randomSplit([0.5, 0.5], seed=11):
-        landing.land_statements(spark, p, f"{scratch}/b", f"{scratch}/qb", f"{scratch}/sb", late_days=2)
-    assert _table(spark.read.parquet(f"{scratch}/b")) == want
+SCHEMA = "query_id string, start_time timestamp, end_time timestamp, execution_status string, total_elapsed_time bigint"
+DAY = dt.datetime(2026, 10, 5, 12)
+
+
+def _land(spark, rows, path):
+    return landing.land_statements(spark, spark.createDataFrame(rows, SCHEMA), f"{path}/t", f"{path}/q", f"{path}/s")
+
+
+def test_a_changed_start_date_moves_the_statement(spark, scratch):
+    late = DAY + dt.timedelta(days=1)
+    _land(spark, [("a", DAY, None, "RUNNING", 1)], scratch)
+    got = _land(spark, [("a", late, late, "SUCCESS", 2)], scratch)
+    assert [(r.query_id, r.start_time) for r in got.collect()] == [("a", late)]
+
+
+def test_file_urls_merge_like_plain_paths(spark, scratch):
+    _land(spark, [("a", DAY, DAY, "SUCCESS", 1)], f"file:{scratch}")
+    got = _land(spark, [("b", DAY, DAY, "SUCCESS", 1)], f"file:{scratch}")
+    assert sorted(r.query_id for r in got.collect()) == ["a", "b"]
+
+
+def test_a_bad_batch_landed_twice_is_quarantined_once(spark, scratch):
+    bad = [("a", DAY, DAY, "SUCCESS", -1), ("b", DAY, DAY - dt.timedelta(hours=1), "SUCCESS", 1)]
+    for _ in range(2):
+        assert _land(spark, bad, scratch).count() == 0
+    assert spark.read.parquet(f"{scratch}/q").count() == 2

@@ -90,7 +90,7 @@ def test_latest_platform_objects(spark):
     assert lakehouse.latest_served_entities(se).first()["entity_version"] == "2"
 
 
-def test_table_details_read_paths_and_hive(spark):
+def test_table_details_sizes_and_hive(spark):
     records = df(spark, "table_detail_records", [
         ("c", "s", "t1", "MANAGED", "delta", "s3://b/t1", 10, 2, ["p"], [], ["deletionVectors", "appendOnly"],
          {"delta.enableDeletionVectors": "true", "delta.universalFormat.enabledFormats": "iceberg"}, None),
@@ -108,12 +108,6 @@ def test_table_details_read_paths_and_hive(spark):
         "table_catalog string, table_schema string, table_name string, table_type string, "
         "data_source_format string, storage_path string")
     details = lakehouse.table_details(records)
-    paths = {r["table_name"]: (r["read_path"], r["storage_scheme"], r["note"])
-             for r in lakehouse.readable_in_place(tables, details).collect()}
-    assert paths["t1"][0] == "uc_iceberg_rest" and paths["t2"][0] == "unknown"
-    assert paths["v"][0] == "recreate" and paths["f"][0] == "read_from_origin"
-    assert paths["x"] == ("delta_scan", "abfss", "storage on abfss: cross-cloud read")
-    assert paths["p"][0] == "file_scan" and "q" not in paths and "__materialization_q" not in paths
     sizing = {r["table_name"]: r for r in lakehouse.sizing_details(tables, details).collect()}
     assert sizing["t1"]["active_bytes"] == 10 and sizing["t1"]["time_travel_bytes"] is None
     assert sizing["q"]["is_system"] and "v" not in sizing

@@ -1,5 +1,7 @@
 """Streams end equal to the batch result: late rows, repeats and a restart included."""
 
+from pyspark.sql import functions as F
+
 from estatelens.operators import workload
 from estatelens.params import CollectionParams
 from estatelens.sources import EstateSource
@@ -33,3 +35,15 @@ def test_read_heat_stream_equals_batch(spark, small_root, scratch):
     ah.limit(30).write.mode("overwrite").parquet(f"{src}/2")
     result = jobs.run_read_heat_stream(spark, f"{src}/*", f"{scratch}/out", params)
     assert _rows(result) == _rows(workload.table_read_heat(ah, params))
+
+
+def test_first_file_with_only_old_reads(spark, small_root, scratch):
+    ah = EstateSource(spark, small_root).table("access_history")
+    params = CollectionParams()
+    src = f"{scratch}/src"
+    old = ah.limit(5).withColumn("query_start_time", F.lit("2020-01-01").cast("timestamp"))
+    old.write.parquet(f"{src}/1")
+    jobs.run_read_heat_stream(spark, f"{src}/*", f"{scratch}/out", params)
+    ah.write.parquet(f"{src}/2")
+    result = jobs.run_read_heat_stream(spark, f"{src}/*", f"{scratch}/out", params)
+    assert _rows(result) == _rows(workload.table_read_heat(ah, params))
