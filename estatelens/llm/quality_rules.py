@@ -116,6 +116,9 @@ def within(thresholds: tuple[Threshold, ...] = THRESHOLDS) -> Column:
 def judge(docs: DataFrame, text: str = "text",
           thresholds: tuple[Threshold, ...] = THRESHOLDS) -> DataFrame:
     """``docs`` with its counts, ``base_failed`` and ``kept``."""
+    # The row number is always true. It keeps a later filter on ``kept`` above this
+    # projection; pushed below it, the filter would count the words again for every use.
+    once = F.monotonically_increasing_id() >= 0
     return (measure(docs, text)
             .withColumn("base_failed", base_failed())
-            .withColumn("kept", ~F.col("base_failed") & within(thresholds)))
+            .withColumn("kept", ~F.col("base_failed") & within(thresholds) & once))
