@@ -49,6 +49,12 @@ class JobContext:
             self._tables[name] = self.source.table(name)
         return self._tables[name]
 
+    def table_or_empty(self, name: str) -> DataFrame:
+        """For lookups that only add names: without the table, nothing is found."""
+        if self.source.exists(name):
+            return self.table(name)
+        return self.spark.createDataFrame([], self.source.schemas[name])
+
     def statements(self, columns: list[str] | None = None) -> DataFrame:
         """Final state of every statement, with only ``columns`` carried."""
         cols = list(dict.fromkeys(

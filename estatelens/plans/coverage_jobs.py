@@ -3,8 +3,7 @@
 The collection manifest here includes evidence whose sources a deployment may
 not expose (load history, login history, storage metrics, grants): their
 runs come out 'unavailable', which is exactly what the coverage views exist
-to show. One collection is made per (root, window) in a process and shared
-by these views.
+to show. Each call collects anew, so new data in the folder always shows.
 """
 
 from __future__ import annotations
@@ -19,18 +18,13 @@ from estatelens.plans.context import JobContext
 from estatelens.plans.optional_evidence import EXTENDED_MANIFEST, VISIBILITY_BOUND
 from estatelens.session import new_run_folder
 
-_COLLECTIONS: dict[tuple, collection.Collection] = {}
-
 
 def collection_runs(spark: SparkSession, root: str,
                     params: CollectionParams | None = None) -> DataFrame:
     """Coverage rows of a collection over the extended manifest."""
     p = JobContext.open(spark, root, params).params
-    key = (id(spark), root, p)
-    if key not in _COLLECTIONS:
-        out = new_run_folder(spark, "collections")
-        _COLLECTIONS[key] = collection.collect(spark, root, out, p, manifest=EXTENDED_MANIFEST)
-    runs = _COLLECTIONS[key].runs()
+    out = new_run_folder(spark, "collections")
+    runs = collection.collect(spark, root, out, p, manifest=EXTENDED_MANIFEST).runs()
     editions = spark.createDataFrame([(e.name, e.min_edition) for e in EXTENDED_MANIFEST],
                                      "evidence string, min_edition string")
     return runs.join(F.broadcast(editions), "evidence", "left")

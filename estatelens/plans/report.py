@@ -52,10 +52,6 @@ class _Evidence:
         return empty_evidence(self.spark, name, self.params)
 
 
-def _empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], df.schema)
-
-
 def fact_frames(spark: SparkSession, root: str, coll: Collection,
                 params: CollectionParams) -> dict[str, DataFrame]:
     """Every fact of the report as a DataFrame (nothing written yet)."""
@@ -63,12 +59,14 @@ def fact_frames(spark: SparkSession, root: str, coll: Collection,
     runs = coll.runs()
     cov = Coverage.from_runs(runs, default=None)
     ev = _Evidence(spark, coll, runs, params)
-    metering = ctx.table("warehouse_metering")
+    metering = ctx.table_or_empty("warehouse_metering")
 
     out: dict[str, DataFrame] = {}
 
     def put(name, builder, *names):
-        out[name] = builder(*[ev(n) for n in names])
+        fact = builder(*[ev(n) for n in names])
+        # Without evidence a fact is empty: a total of zero would read as an observation.
+        out[name] = fact if ev.ok.intersection(names) else fact.filter(F.lit(False))
 
     snap_cov = Coverage({"tables": cov.status("catalog_snapshot", "unavailable")}, None)
     put("sizing", lambda s: facts.sizing(s.withColumn("deleted", F.lit(None).cast("timestamp")),

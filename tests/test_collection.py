@@ -37,10 +37,6 @@ def test_absent_sources_are_unavailable_and_facts_keep_their_shape(spark, small_
         if name.endswith(".parquet") and name not in ("warehouse_metering.parquet", "copy_history.parquet"):
             src = os.path.join(small_root, name)
             (shutil.copytree if os.path.isdir(src) else shutil.copy)(src, os.path.join(root, name))
-    # Metering names are a dimension lookup of the report: give it an empty table.
-    spark.createDataFrame([], "start_time timestamp, end_time timestamp, warehouse_id string, "
-                          "warehouse_name string, credits_used double, credits_used_compute double, "
-                          "credits_used_cloud_services double").write.parquet(f"{root}/warehouse_metering.parquet")
     coll = collection.collect(spark, root, f"{scratch}/out", manifest=EXTENDED_MANIFEST)
     runs = {r["evidence"]: r["status"] for r in coll.runs().collect()}
     assert runs["copy_history_daily"] == "unavailable"
@@ -49,6 +45,18 @@ def test_absent_sources_are_unavailable_and_facts_keep_their_shape(spark, small_
     facts = report.fact_frames(spark, root, coll, CollectionParams())
     inv = facts["ingestion_inventory"]
     assert inv.count() == 0 and "files_per_observed_day" in inv.columns
+    assert facts["spend_profile"].count() == 0
+    # Without metering, billed warehouses keep their ids as names.
+    assert facts["spend_profile_billing"].filter("warehouse_name is null").count() == 0
+    assert facts["dialect_constructs"].count() == 8
+
+
+def test_facts_without_any_evidence_are_empty(spark, scratch):
+    nothing = collection.Collection(spark, scratch, "none")
+    facts = report.fact_frames(spark, f"{scratch}/absent", nothing, CollectionParams())
+    rows = {name: fact.count() for name, fact in facts.items()}
+    assert rows.pop("feature_inventory") == 25
+    assert set(rows.values()) == {0}
 
 
 def test_collection_from_landed_statements_equals_raw(spark, small_root, scratch):
