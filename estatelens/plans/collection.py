@@ -64,6 +64,7 @@ class Evidence:
     min_edition: str | None = None  # edition below which the source stays empty
     min_profile: str = "standard"
     scope_cols: tuple[str, ...] = ()  # (database column[, schema column]) of the output
+    scope_names: tuple[str, ...] = ()  # columns with full table names, all of which must be in scope
 
 
 class Builder:
@@ -171,7 +172,8 @@ MANIFEST: list[Evidence] = [
     Evidence("service_usage", ("audit_log",),
              lambda b: usage.service_usage(b.table("audit_log"), b.params)),
     Evidence("table_lineage_rollup", ("table_lineage",),
-             lambda b: usage.table_lineage_rollup(b.table("table_lineage"), b.params)),
+             lambda b: usage.table_lineage_rollup(b.table("table_lineage"), b.params),
+             scope_names=("source_table_full_name", "target_table_full_name")),
     Evidence("latest_jobs", ("job_changes",),
              lambda b: state.latest_jobs(b.table("job_changes")), window=None),
     Evidence("job_tasks", ("job_changes",),
@@ -283,9 +285,9 @@ def collect(spark: SparkSession, root: str, out_root: str,
     statement evidence then reads only its window's partitions.
 
     ``profile`` ('lite' or 'standard'): evidence needing more is recorded as
-    not_requested. ``scope`` restricts evidence that has database (and
-    schema) columns; evidence without them covers the whole deployment and
-    its coverage row says so.
+    not_requested. ``scope`` restricts evidence that names databases (and
+    schemas) or tables; other evidence covers the whole deployment and its
+    coverage row says so.
     """
     ctx = JobContext.open(spark, root, params)
     coll = Collection(spark, out_root, collection_id or str(uuid.uuid4()))
@@ -323,6 +325,8 @@ def collect(spark: SparkSession, root: str, out_root: str,
             if scope is not None and not scope.empty:
                 if e.scope_cols:
                     df = catalog.scope_filter(df, scope, *e.scope_cols)
+                elif e.scope_names:
+                    df = catalog.scope_filter_names(df, scope, e.scope_names)
                 else:
                     run["error_detail"] = f"{catalog.DEPLOYMENT_WIDE}: no database to scope by"
             df = df.withColumn("collection_id", F.lit(coll.id))

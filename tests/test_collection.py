@@ -89,6 +89,23 @@ def test_scope_and_profile(spark, small_root, scratch):
     assert listing == {"job_run_rollup": True, "copy_history_daily": False}
 
 
+def test_scoped_lineage_names_no_table_outside(spark, small_root, scratch):
+    from estatelens.operators import catalog
+
+    lineage = [e for e in collection.MANIFEST if e.name == "table_lineage_rollup"]
+    every = collection.collect(spark, small_root, f"{scratch}/all", manifest=lineage).evidence("table_lineage_rollup").collect()
+    database = next(r["target_table_full_name"] for r in every if r["target_table_full_name"]).split(".")[0]
+
+    def inside(row):
+        names = [n for n in (row["source_table_full_name"], row["target_table_full_name"]) if n is not None]
+        return all(n.split(".")[0].upper() == database.upper() for n in names)
+
+    scoped = collection.collect(spark, small_root, f"{scratch}/some", manifest=lineage, scope=catalog.Scope.parse([database]))
+    kept = scoped.evidence("table_lineage_rollup").collect()
+    assert 0 < len(kept) < len(every)
+    assert sorted(map(str, kept)) == sorted(str(r) for r in every if inside(r))
+
+
 def test_edges_and_workspaces_filters(spark):
     from estatelens.operators import catalog, lakehouse
 
