@@ -170,16 +170,28 @@ def fewest_matches(compared: int, similarity: float, miss: float = MISS_PROBABIL
 
 
 def _may_link(x: str, y: str, percent: int, batches: int = BATCHES) -> Column:
-    """Set sizes and signature batches of two candidates still allow a link."""
+    """Set sizes and signature batches of two candidates still allow a link.
+
+    The posterior is looked at after 1, 2, 4, 8 ... batches: doubling keeps the
+    generated comparison short enough for the JVM to compile.
+    """
     small, large = (f(f"{x}.n_shingles", f"{y}.n_shingles") for f in (F.least, F.greatest))
     ok = 100 * small >= percent * large
-    equal = F.lit(0)
-    for k in range(1, batches + 1):
-        equal = equal + _BATCH - F.bit_count(F.col(f"{x}.bits_{k}").bitwiseXOR(F.col(f"{y}.bits_{k}")))
-        ok = ok & (equal >= fewest_matches(k * _BATCH, percent / 100))
+    seen = 1
+    while seen <= batches:
+        unequal = sum((F.bit_count(F.col(f"{x}.bits_{k}").bitwiseXOR(F.col(f"{y}.bits_{k}")))
+                       for k in range(1, seen + 1)), F.lit(0))
+        ok = ok & (unequal <= seen * _BATCH - fewest_matches(seen * _BATCH, percent / 100))
+        seen *= 2
     return ok
 
 
+def _first_shared_band(x: str, y: str) -> Column:
+    """Key of the first band in which two signatures agree."""
+    x_bands, y_bands = F.col(f"{x}.bands"), F.col(f"{y}.bands")
+    return F.coalesce(*[F.when(x_bands[b] == y_bands[b], x_bands[b]) for b in range(BANDS)])
+
+
 def _similar(x: str, y: str, percent: int) -> Column:
     """The Jaccard similarity of two full sets reaches the limit."""
     return F.size(F.array_intersect(x, y)) * (100 + percent) >= percent * (F.size(x) + F.size(y))
@@ -262,7 +274,7 @@ def group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component"))
         & _may_link("x", "y", min_percent, LONG_BATCHES)
         # each pair is confirmed in one of its shared buckets only
-        & (F.col("x.bucket") == F.array_min(F.array_intersect("x.bands", "y.bands")))
+        & (F.col("x.bucket") == _first_shared_band("x", "y"))
         & _similar("x.shingles", "y.shingles", min_percent))
         .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
     more = written(rest, "links")
