@@ -34,6 +34,7 @@ from estatelens.llm.token_hashes import slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED = 400_000  # pieces and token pairs a task keeps; beyond it they are computed again
 SLICE_BYTES = 4 << 20  # of text or ids handled at once, unless one row is larger
+NEVER = 1 << 40       # rank of what is no token
 _AHEAD = 2            # characters behind its end that a match of the pattern may depend on
 
 
@@ -47,32 +48,59 @@ class Codec:
         self.packed = {rank: rank.to_bytes(4, "little") for rank in self.tokens}
         self.longest = max(map(len, self.ranks))
         self.split = regex.compile(SPLIT_PATTERN).findall
+        self.halves: dict = {}
         self.pairs: dict = {}
         self.pieces: dict = {}
 
-    def _merged(self, data: bytes) -> list[bytes]:
-        """BPE by its definition: join the neighbours of lowest rank until none joins."""
+    def _merged(self, data: bytes, below: int = NEVER) -> list[bytes]:
+        """BPE by its definition: join the neighbours of lowest rank while one is under ``below``."""
         parts = [data[i:i + 1] for i in range(len(data))]
         rank = self.ranks.get
-        never = 1 << 40
-        joined = [rank(a + b, never) for a, b in zip(parts, parts[1:])]
-        while joined and (lowest := min(joined)) < never:
+        joined = [rank(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while joined and (lowest := min(joined)) < below:
             at = joined.index(lowest)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
             del joined[at]
             if at:
-                joined[at - 1] = rank(parts[at - 1] + parts[at], never)
+                joined[at - 1] = rank(parts[at - 1] + parts[at], NEVER)
             if at < len(joined):
-                joined[at] = rank(parts[at] + parts[at + 1], never)
+                joined[at] = rank(parts[at] + parts[at + 1], NEVER)
         return parts
 
+    def _halves(self, token: bytes) -> list[bytes]:
+        """The two parts that BPE joins last to make a token; others if it never makes it."""
+        known = self.halves.get(token)
+        if known is None:
+            known = self.halves[token] = self._merged(token, self.ranks[token])
+        return known
+
+    def _border_stays(self, left: bytes, right: bytes) -> bool:
+        """Undo the joins on both sides of a border, latest first.
+
+        The neighbours at the border must never have been the next to join. Of equal
+        ranks the leftmost joins first, so a tie breaks the border only when the
+        join undone lies to its right.
+        """
+        ranks = self.ranks
+        limit = NEVER
+        while ranks.get(left + right, NEVER) >= limit:
+            if len(left) == len(right) == 1:
+                return True
+            if len(left) == 1 or len(right) > 1 and ranks[right] >= ranks[left]:
+                limit = ranks[right] + 1
+                right = self._halves(right)[0]
+            else:
+                limit = ranks[left]
+                left = self._halves(left)[-1]
+        return False
+
     def may_follow(self, before: int | None, token: int) -> bool:
         """Does BPE leave the border between two tokens (or one token alone) intact?"""
         key = before, token
         known = self.pairs.get(key)
         if known is None:
-            parts = ([] if before is None else [self.tokens[before]]) + [self.tokens[token]]
-            known = self._merged(b"".join(parts)) == parts
+            data = self.tokens[token]
+            known = len(self._halves(data)) <= 2 and (before is None or self._border_stays(self.tokens[before], data))
             if len(self.pairs) >= REMEMBERED:
                 self.pairs.clear()
             self.pairs[key] = known
