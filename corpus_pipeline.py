@@ -3,6 +3,8 @@
 ``STAGES`` lists the steps in order. Each takes the documents its predecessor kept;
 all but the last return them with their columns. ``run`` writes every stage's result
 to the shared checkpoint folder and reads it back for the next.
+
+Ids may repeat or be null: stages that drop documents judge every row by a number of its own.
 """
 
 from __future__ import annotations
@@ -14,23 +16,34 @@ from estatelens.llm import byte_bpe, decontaminate, near_duplicates, quality_rul
 from estatelens.llm.jobs import rank_path
 from estatelens.llm.storage import written
 
+ROW = "_row"
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, repetitive or full of symbols."""
     return quality_rules.judge(docs.select(F.struct("*").alias("row"), "text")).filter("kept").select("row.*")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row, stored so that each read sees the same one."""
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    others = near_duplicates.group(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti")
+    """Keep one row of each group of near copies: that of the smallest id, without an id only if none has one."""
+    rows = _numbered(docs)
+    groups = near_duplicates.group(rows, ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first")
+    kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first).select(f"first.{ROW}")
+    return rows.join(kept, ROW, "left_semi").drop(ROW)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat benchmark passages."""
     benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    hit = decontaminate.judge(docs, benchmark).filter("contaminated").select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti")
+    rows = _numbered(docs)
+    hit = decontaminate.judge(rows, benchmark, ROW).filter("contaminated").select(F.col("doc_id").alias(ROW))
+    return rows.join(hit, ROW, "left_anti").drop(ROW)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
