@@ -7,6 +7,10 @@ capacities of a flow network; blocks that follow each other or share a container
 by edges that cost more the closer the blocks are. The minimum cut is the cheapest
 labelling: one odd paragraph stays with its article, one odd link with its menu.
 
+Telling names also stand on wrappers around a whole page, such as ``<body class="has-sidebar">``
+or one form around everything. A container that holds most of the page's text, with no article
+beside it, therefore does not count against the blocks inside.
+
 Defined results for unusual input: null and empty pages, and pages without content, give
 an empty text; unclosed or stray tags never fail; pages are independent, so repeated rows
 and null ids need no care; extra columns are ignored.
@@ -47,14 +51,18 @@ BAD_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb bre
                       "sponsored subscribe toolbar widget".split())
 GOOD_NAME, BAD_NAME = 3.0, -12.0
 SAME_CONTAINER, NEXT_BLOCK = 2.0, 1.0
+# Text beside a container that shows it is no wrapper: any in an article or main element, so many
+# characters under a good name, or this share of the container's own text.
+NAMED_BESIDE, SHARE_BESIDE = 150, 0.2
 
 
 @dataclass
 class _Element:
     tag: str
-    score: float
+    own: float  # by its tag and names alone
     depth: int
     parent: "_Element | None" = None
+    score: float = 0.0  # with all elements around it
 
 
 @dataclass
@@ -68,6 +76,9 @@ class _Block:
     def text(self) -> str:
         return " ".join("".join(self.parts).split())
 
+    def unlinked(self) -> int:
+        return max(len(self.text()) - self.linked, 0)
+
 
 def _name_score(attributes: str) -> float:
     score = 0.0
@@ -81,7 +92,7 @@ def read_blocks(page: str) -> list[_Block]:
     """Text blocks in page order, each with the container it stands in."""
     home = _Element("", 0.0, 0)
     block = _Block(home, "", 0.0)
-    blocks, links, at = [block], 0, 0
+    elements, blocks, links, at = [home], [block], 0, 0
 
     def say(raw: str) -> None:
         if raw:
@@ -111,14 +122,61 @@ def read_blocks(page: str) -> list[_Block]:
             elif not closing:
                 score = _name_score(attributes) if attributes else 0.0
                 if tag in CONTAINERS:
-                    own = TAG_SCORES.get(tag, 0.0)
-                    if tag == "header" and home.score > 0:
-                        own = 0.0  # an article's own heading
-                    home, score = _Element(tag, home.score + own + score, home.depth + 1, home), 0.0
+                    home, score = _Element(tag, TAG_SCORES.get(tag, 0.0) + score, home.depth + 1, home), 0.0
+                    elements.append(home)
             block = _Block(home, "" if closing else tag, score)
             blocks.append(block)
     say(page[at:])
-    return [b for b in blocks if b.text()]
+    blocks = [b for b in blocks if b.text()]
+    wrappers = _wrappers(elements, blocks)
+    for element in elements[1:]:
+        around = element.parent.score
+        own = 0.0 if id(element) in wrappers else element.own
+        if element.tag == "header" and around > 0 and own:
+            own -= TAG_SCORES["header"]  # an article's own heading
+        element.score = around + own
+    return blocks
+
+
+def _wrappers(elements: list[_Element], blocks: list[_Block]) -> set[int]:
+    """Ids of the elements with a negative score that only wrap the page's content.
+
+    ``elements`` lists parents before their children.
+    """
+    held = dict.fromkeys(map(id, elements), 0)
+    for block in blocks:
+        held[id(block.home)] += block.unlinked()
+    for element in reversed(elements[1:]):
+        held[id(element.parent)] += held[id(element)]
+    # Two containers with most of the text share some, so one lies in the other.
+    nested = [e for e in elements if e.own < 0 and 2 * held[id(e)] > held[id(elements[0])]]
+    if not nested:
+        return set()
+
+    path, element = set(), nested[-1]
+    while element:
+        path.add(id(element))
+        element = element.parent
+    level = {id(e): k for k, e in enumerate(nested, start=1)}  # how many of them an element lies in
+    beside = {}  # score since leaving the path to the innermost one
+    for e in elements:
+        level.setdefault(id(e), level[id(e.parent)] if e.parent else 0)
+        beside[id(e)] = 0.0 if id(e) in path else beside[id(e.parent)] + e.own
+    named, free = [0] * (len(nested) + 1), [0] * (len(nested) + 1)
+    for block in blocks:
+        score, at = beside[id(block.home)] + block.score, level[id(block.home)]
+        free[at] += block.unlinked() if score >= 0 else 0
+        if score > 0:
+            named[at] += NAMED_BESIDE if score >= TAG_SCORES["main"] else block.unlinked()
+
+    found, named_beside, free_beside = set(), 0, 0
+    for k, element in enumerate(nested):
+        named_beside += named[k]
+        free_beside += free[k]
+        if named_beside >= NAMED_BESIDE or free_beside >= SHARE_BESIDE * held[id(element)]:
+            break
+        found.add(id(element))
+    return found
 
 
 def _log_odds(block: _Block) -> float:

@@ -3,6 +3,8 @@
 import itertools
 import random
 
+import pytest
+
 from estatelens.llm import main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><script>var t="</p>";</script></head><body>
@@ -27,6 +29,33 @@ def test_article_without_boilerplate(spark):
     assert main_text.extract_pages(pages.limit(0)).count() == 0
 
 
+STORY = " ".join(["The town has built a bridge over the river, and people walk on it every day."] * 25)
+ASIDE = "<div class='sidebar'><p>Some other story that is told beside the article, for many words.</p></div>"
+MENU = "<nav><ul><li><a href=/>Home</a></li><li><a href=/n>News</a></li></ul></nav>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<body class='has-sidebar'>{MENU}<div class='post'><p>{STORY}</p></div>{ASIDE}</body>",
+    f"<body><form id='form1'>{MENU}<main><article><p>{STORY}</p></article></main>{ASIDE}</form></body>",
+    f"<body class='no-sidebar'><form id='form1'>{MENU}<div><p>{STORY}</p></div>{ASIDE}</form></body>",
+    f"<body>{MENU}<div>The Town Paper</div><div class='with-sidebar'><div><p>{STORY}</p></div>{ASIDE}</div><footer>Us.</footer></body>",
+    f"<body class='has-sidebar'><article><header class='title'><p>{STORY}</p></header></article>{ASIDE}</body>",
+])
+def test_wrappers_with_telling_names_keep_the_article(page):
+    assert main_text.extract(page).removeprefix("The Town Paper\n\n") == STORY
+
+
+@pytest.mark.parametrize("article", ["<article><p>{}</p></article>", "<div class='post'><p>{}</p></div>", "<div><p>{}</p></div>"])
+def test_comments_longer_than_the_article_stay_out(article):
+    comments = "<p>I think that this is a good article, thanks for all the words in it.</p>" * 60
+    page = f"<body class='has-sidebar'>{MENU}{article.format(STORY)}<section id='comments'>{comments}</section></body>"
+    assert main_text.extract(page) == STORY
+
+
+def test_a_footer_longer_than_the_article_stays_out():
+    assert main_text.extract(f"<body><article><h1>Bridge opened.</h1></article><footer><p>{STORY}</p></footer></body>") == "Bridge opened."
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = random.Random(1)
     for _ in range(60):
