@@ -21,7 +21,7 @@ ROW = "_row"
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, repetitive or full of symbols."""
-    return quality_rules.judge(docs.select(F.struct("*").alias("row"), "text")).filter("kept").select("row.*")
+    return quality_rules.judge(docs.select(F.struct("*").alias("row"), "text", "lang")).filter("kept").select("row.*")
 
 
 def _numbered(docs: DataFrame) -> DataFrame:

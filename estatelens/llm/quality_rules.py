@@ -5,6 +5,9 @@ repeated three-word windows, stop words). ``THRESHOLDS`` lists ratios of these
 counts and the range a kept document must stay in; the table is compiled into a
 single Spark expression, so judging needs no shuffle and no Python.
 
+The minimum share of stop words holds only for documents whose language is one of those that
+the stop words come from; a text in any other or an unknown language is not tested for it.
+
 Defined results for unusual input: a null, empty or blank text has zero words
 and fails; a ratio whose denominator is zero is not tested; columns of the input
 keep their values, and a column with the name of a new one is replaced.
@@ -25,6 +28,7 @@ MAX_REPEATED_PERCENT = 50
 WINDOW_WORDS = 3
 
 # Frequent function words of English, German, French and Spanish.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "a and as be by for from in is it of on or that the this to was with "
     "das der die ein eine den des ist mit nicht und von zu "
@@ -35,20 +39,24 @@ STOP_WORDS = (
 
 @dataclass(frozen=True)
 class Threshold:
-    """Keep documents whose ``amount / of`` lies in [low, high]."""
+    """Keep documents whose ``amount / of`` lies in [low, high].
+
+    With ``languages``, only documents in one of them are tested.
+    """
 
     name: str
     amount: str
     of: str
     low: float = 0.0
     high: float = float("inf")
+    languages: tuple[str, ...] = ()
 
 
 THRESHOLDS = (
     Threshold("mean_word_length", "word_chars", "n_words", low=2.0, high=12.0),
     Threshold("symbols_per_word", "n_symbols", "n_words", high=0.1),
     Threshold("repeated_lines", "n_dup_lines", "n_lines", high=0.5),
-    Threshold("stop_word_share", "n_stop_words", "n_words", low=0.02),
+    Threshold("stop_word_share", "n_stop_words", "n_words", low=0.02, languages=STOP_WORD_LANGUAGES),
 )
 
 
@@ -104,21 +112,28 @@ def base_failed() -> Column:
             | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
 
 
-def within(thresholds: tuple[Threshold, ...] = THRESHOLDS) -> Column:
+def within(language: Column, thresholds: tuple[Threshold, ...] = THRESHOLDS) -> Column:
     """The threshold table as one boolean expression."""
     verdict = F.lit(True)
     for rule in thresholds:
         ratio = F.when(F.col(rule.of) > 0, F.col(rule.amount) / F.col(rule.of))
+        if rule.languages:
+            ratio = F.when(language.isin(*rule.languages), ratio)
         verdict = verdict & F.coalesce(ratio.between(rule.low, rule.high), F.lit(True))
     return verdict
 
 
 def judge(docs: DataFrame, text: str = "text",
-          thresholds: tuple[Threshold, ...] = THRESHOLDS) -> DataFrame:
-    """``docs`` with its counts, ``base_failed`` and ``kept``."""
+          thresholds: tuple[Threshold, ...] = THRESHOLDS, lang: str = "lang") -> DataFrame:
+    """``docs`` with its counts, ``base_failed`` and ``kept``.
+
+    ``lang`` holds language codes such as ``en`` or ``en-GB``; without that column all
+    languages are unknown.
+    """
+    language = F.lower(F.substring_index(F.translate(F.col(lang), "_", "-"), "-", 1)) if lang in docs.columns else F.lit(None)
     # The row number is always true. It keeps a later filter on ``kept`` above this
     # projection; pushed below it, the filter would count the words again for every use.
     once = F.monotonically_increasing_id() >= 0
     return (measure(docs, text)
             .withColumn("base_failed", base_failed())
-            .withColumn("kept", ~F.col("base_failed") & within(thresholds) & once))
+            .withColumn("kept", ~F.col("base_failed") & within(language, thresholds) & once))

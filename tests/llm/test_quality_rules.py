@@ -4,6 +4,7 @@ from collections import Counter
 
 from estatelens.llm import quality_rules
 import corpus
+import corpus_pipeline
 
 
 def expected(text):
@@ -37,3 +38,13 @@ def test_thresholds_keep_prose_and_drop_symbols(spark):
     got = [(r.doc_id, r.kept) for r in quality_rules.judge(docs).collect()]
     assert got == [(1, True), (2, False), (3, False), (None, True)]
     assert quality_rules.judge(docs.limit(0)).count() == 0
+
+
+def test_stop_words_are_asked_for_only_in_their_languages(spark):
+    russian = " ".join(f"слово{i} и дом{i}" for i in range(40))
+    strange = " ".join(f"word{i}" for i in range(90))
+    docs = spark.createDataFrame([(1, russian, "ru"), (2, strange, "en"), (3, strange, "de-AT"), (4, strange, None),
+                                  (5, strange, "ru"), (6, "и дом " * 60, "ru")], "doc_id long, text string, lang string")
+    assert {r.doc_id: r.kept for r in quality_rules.judge(docs).collect()} == {
+        1: True, 2: False, 3: False, 4: True, 5: True, 6: False}
+    assert {r.doc_id for r in corpus_pipeline.apply_quality_rules(spark, docs, "").collect()} == {1, 4, 5}
