@@ -2,12 +2,11 @@
 
 A rule is a host and the start of a path; it covers the host, all its subdomains and
 every path that starts so. The longest fitting rule decides, among equally long ones that
-with the longer host. Written as the host's
-labels in reverse plus the path (``org.example/es/``), a rule is a prefix, that is an
-interval of sorted keys, and two rules are either nested or apart.
+with the longer host. On one host a rule is a prefix of paths, that is an interval of
+sorted paths, and two rules are either nested or apart.
 
-Each distinct URL gives one key per enclosing host that has rules. Keys and rule
-starts are sorted together and swept: the last rule started before a key, with the
+Each distinct URL gives one key per enclosing host that has rules. Within a host, the paths
+of keys and rules are sorted together and swept: the last rule started before a key, with the
 rules around it, is the stack of rules that can be open there, and the innermost
 whose interval still holds the key fits. Hosts with many URLs are dealt over several
 cells by the hash of the path; each cell gets the rules of its own host only.
