@@ -30,10 +30,20 @@ BINS = 1 << 12
 ROWS_PER_RUN = 200_000  # rows of a shard that one task numbers
 
 
-def text_order(value: Column) -> Column:
-    """A number that sorts like the first six bytes of a text."""
-    start = F.rpad(F.hex(F.substring(F.coalesce(value, F.lit("")).cast("binary"), 1, 6)), 12, "0")
-    return F.conv(start, 16, 10).cast("double")
+def ranked(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` with the texts in ``column`` replaced by their rank among its distinct values.
+
+    Each task numbers a range of the sorted values; only one count per task is summed up.
+    """
+    part, place = F.shiftright("at", 33), F.col("at").bitwiseAND(F.lit((1 << 33) - 1))
+    values = written(rows.select(F.col(column).alias("value")).distinct().orderBy("value").withColumn("at", F.monotonically_increasing_id()), "values")
+    values = values.select("value", part.alias("part"), place.alias("place"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = values.groupBy("part").agg(F.count("*").alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    ranks = values.join(F.broadcast(offsets), "part").select(
+        F.col("value").alias(column), (F.col("offset") + F.col("place")).cast("double").alias("rank"))
+    return rows.join(ranks, column).drop(column).withColumnRenamed("rank", column)
 
 
 def _bin(value: Column, low: Column, high: Column) -> Column:
@@ -131,14 +141,17 @@ def partition(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: str =
               metadata: Sequence[str] = ("lang", "source")) -> DataFrame:
     """doc_id, size, text_crc32, shard and slot of every document.
 
-    Dimensions of the tree are the text's size and the given metadata columns.
+    Dimensions of the tree are the text's size and the ranks of the given metadata columns' values.
     """
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
     described = docs.select(
         F.col(doc_id).alias("doc_id"), (F.octet_length(body) + ROW_BYTES).cast("long").alias("size"),
         F.crc32(body).alias("text_crc32"),
-        *[text_order(F.col(c).cast("string")).alias(f"d_{i}") for i, c in enumerate(metadata)])
+        *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(f"d_{i}") for i, c in enumerate(metadata)])
     uniform = (F.xxhash64("doc_id", "text_crc32", "size") / F.lit(2.0**64) + 0.5) % 1.0
     rows = written(described.withColumns({"u": uniform, "d_size": F.log1p("size")}), "sizes")
+    for i in range(len(metadata)):
+        rows = ranked(rows, f"d_{i}")
+    rows = written(rows, "ranked")
     dimensions = [*[f"d_{i}" for i in range(len(metadata))], "d_size"]
     return number(assign(rows, "size", dimensions, shards)).select("doc_id", "size", "text_crc32", "shard", "slot")

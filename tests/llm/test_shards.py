@@ -34,3 +34,17 @@ def test_empty_table_and_identical_rows(spark):
     assert shards.partition(docs.limit(0), 4).count() == 0
     got = shards.partition(docs, 4).collect()
     assert len(got) == 30 and len({r.shard for r in got}) == 1 and sorted(r.slot for r in got) == list(range(30))
+
+
+def test_sources_that_start_alike_keep_their_documents_together(spark):
+    docs = spark.createDataFrame([(i, f"{i:08d}", "en", f"https://{'abcd'[i % 4]}.example.org/") for i in range(400)],
+                                 "doc_id long, text string, lang string, source string")
+    found = {(r.doc_id % 4, r.shard) for r in shards.partition(docs, 4).collect()}
+    assert found == {(0, 0), (1, 1), (2, 2), (3, 3)}
+
+
+def test_ranks_follow_the_order_of_whole_values(spark):
+    values = ["", "https://a", "https://b", "https://b/1", "é"] + [f"x{i:04d}" for i in range(3000)]
+    rows = spark.createDataFrame([(v, v) for v in values * 2], "name string, place string").repartition(7)
+    got = {(r.name, r.place) for r in shards.ranked(rows, "place").collect()}
+    assert got == {(v, float(i)) for i, v in enumerate(sorted(values))}
