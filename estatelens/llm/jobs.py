@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.llm import (
-    byte_bpe, cotraining, decontaminate, katz, main_text, near_duplicates, quality_rules, secrets, shards,
-    url_rules,
+    byte_bpe, cotraining, decontaminate, divergence, katz, main_text, near_duplicates, packing, quality_rules,
+    resampling, secrets, shards, url_rules,
 )
 
 URL_RULES = (
@@ -101,3 +101,20 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return quality_rules.judge(_table(spark, root, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "n_lines", "n_stop_words")
+
+
+def target_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The tenth of the documents that is most like the benchmark's texts, in order, and every document's score."""
+    return resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def source_divergences(spark: SparkSession, root: str) -> DataFrame:
+    """How each source's vocabulary differs from the others of its language, and by which terms."""
+    return divergence.audit(_table(spark, root, "documents"))
+
+
+def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document's tokens stand in training sequences of 4096 tokens."""
+    pieces = packing.tokenize(_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
