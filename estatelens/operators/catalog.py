@@ -90,6 +90,13 @@ class Scope:
                 raise ValueError(f"scope entry must be DB or DB.SCHEMA: {entry!r}")
         return cls(tuple(dict.fromkeys(dbs)), tuple(dict.fromkeys(pairs)))
 
+    def lower(self) -> "Scope":
+        """The same scope for a catalog that keeps names in lower case."""
+        return Scope(tuple(d.lower() for d in self.databases), tuple((d.lower(), s.lower()) for d, s in self.pairs))
+
+    def __str__(self) -> str:
+        return ", ".join(sorted([*self.databases, *(f"{d}.{s}" for d, s in self.pairs)]))
+
     @property
     def empty(self) -> bool:
         return not self.databases and not self.pairs
@@ -122,14 +129,6 @@ def scope_filter_edges(df: DataFrame, scope: Scope,
     return df.filter(cond)
 
 
-def scope_filter_names(df: DataFrame, scope: Scope, names: Sequence[str]) -> DataFrame:
-    """Edges between tables given as ``database.schema.table``, in any letter case."""
-    folded = Scope(tuple(d.upper() for d in scope.databases), tuple((d.upper(), s.upper()) for d, s in scope.pairs))
-    parts = {f"_{name}_{i}": F.upper(F.split_part(F.col(name), F.lit("."), F.lit(i))) for name in names for i in (1, 2)}
-    ends = [(name, f"_{name}_1", f"_{name}_2") for name in names]
-    return scope_filter_edges(df.withColumns(parts), folded, ends).drop(*parts)
-
-
 def capped(df: DataFrame, order: Sequence[Column], cap: int) -> DataFrame:
     """First ``cap`` rows in ``order`` and a ``truncated`` flag.
 

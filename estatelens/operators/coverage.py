@@ -149,3 +149,28 @@ def panel_extract_runs(runs: DataFrame) -> DataFrame:
                         F.substring(F.col("error_detail"), 1, RUN_ERROR_SHOWN).alias("error_detail"),
                         status_rank(F.col("status")).alias("_rank"))
             .orderBy("_rank", "evidence").drop("_rank"))
+
+
+def resume_plan(extractors: DataFrame, attempts: DataFrame) -> DataFrame:
+    """What each extractor of each collection achieved, and whether a resumed run must redo it.
+
+    Sources are tried in order; one that is unavailable is passed over, and the first other one
+    decides. An extractor without any attempt was interrupted. The deciding attempt is a minimum per
+    key, so attempts are reduced in each task before the shuffle.
+    """
+    keys = ["collection_id", "extractor"]
+    decides = ~F.col("outcome").eqNullSafe("unavailable")
+    tried = attempts.groupBy(*keys).agg(F.min(F.when(decides, F.struct(
+        "source_order", "outcome", "source_label", "rows_read", "visibility_bound"))).alias("first")).withColumn("tried", F.lit(True))
+    status = (F.when((F.col("profile") == "lite") & (F.col("min_profile") == "standard"), "not_requested")
+              .when(F.col("tried").isNull(), "interrupted")
+              .when(F.col("first").isNull(), "unavailable")
+              .when(F.col("first.outcome") == "success", "complete")
+              .when(F.col("first.outcome") == "partial", "partial").otherwise("failed"))
+    read = F.col("status").isin("complete", "partial")
+    return (extractors.select(*keys, "profile", "min_profile").join(tried, keys, "left").withColumn("status", status)
+            .select(*keys, "status", F.when(read, F.col("first.source_label")).alias("source_used"),
+                    F.when(read, F.col("first.rows_read")).alias("rows_written"),
+                    ((F.col("status") == "partial") | ((F.col("status") == "complete")
+                     & F.coalesce(F.col("first.visibility_bound"), F.lit(False)))).alias("lower_bound"),
+                    (~F.col("status").isin("complete", "not_requested")).alias("redo")))

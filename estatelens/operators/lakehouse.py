@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.functions.dedupe import latest_by
@@ -12,6 +12,7 @@ from estatelens.operators.catalog import LAKEHOUSE, capped, is_hidden, is_system
 
 DETAIL_ERROR_CHARS = 500
 HIVE_LISTING_CAP = 10_000
+SAMPLED_TABLES = 20  # names shown per feature
 
 
 def latest_warehouses(changes: DataFrame) -> DataFrame:
@@ -163,3 +164,95 @@ def hive_tables(listing: DataFrame, cap: int = HIVE_LISTING_CAP) -> DataFrame:
                   [F.col("table_schema").asc(), F.col("table_name").asc()], cap)
     return kept.select("table_schema", "table_name", F.lit(None).cast("string").alias("error"),
                        "truncated").unionByName(errors)
+
+
+def detail_records(tables: DataFrame) -> DataFrame:
+    """The detail lookups of a lakehouse listing, as ``table_details`` reads them; tables never looked up give none."""
+    return tables.filter(F.col("detail").isNotNull() | F.col("detail_error").isNotNull()).select(
+        "table_catalog", "table_schema", "table_name", "table_type", "detail.*", F.col("detail_error").alias("error"))
+
+
+def _with_details(tables: DataFrame) -> DataFrame:
+    """User tables of a lakehouse listing with their flattened details, from the same row."""
+    listed = tables.filter(~lakehouse_system(F.col("table_catalog"), F.col("table_name")))
+    record = listed.select("*", "detail.*", F.col("detail_error").alias("error"))
+    flat = table_details(record.withColumn("table_catalog", F.struct(
+        "table_catalog", "table_schema", "table_type", "data_source_format", "storage_path",
+        (F.col("detail").isNotNull() & F.col("detail_error").isNull()).alias("looked_up"))))
+    return flat.select("table_catalog.*", *[c for c in flat.columns if c not in ("table_catalog", "table_schema")])
+
+
+def _has_iceberg(c: Column) -> Column:
+    return F.contains(F.lower(F.coalesce(c, F.lit(""))), F.lit("iceberg"))
+
+
+def read_decisions() -> list[tuple[str, Column, str | None]]:
+    """(how a table can be read, when, what to mind), the first that holds; ``kind`` is the upper-cased format."""
+    kind, type_ = F.col("kind"), F.col("table_type")
+    return [
+        ("rebuild", type_.isin("VIEW", "MATERIALIZED_VIEW", "STREAMING_TABLE"), "holds no data of its own: run its definition at the target"),
+        ("at_source", type_ == "FOREIGN", "the data lives in another system: connect to that one"),
+        ("iceberg_catalog", (kind == "ICEBERG") | _has_iceberg(F.col("uniform_formats")), None),
+        ("delta_files", (kind == "DELTA") & type_.startswith("EXTERNAL"), None),
+        ("not_known", (kind == "DELTA") & ~F.col("looked_up"), "its details were not read, so Iceberg metadata may or may not exist"),
+        ("publish_or_copy", kind == "DELTA", "managed files without Iceberg metadata: publish it, or copy the table"),
+        ("plain_files", kind.isin("PARQUET", "CSV", "JSON"), None),
+        ("copy", F.lit(True), "no common reader for this format"),
+    ]
+
+
+def readable_in_place(tables: DataFrame) -> DataFrame:
+    """Per user table of a lakehouse: whether another engine can read it where it lies, over which storage, and what to mind.
+
+    The ordered decisions compile into one expression over the listing's own rows: one scan, no join.
+    """
+    rows = _with_details(tables).withColumn("kind", F.upper(F.coalesce("data_source_format", "format", F.lit(""))))
+    scheme = F.nullif(F.lower(F.regexp_extract(F.coalesce("location", "storage_path", F.lit("")), r"^([A-Za-z][A-Za-z0-9+.-]*)://", 1)), F.lit(""))
+    decision = None
+    for name, holds, note in read_decisions():
+        choice = F.struct(F.lit(name).alias("read_path"), F.lit(note).cast("string").alias("note"))
+        holds = F.coalesce(holds, F.lit(False))
+        decision = F.when(holds, choice) if decision is None else decision.when(holds, choice)
+    return rows.select("table_catalog", "table_schema", "table_name", "table_type", F.col("kind").alias("format"),
+                       scheme.alias("storage_scheme"), decision.alias("decision")).select("*", "decision.*").drop("decision")
+
+
+def lakehouse_table_signals(tables: DataFrame, samples: int = SAMPLED_TABLES) -> DataFrame:
+    """How many user tables use each lakehouse feature, with the first names; features without a table give 0.
+
+    All features are tested in one scan. Each task keeps its own first names per feature before the
+    shuffle, so a feature that every table uses costs no more than a rare one.
+    """
+    rows = _with_details(tables)
+    type_, kind = F.coalesce("table_type", F.lit("")), F.upper(F.coalesce("data_source_format", F.lit("")))
+    features = F.coalesce("table_features", F.lit(""))
+    tests = {
+        "managed_iceberg_tables": kind == "ICEBERG",
+        "uniform_iceberg_tables": _has_iceberg(F.col("uniform_formats")),
+        "external_tables": type_ == "EXTERNAL",
+        "non_delta_formats": type_.isin("MANAGED", "EXTERNAL") & ~kind.isin("DELTA", "ICEBERG"),
+        "shallow_clones": type_.endswith("SHALLOW_CLONE"),
+        "materialized_views": type_ == "MATERIALIZED_VIEW",
+        "streaming_tables": type_ == "STREAMING_TABLE",
+        "foreign_tables": type_ == "FOREIGN",
+        "partitioned_tables": F.col("partition_columns").isNotNull(),
+        "liquid_clustering": F.col("clustering_columns").isNotNull(),
+        "deletion_vectors": F.col("dv_enabled") | F.contains(features, F.lit("deletionVectors")),
+        "change_data_feed": F.col("cdf_enabled") | F.contains(features, F.lit("changeDataFeed")),
+        "column_mapping": F.lower("column_mapping_mode") != "none",
+        "table_detail_errors": F.col("detail_error").isNotNull(),
+        "identity_columns": F.contains(features, F.lit("identityColumns")),
+        "generated_columns": F.contains(features, F.lit("generatedColumns")),
+    }
+    name = F.concat_ws(".", "table_catalog", "table_schema", "table_name").alias("name")
+    matched = rows.select(name, F.explode(F.filter(F.array(*[F.when(holds, F.lit(signal)) for signal, holds in tests.items()]),
+                                                   lambda s: s.isNotNull())).alias("signal"))
+    per_name = matched.groupBy("signal", "name").agg(F.count("*").alias("n"))
+    place = F.row_number().over(Window.partitionBy("signal").orderBy("name"))
+    first = (per_name.withColumn("place", place).filter(F.col("place") <= samples)
+             .groupBy("signal").agg(F.array_sort(F.collect_list("name")).alias("sample_objects")))
+    counts = per_name.groupBy("signal").agg(F.sum("n").alias("n"))
+    all_signals = tables.sparkSession.createDataFrame([(s,) for s in tests], "signal string")
+    return (all_signals.join(counts, "signal", "left").join(first, "signal", "left")
+            .select("signal", F.coalesce("n", F.lit(0).cast("bigint")).alias("n"),
+                    F.coalesce("sample_objects", F.array().cast("array<string>")).alias("sample_objects")))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -135,7 +136,8 @@ def storage_by_schema(sizing: DataFrame, f: Filters = DEFAULT,
 
 
 def spend_daily(spend: DataFrame, f: Filters = DEFAULT) -> DataFrame:
-    s = spend.filter(f.warehouse(F.col("warehouse_name")) & f.dates(F.col("usage_date")))
+    """Always all days: this is the chart on which a user picks the dates."""
+    s = spend.filter(f.warehouse(F.col("warehouse_name")))
     return (s.groupBy(day_text(F.col("usage_date")).alias("day"), "warehouse_name")
             .agg(F.sum("credits_used").alias("credits"))
             .orderBy(F.col("day").asc(), F.col("warehouse_name").asc_nulls_last()))
@@ -279,3 +281,24 @@ def pivot_long(df: DataFrame, key: str, series: str, value: str,
     g = df.groupBy(key)
     p = g.pivot(series, list(series_values)) if series_values is not None else g.pivot(series)
     return p.agg(F.sum(value)).orderBy(key)
+
+
+def dashboard(spend: DataFrame, workload: DataFrame, concurrency: DataFrame, layers: DataFrame, sizing: DataFrame,
+              ingestion: DataFrame, window_days: int, f: Filters = DEFAULT) -> DataFrame:
+    """The main panels under one filter state, as (panel, name, series, value).
+
+    The filters restrict the facts' rows; each panel then follows its own rules, and one that has no
+    rows left gives none.
+    """
+    shown = {
+        "spend_daily": (spend_daily(spend, f), "day", F.col("warehouse_name"), "credits"),
+        "queued_overload": (queued_overload(workload, f), "day", F.col("warehouse_name"), "queued_ms"),
+        "concurrency_series": (concurrency_series(concurrency, window_days, f), "t", F.col("warehouse_name"), "peak"),
+        "workload_points": (workload_points(workload, f), "warehouse_name", F.col("query_type"), "n_queries"),
+        "spend_layers": (spend_layers(layers, f), "layer", F.col("method"), "dbus"),
+        "storage_by_database": (storage_by_database(sizing, f), "name", F.lit("tables"), "tables"),
+        "ingestion_by_database": (ingestion_by_database(ingestion, f), "name", F.col("load_method"), "bytes_loaded"),
+    }
+    rows = [df.select(F.lit(panel).alias("panel"), F.col(name).alias("name"), series.alias("series"), F.col(value).cast("double").alias("value"))
+            for panel, (df, name, series, value) in shown.items()]
+    return functools.reduce(DataFrame.unionByName, rows)

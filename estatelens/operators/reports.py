@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estatelens.functions.columns import count_if
+from estatelens.functions.dedupe import latest_by
 from estatelens.operators.catalog import is_system
+from estatelens.operators.usage import FAILED_RUN_STATES, priced_usage
+from estatelens.params import CollectionParams
 
 
 def warehouse_scorecard(workload: DataFrame, spend: DataFrame, concurrency: DataFrame) -> DataFrame:
@@ -52,3 +56,43 @@ def table_usage_profile(snapshot: DataFrame, read_heat: DataFrame, copy_daily: D
                     F.coalesce("n_reads", F.lit(0)).cast("bigint").alias("n_reads"), "last_read",
                     F.coalesce("n_files_loaded", F.lit(0)).cast("bigint").alias("n_files_loaded"),
                     "last_load_time"))
+
+
+def job_scorecard(changes: DataFrame, slices: DataFrame, usage: DataFrame, prices: DataFrame,
+                  lineage: DataFrame, params: CollectionParams) -> DataFrame:
+    """One line per job: runs, failures, run time, usage, list cost and tables written in the window.
+
+    A job counts if its definition, a run or its usage is known; each source is reduced to one row per
+    job before they meet. Repeated run slices count once.
+    """
+    named = latest_by(changes.filter(F.col("job_id").isNotNull()).select("job_id", "name", "delete_time", "change_time", "workspace_id"),
+                      ["job_id"], [F.col("change_time").desc_nulls_last(), F.col("workspace_id").desc_nulls_last()])
+    named = named.select("job_id", F.col("name").alias("job_name"), F.col("delete_time").isNotNull().alias("is_deleted"))
+
+    state = F.col("result_state")
+    per_run = (slices.filter((F.col("period_start_time") >= params.start_lit) & F.col("job_id").isNotNull())
+               .select("job_id", "run_id", "period_start_time", "period_end_time", "result_state").dropDuplicates()
+               .groupBy("job_id", "run_id")
+               .agg(F.max((state == "SUCCEEDED").cast("int")).alias("ok"), F.max(state.isin(*FAILED_RUN_STATES).cast("int")).alias("bad"),
+                    F.sum(F.unix_seconds("period_end_time") - F.unix_seconds("period_start_time")).alias("seconds")))
+    runs = per_run.groupBy("job_id").agg(
+        F.count("run_id").alias("n_runs"), count_if(F.col("ok") == 1).alias("n_succeeded"),
+        count_if(F.col("bad") == 1).alias("n_failed"), F.sum("seconds").alias("run_seconds"))
+
+    billed = usage.filter((F.col("usage_date") >= params.start_date_lit) & F.col("usage_metadata.job_id").isNotNull()).select(
+        F.col("usage_metadata.job_id").alias("job_id"), "sku_name", "cloud", "usage_unit", "usage_end_time",
+        (F.upper(F.coalesce("usage_unit", F.lit("DBU"))) == "DBU").alias("is_dbu"), "usage_quantity")
+    spend = priced_usage(billed, prices, ["job_id", "is_dbu"]).groupBy("job_id").agg(
+        F.sum(F.when(F.col("is_dbu"), F.col("usage_quantity"))).cast("decimal(38,6)").alias("dbus"),
+        F.sum(F.when(F.col("is_dbu"), F.col("list_cost"))).cast("decimal(38,12)").alias("list_cost"))
+
+    written = (lineage.filter((F.col("event_date") >= params.start_date_lit) & (F.col("entity_type") == "JOB")
+                              & F.col("target_table_full_name").isNotNull())
+               .select("entity_id", "target_table_full_name").distinct()
+               .groupBy("entity_id").agg(F.count("*").alias("n_tables_written")))
+    jobs = named.join(runs, "job_id", "full").join(spend, "job_id", "full")
+    counts = ["n_runs", "n_succeeded", "n_failed", "run_seconds"]
+    return (jobs.join(written, F.col("job_id").cast("string") == F.col("entity_id"), "left")
+            .select("job_id", "job_name", "is_deleted", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in counts],
+                    F.coalesce("dbus", F.lit(0).cast("decimal(38,6)")).alias("dbus"), "list_cost",
+                    F.coalesce("n_tables_written", F.lit(0).cast("bigint")).alias("n_tables_written")))

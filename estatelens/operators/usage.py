@@ -45,6 +45,26 @@ def price_segments(prices: DataFrame) -> DataFrame:
                     .select(*PRICE_KEYS, "seg_start", "seg_end", "price", "currency_code"))
 
 
+def priced_usage(usage: DataFrame, prices: DataFrame, keys: list[str]) -> DataFrame:
+    """Summed ``usage_quantity``, ``list_cost`` (NULL if nothing is priced) and ``currency_code`` per ``keys``.
+
+    Usage of equal keys, SKU and end time costs the same per unit, so it is summed first: the price
+    join sees one row per hour of a key, however many records a busy SKU has.
+    """
+    hourly = (usage.groupBy(*dict.fromkeys([*keys, *PRICE_KEYS]), "usage_end_time")
+              .agg(F.sum("usage_quantity").cast("decimal(19,6)").alias("usage_quantity")))
+    # A few rows per SKU; adaptive execution broadcasts it from its measured size.
+    segs = price_segments(prices)
+    t = F.col("usage_end_time")
+    cond = [hourly[k] == segs[k] for k in PRICE_KEYS] + [
+        segs["seg_start"] <= t, segs["seg_end"].isNull() | (t < segs["seg_end"])]
+    priced = hourly.join(segs, cond, "left").select(hourly["*"], segs["price"], segs["currency_code"])
+    return priced.groupBy(*keys).agg(
+        F.sum("usage_quantity").cast("decimal(38,6)").alias("usage_quantity"),
+        F.sum(F.col("usage_quantity") * F.col("price")).cast("decimal(38,12)").alias("list_cost"),
+        F.max("currency_code").alias("currency_code"))
+
+
 def billing_usage_daily(usage: DataFrame, prices: DataFrame,
                         params: CollectionParams) -> DataFrame:
     """Daily usage and list cost per product, SKU, unit, type, warehouse, serverless."""
@@ -53,21 +73,8 @@ def billing_usage_daily(usage: DataFrame, prices: DataFrame,
         F.col("usage_metadata.warehouse_id").alias("warehouse_id"),
         F.col("product_features.is_serverless").alias("is_serverless"),
         "usage_quantity", "usage_end_time")
-    # A few rows per SKU; adaptive execution broadcasts it from its measured size.
-    segs = price_segments(prices)
-    t = F.col("usage_end_time")
-    cond = [u[k] == segs[k] for k in PRICE_KEYS] + [
-        segs["seg_start"] <= t, segs["seg_end"].isNull() | (t < segs["seg_end"])]
-    priced = u.join(segs, cond, "left").select(u["*"], segs["price"], segs["currency_code"])
-    return (
-        priced.groupBy("usage_date", "billing_origin_product", "sku_name", "usage_unit",
-                       "usage_type", "warehouse_id", "is_serverless")
-        .agg(
-            F.sum("usage_quantity").cast("decimal(38,6)").alias("usage_quantity"),
-            F.sum(F.col("usage_quantity") * F.col("price")).cast("decimal(38,12)").alias("list_cost"),
-            F.max("currency_code").alias("currency_code"),
-        )
-    )
+    return priced_usage(u, prices, ["usage_date", "billing_origin_product", "sku_name", "usage_unit",
+                                    "usage_type", "warehouse_id", "is_serverless"])
 
 
 def warehouse_metering_window(metering: DataFrame, params: CollectionParams) -> DataFrame:

@@ -33,6 +33,7 @@ from pyspark.sql.types import (
     BooleanType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
+from estatelens.functions.columns import conform
 from estatelens.functions.dedupe import final_statements
 from estatelens.operators import catalog, concurrency, state, usage, workload
 from estatelens.operators.workload import with_construct_flags
@@ -47,8 +48,10 @@ RUN_SCHEMA = StructType([
     StructField("window_start", TimestampType()), StructField("window_end", TimestampType()),
     StructField("source_used", StringType()), StructField("visibility_bound", BooleanType()),
     StructField("error_detail", StringType()), StructField("retryable", BooleanType()),
-    StructField("finished_at", TimestampType()),
+    StructField("finished_at", TimestampType()), StructField("scope", StringType()),
 ])
+# Both ends of a lineage event: its full name, catalog and schema columns.
+LINEAGE_ENDS = [tuple(f"{end}_table_{part}" for part in ("full_name", "catalog", "schema")) for end in ("source", "target")]
 RUN_COLUMNS = ["collection_id", "evidence", "status", "rows_written", "window_start", "window_end"]
 
 
@@ -64,14 +67,22 @@ class Evidence:
     min_edition: str | None = None  # edition below which the source stays empty
     min_profile: str = "standard"
     scope_cols: tuple[str, ...] = ()  # (database column[, schema column]) of the output
-    scope_names: tuple[str, ...] = ()  # columns with full table names, all of which must be in scope
+    scope_events: bool = False  # its source events are restricted before they are aggregated
+
+    @property
+    def scoped(self) -> bool:
+        return bool(self.scope_cols) or self.scope_events
 
 
 class Builder:
     """Shared inputs of one collection (the deduplicated statements are made once)."""
 
-    def __init__(self, ctx: JobContext, staging: str, landed_statements: str | None = None):
+    scope = catalog.Scope()
+
+    def __init__(self, ctx: JobContext, staging: str, landed_statements: str | None = None,
+                 scope: catalog.Scope | None = None):
         self.ctx = ctx
+        self.scope = scope or catalog.Scope()
         self.params = ctx.params
         self.staging = staging
         self.landed_statements = landed_statements
@@ -80,6 +91,11 @@ class Builder:
     def table(self, name: str) -> DataFrame:
         return self.ctx.table(name)
 
+    @property
+    def lineage(self) -> DataFrame:
+        """Lineage events whose named ends are all in scope."""
+        return catalog.scope_filter_edges(self.table("table_lineage"), self.scope.lower(), LINEAGE_ENDS)
+
     @property
     def statements(self) -> DataFrame:
         """Final statements with construct flags, written once and read back.
@@ -172,8 +188,7 @@ MANIFEST: list[Evidence] = [
     Evidence("service_usage", ("audit_log",),
              lambda b: usage.service_usage(b.table("audit_log"), b.params)),
     Evidence("table_lineage_rollup", ("table_lineage",),
-             lambda b: usage.table_lineage_rollup(b.table("table_lineage"), b.params),
-             scope_names=("source_table_full_name", "target_table_full_name")),
+             lambda b: usage.table_lineage_rollup(b.lineage, b.params), scope_events=True),
     Evidence("latest_jobs", ("job_changes",),
              lambda b: state.latest_jobs(b.table("job_changes")), window=None),
     Evidence("job_tasks", ("job_changes",),
@@ -236,21 +251,21 @@ class Collection:
         has_values = functools.reduce(operator.or_, [F.col(c).isNotNull() for c in df.columns if c != "collection_id"])
         return df.filter((F.col("collection_id") == self.id) & has_values).drop("collection_id")
 
-    def clear_evidence(self, name: str, schema: StructType) -> None:
+    def clear_evidence(self, e: Evidence, params: CollectionParams) -> None:
         """Replace rows of an earlier attempt by a row of nulls, which ``evidence`` skips."""
         from estatelens.sources.reader import EstateSource
-        if EstateSource(self.spark, self.out).exists_path(f"{self.raw_path(name)}/collection_id={self.id}"):
-            blank = [F.lit(self.id if f.name == "collection_id" else None).cast(f.dataType).alias(f.name) for f in schema]
-            (self.spark.range(1).select(*blank).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("collection_id").parquet(self.raw_path(name)))
+        if EstateSource(self.spark, self.out).exists_path(f"{self.raw_path(e.name)}/collection_id={self.id}"):
+            blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in e.build(EmptyBuilder(self.spark, params)).schema]
+            (self.spark.range(1).select(*blank, F.lit(self.id).alias("collection_id"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("collection_id").parquet(self.raw_path(e.name)))
 
     def runs(self) -> DataFrame:
         from estatelens.sources.reader import EstateSource
         if not EstateSource(self.spark, self.out).exists_path(self.runs_path()):
             return self.spark.createDataFrame([], RUN_SCHEMA)
         df = self.spark.read.parquet(self.runs_path())
-        return (df.filter(F.col("collection_id") == self.id)
-                  .select(*[F.col(f.name).cast(f.dataType) for f in RUN_SCHEMA.fields]))
+        return conform(df.filter(F.col("collection_id") == self.id), RUN_SCHEMA)
 
     def _write_run(self, row: dict) -> None:
         df = self.spark.createDataFrame([tuple(row[f] for f in RUN_SCHEMA.fieldNames())], RUN_SCHEMA)
@@ -280,7 +295,7 @@ def collect(spark: SparkSession, root: str, out_root: str,
 
     With ``resume`` and an existing ``collection_id``, evidence that already
     has a complete coverage row is skipped; the rest is rebuilt and its
-    partition replaced, which drops any stale rows of the stopped run.
+    partition replaced. Rows of an earlier attempt are dropped first, so none stay if the new one fails.
     ``landed_statements`` names a table kept by ``landing.land_statements``;
     statement evidence then reads only its window's partitions.
 
@@ -297,7 +312,8 @@ def collect(spark: SparkSession, root: str, out_root: str,
     if resume:
         done = {r["evidence"] for r in coll.runs().filter(F.col("status") == "complete")
                 .select("evidence").collect()}
-    builder = Builder(ctx, f"{coll.out}/staging/{coll.id}", landed_statements)
+    scope = scope or catalog.Scope()
+    builder = Builder(ctx, f"{coll.out}/staging/{coll.id}", landed_statements, scope)
     todo = [e for e in manifest if e.name not in done]
     if any("query_history" in e.sources for e in todo) and (
             landed_statements or ctx.source.exists("query_history")):
@@ -309,7 +325,8 @@ def collect(spark: SparkSession, root: str, out_root: str,
         lo, hi = _window(e, ctx.params)
         run = dict(collection_id=coll.id, evidence=e.name, window_start=lo, window_end=hi,
                    source_used=",".join(e.sources), visibility_bound=False, error_detail=None,
-                   retryable=False, rows_written=0)
+                   retryable=False, rows_written=0, scope=str(scope) if e.scoped and not scope.empty else None)
+        coll.clear_evidence(e, ctx.params)  # whatever becomes of this attempt, no older rows stay readable
         if profiles.index(e.min_profile) > profiles.index(profile):
             run.update(status="not_requested", finished_at=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
             coll._write_run(run)
@@ -322,22 +339,15 @@ def collect(spark: SparkSession, root: str, out_root: str,
                 raise SourceUnavailable(",".join(missing))
             obs = Observation(f"rows_{e.name}_{uuid.uuid4().hex[:8]}")
             df = e.build(builder)
-            if scope is not None and not scope.empty:
-                if e.scope_cols:
-                    df = catalog.scope_filter(df, scope, *e.scope_cols)
-                elif e.scope_names:
-                    df = catalog.scope_filter_names(df, scope, e.scope_names)
-                else:
-                    run["error_detail"] = f"{catalog.DEPLOYMENT_WIDE}: no database to scope by"
+            if e.scope_cols:
+                df = catalog.scope_filter(df, scope, *e.scope_cols)
+            elif not e.scoped and not scope.empty:
+                run["error_detail"] = f"{catalog.DEPLOYMENT_WIDE}: no database to scope by"
             df = df.withColumn("collection_id", F.lit(coll.id))
             (df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite")
                .option("partitionOverwriteMode", "dynamic").partitionBy("collection_id")
                .parquet(coll.raw_path(e.name)))
-            n = int(obs.get["n"])
-            if not n:
-                # A partition overwrite without rows leaves an earlier attempt's rows in place.
-                coll.clear_evidence(e.name, df.schema)
-            run.update(status="complete", rows_written=n)
+            run.update(status="complete", rows_written=int(obs.get["n"]))
         except SourceUnavailable as exc:
             run.update(status="unavailable", error_detail=f"source not readable: {exc}")
         except Exception as exc:  # one evidence must not sink the others

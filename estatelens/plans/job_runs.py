@@ -8,12 +8,17 @@ summary DataFrame read back from what it wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from estatelens.operators import catalog
 from estatelens.params import CollectionParams
 from estatelens.plans import collection, landing, report
 from estatelens.plans.context import JobContext
 from estatelens.session import new_run_folder
 
+# Databases and database.schema pairs that the scoped collection may name.
+PRIVATE_SCOPE = ("raw00", "Analytics00.core", "lab00", "analytics_00.Core")
+
 
 def collect_evidence(spark: SparkSession, root: str,
                      params: CollectionParams | None = None) -> DataFrame:
@@ -23,6 +28,16 @@ def collect_evidence(spark: SparkSession, root: str,
     return coll.runs().select(*collection.RUN_COLUMNS)
 
 
+def scoped_collection(spark: SparkSession, root: str, params: CollectionParams | None = None,
+                      scope: tuple[str, ...] = PRIVATE_SCOPE) -> DataFrame:
+    """Collect with a scope as privacy boundary: no table name outside it is stored.
+
+    One row per evidence: whether the scope restricts it, and its rows.
+    """
+    coll = collection.collect(spark, root, new_run_folder(spark, "collections"), params, scope=catalog.Scope.parse(scope))
+    return coll.runs().select("evidence", F.col("scope").isNotNull().alias("scoped"), "rows_written")
+
+
 def build_report(spark: SparkSession, root: str,
                  params: CollectionParams | None = None) -> DataFrame:
     """Collect, then build every report fact and stamp the report version last."""

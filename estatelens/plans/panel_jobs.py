@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ from estatelens.params import CollectionParams
 from estatelens.plans import fact_jobs as fj
 from estatelens.plans import workload_jobs as wj
 from estatelens.plans.context import JobContext
+from estatelens.session import new_run_folder, stored
+
+# The choice that the filtered dashboard opens with.
+DASHBOARD_FILTERS = panels.Filters(warehouses=("XFORM_HEAVY_WH", "BI_WH_00"), start=dt.date(2026, 10, 10),
+                                   end=dt.date(2026, 10, 20), database="RAW00")
 
 
 def _ctx(spark, root, params) -> JobContext:
@@ -170,3 +177,17 @@ def panel_collection(spark: SparkSession, root: str,
         F.lit("warehouse+lakehouse").alias("source_kind"),
         p.start_lit.alias("window_start"), p.end_lit.alias("window_end"),
         F.min("start_time").alias("first_statement"), F.max("start_time").alias("last_statement"))
+
+
+def dashboard_filtered(spark: SparkSession, root: str, params: CollectionParams | None = None,
+                       filters: panels.Filters = DASHBOARD_FILTERS) -> DataFrame:
+    """All main panels under one choice of warehouses, dates and database."""
+    ctx = _ctx(spark, root, params)
+    columns = list(dict.fromkeys([*wj.ROLLUP_COLUMNS, *wj.COMPUTE_COLUMNS]))
+    statements = stored(ctx.statements(columns), f"{new_run_folder(spark, 'dashboard')}/statements")  # three facts read them
+    billing = usage.billing_usage_daily(ctx.table("billing_usage"), ctx.table("list_prices"), ctx.params)
+    return panels.dashboard(
+        _spend(ctx), facts.workload_rollup_fact(workload.query_workload_rollup(statements, ctx.params)),
+        facts.concurrency_profile(concurrency.query_concurrency(statements, ctx.params)),
+        facts.spend_by_layer(billing, workload.query_workload_rollup_compute(statements, ctx.params)),
+        fj.sizing(spark, root, ctx.params), fj.ingestion_inventory(spark, root, ctx.params), ctx.params.history_days, filters)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC instants, adaptive execution (coalesces
 # small shuffle partitions, splits skewed join partitions at run time).
@@ -63,6 +63,12 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(root, name, uuid.uuid4().hex)
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` under ``path`` and read it back: cuts the lineage and gives Spark the table's real size."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (staging copies), on any file system.
 

@@ -211,7 +211,34 @@ HIVE_TABLE_LISTING = _s(("table_schema", S), ("table_name", S), ("is_temporary",
 POLICY_ROWS = _s(("table_catalog", S), ("table_schema", S), ("table_name", S),
                  ("column_name", S), ("policy_function", S))
 
+LAKEHOUSE_TABLES = _s(
+    ("table_catalog", S), ("table_schema", S), ("table_name", S), ("table_type", S),
+    ("data_source_format", S), ("storage_path", S), ("table_owner", S), ("created", TS),
+    ("last_altered", TS), ("comment", S),
+    ("detail", _s(("format", S), ("location", S), ("num_files", L), ("size_in_bytes", L),
+                  ("partition_columns", ArrayType(S)), ("clustering_columns", ArrayType(S)),
+                  ("table_features", ArrayType(S)), ("properties", MapType(S, S)))),
+    ("detail_error", S),
+)
+OBJECT_DEPENDENCIES = _s(
+    *[(f"{side}_{part}", S) for side in ("referencing", "referenced")
+      for part in ("database", "schema", "object_name", "object_domain")],
+    ("dependency_type", S),
+)
+COLLECTION_EXTRACTORS = _s(
+    ("collection_id", S), ("extractor", S), ("profile", S), ("source_edition", S),
+    ("min_profile", S), ("min_edition", S), ("tool_version", S), ("started_at", TS),
+)
+EXTRACT_ATTEMPTS = _s(
+    ("collection_id", S), ("extractor", S), ("source_order", L), ("source_label", S),
+    ("outcome", S), ("visibility_bound", B), ("rows_read", L), ("error_detail", S),
+)
+
 OPTIONAL_SCHEMAS = {
+    "lakehouse_tables": LAKEHOUSE_TABLES,
+    "object_dependencies": OBJECT_DEPENDENCIES,
+    "collection_extractors": COLLECTION_EXTRACTORS,
+    "extract_attempts": EXTRACT_ATTEMPTS,
     "metering_daily_history": METERING_DAILY_HISTORY,
     "warehouse_load_history": WAREHOUSE_LOAD_HISTORY,
     "pipe_usage_history": PIPE_USAGE_HISTORY,

@@ -1,13 +1,13 @@
 """Look up the (spark, root) job of a query by name in the plan modules."""
 
 from estatelens.plans import (
-    coverage_jobs, fact_jobs, job_runs, panel_jobs, share_jobs, signal_jobs, source_jobs,
+    coverage_jobs, fact_jobs, job_runs, migration_jobs, panel_jobs, share_jobs, signal_jobs, source_jobs,
     workload_jobs,
 )
 from estatelens.streaming import jobs as streaming_jobs
 
 MODULES = [workload_jobs, source_jobs, fact_jobs, panel_jobs, signal_jobs, job_runs,
-           coverage_jobs, share_jobs, streaming_jobs]
+           coverage_jobs, migration_jobs, share_jobs, streaming_jobs]
 
 
 def job(name: str):

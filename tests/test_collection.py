@@ -137,3 +137,42 @@ def test_landed_statements_stand_in_for_raw_history(spark, small_root, scratch):
                               landed_statements=f"{scratch}/landed")
     assert {r["evidence"]: r["status"] for r in coll.runs().collect()} == \
         {"query_workload_rollup": "complete", "client_app_fingerprints": "complete"}
+
+
+def test_no_stored_name_lies_outside_the_scope(spark, mid_root, scratch):
+    """Reads every written file of the scoped evidence, and counts the kept lineage events by hand."""
+    from estatelens.operators import catalog
+    from estatelens.sources import EstateSource
+
+    databases, pairs = {"RAW00", "LAB00"}, {("ANALYTICS00", "CORE")}
+    coll = collection.collect(spark, mid_root, scratch, scope=catalog.Scope.parse(["raw00", "Analytics00.core", "lab00"]),
+                              manifest=[e for e in collection.MANIFEST if e.scoped or e.name == "latest_jobs"])
+    for name, ends in {"catalog_snapshot": [("table_catalog", "table_schema")], "copy_history_daily": [("table_catalog", "table_schema")],
+                       "table_read_heat": [("object_database", "object_schema")]}.items():
+        rows = spark.read.parquet(f"{scratch}/raw/{name}").collect()
+        assert rows and all(r[d] in databases or (r[d], r[s]) in pairs for r in rows for d, s in ends), name
+
+    def inside(database, schema):
+        return database is not None and (database.upper() in databases or (database.upper(), (schema or "").upper()) in pairs) \
+            and database == database.lower()
+
+    kept = {(e["source_table_full_name"], e["target_table_full_name"])
+            for e in EstateSource(spark, mid_root).table("table_lineage").collect()
+            if (e["source_table_full_name"] is None or inside(e["source_table_catalog"], e["source_table_schema"]))
+            and (e["target_table_full_name"] is None or inside(e["target_table_catalog"], e["target_table_schema"]))}
+    stored = {(r["source_table_full_name"], r["target_table_full_name"]) for r in spark.read.parquet(f"{scratch}/raw/table_lineage_rollup").collect()}
+    assert stored and stored <= kept
+    runs = {r["evidence"]: r["scope"] for r in coll.runs().collect()}
+    assert runs.pop("latest_jobs") is None and set(runs.values()) == {"ANALYTICS00.CORE, LAB00, RAW00"}
+
+
+def test_a_rerun_without_its_source_leaves_no_old_rows(spark, small_root, scratch):
+    import os
+
+    manifest = [e for e in collection.MANIFEST if e.name == "copy_history_daily"]
+    first = collection.collect(spark, small_root, scratch, manifest=manifest)
+    assert first.evidence("copy_history_daily").count() > 0
+    os.makedirs(f"{scratch}/no_sources")
+    again = collection.collect(spark, f"{scratch}/no_sources", scratch, manifest=manifest, collection_id=first.id)
+    assert [r["status"] for r in again.runs().collect()] == ["unavailable"]
+    assert again.evidence("copy_history_daily").count() == 0

@@ -34,3 +34,12 @@ def test_layer_panel_order_and_floor(spark):
     assert all(r["floor"] for r in out)
     bi = [r for r in out if r["layer"] == "bi_serving"][0]
     assert (bi["billed"], bi["estimated"], bi["dbus"], bi["has_cost"]) == (0.0, 3.0, 3.0, True)
+
+
+def test_empty_filters_change_nothing(spark, small_root):
+    from estatelens.plans import panel_jobs
+
+    rows = panel_jobs.dashboard_filtered(spark, small_root, filters=panels.Filters(include_system=True)).collect()
+    for panel, value in {"queued_overload": "queued_ms", "spend_layers": "dbus", "workload_points": "n_queries"}.items():
+        whole = getattr(panel_jobs, panel)(spark, small_root).collect()
+        assert sorted(r.value for r in rows if r.panel == panel) == sorted(float(r[value]) for r in whole)
