@@ -1,18 +1,17 @@
 """Find benchmark passages in a corpus with a prefix-filtered set join.
 
 A benchmark item is covered by windows of ``WINDOW_WORDS`` neighbouring words (a
-shorter item is one window). A window can only occur in a text that holds all of its
-shingles (runs of a few words), so it is enough to look where its *rarest* one occurs:
+shorter item is one window). A window occurs where all of its shingles (runs of a few
+words) stand one after another, and it can only occur where its *rarest* one does:
 
-1. every text gives its distinct shingles, of which only those known to the benchmark
-   survive a join; this small table also yields their document frequencies over the
-   whole corpus;
+1. one pass over the texts gives the places of their shingles, of which only those known
+   to the benchmark survive a join; this small table also yields their frequencies;
 2. each window keeps one join token, its rarest shingle; a window with a shingle that no
    text has is dropped;
-3. texts with a window's rarest shingle become candidates if they are long enough;
-4. only candidate texts are read again: all their windows of the candidates'
-   lengths are compared with the candidate windows, at every position that
-   leaves room for a whole window.
+3. every place of a rarest shingle fixes where its window would begin. It is a candidate
+   if the text holds the whole window, from its first to its last word;
+4. a candidate is a hit if each of the window's shingles stands at its place. The texts
+   are not read again.
 
 Everything is DataFrame work: no collected groups, no all-pairs output. A passage
 shared by a third of the corpus gives one row per text and window.
@@ -32,7 +31,8 @@ from estatelens.llm.storage import written
 from estatelens.llm.words import lower_ascii, shingle_hashes, split_words
 
 WINDOW_WORDS = 13
-SHINGLE_WORDS = 3  # less if an item is shorter
+SHINGLE_WORDS = 3  # less for windows of fewer words
+OWN_ROWS = 1024    # keys over which the texts' own rows are spread
 # ASCII characters that are neither digits nor small letters separate words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # A document is contaminated when this share of its words lies in benchmark windows.
@@ -70,47 +70,45 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", tex
     number from 0), n (words) and window_hash with the item it belongs to.
     """
     windows = written(_item_windows(benchmark, item_id, item_text, width), "windows")
-    shortest = windows.agg(F.min("n")).first()[0] or SHINGLE_WORDS
-    shingle = min(SHINGLE_WORDS, shortest)
-    tokens = windows.select("window_hash", "n", F.array_distinct(shingle_hashes(F.col("window"), shingle)).alias("tokens"))
-    own_row = F.lit(0).cast("long")  # a token that carries each document's own row through the join
-    vocabulary = written(tokens.select(F.explode("tokens").alias("token"))
-                         .unionByName(docs.sparkSession.range(1).select(own_row.alias("token"))).distinct(), "vocabulary")
-    source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    doc_key = F.xxhash64("doc_id", "text")
+    widths = sorted({min(r["n"], SHINGLE_WORDS) for r in windows.select("n").distinct().collect()})  # 3 at most
+    by_width = [F.when(F.least("n", F.lit(SHINGLE_WORDS)) == w, shingle_hashes(F.col("window"), w)) for w in widths]
+    shingles = written(windows.select("window_hash", "n", "window").distinct()
+                       .select("window_hash", "n", F.posexplode(F.coalesce(*by_width) if by_width else F.array().cast("array<bigint>"))
+                               .alias("at", "token")), "shingles")
+    own_rows = docs.sparkSession.range(OWN_ROWS).select(F.col("id").alias("token"))  # carry each text's own row through the join
+    vocabulary = written(shingles.select("token").unionByName(own_rows).distinct(), "vocabulary")
 
+    doc_key = F.xxhash64("doc_id", "text")
+    source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    tokens = F.concat(F.array(F.pmod("doc_key", F.lit(OWN_ROWS))), *[shingle_hashes(F.col("words"), w) for w in widths])
+    place, first = None, F.lit(1)  # shingles of each width follow each other, the own row stands before them
+    for w in widths:
+        end = first + F.greatest(F.col("n_words") - (w - 1), F.lit(0))
+        here = F.when((F.col("at") >= first) & (F.col("at") < end), F.col("at") - first)
+        place, first = here if place is None else F.coalesce(place, here), end
     found = written(
         source.select("doc_id", doc_key.alias("doc_key"), _words("text").alias("words"))
-        .select("doc_id", "doc_key", F.size("words").cast("long").alias("n_words"),
-                F.explode(F.array_union(F.array(own_row), shingle_hashes(F.col("words"), shingle))).alias("token"))
-        .join(vocabulary, "token"), "known_shingles")
-    documents = found.filter(F.col("token") == own_row).select("doc_id", "doc_key", "n_words")
+        .select("doc_id", "doc_key", F.size("words").cast("long").alias("n_words"), F.posexplode(tokens).alias("at", "token"))
+        .join(vocabulary, "token")
+        .select("doc_id", "doc_key", "n_words", "token", (F.lit(None).cast("long") if place is None else place).alias("place")), "known_shingles")
+    documents = found.filter("place is null").select("doc_id", "doc_key", "n_words")
+    known = found.filter("place is not null").select("doc_key", "n_words", "token", "place")
 
-    frequency = found.filter(F.col("token") != own_row).groupBy("token").agg(F.count("*").alias("texts"))
+    frequency = known.groupBy("token").agg(F.count("*").alias("uses"))
     rarest = written(
-        tokens.distinct().select("window_hash", "n", F.size("tokens").alias("wanted"), F.explode("tokens").alias("token"))
-        .join(frequency, "token")
-        .groupBy("window_hash", "n", "wanted")
-        .agg(F.min(F.struct("texts", "token")).alias("first"), F.count("*").alias("present"))
-        .filter(F.col("present") == F.col("wanted"))
-        .select("window_hash", "n", F.col("first.token").alias("token")), "rarest")
-
-    candidates = written(
-        found.join(rarest, "token").filter(F.col("n_words") >= F.col("n"))
-        .select("doc_key", "window_hash", "n").distinct(), "candidates")
-    lengths = candidates.groupBy("doc_key").agg(F.collect_set("n").alias("lengths"))
-
-    def at_every_start(n: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size("words") - n)
-        return F.transform(starts, lambda s: F.struct(
-            s.alias("start"), n.alias("n"), _window_hash(F.slice("words", s + 1, n)).alias("window_hash")))
-
-    places = (source.select(doc_key.alias("doc_key"), "text")
-              .join(lengths, "doc_key")
-              .select("doc_key", "lengths", _words("text").alias("words"))
-              .select("doc_key", F.explode(F.flatten(F.transform("lengths", at_every_start))).alias("at"))
-              .select("doc_key", "at.*"))
-    hits = (places.join(candidates, ["doc_key", "window_hash", "n"])
+        shingles.join(frequency, "token", "left").groupBy("window_hash", "n")
+        .agg(F.min(F.struct("uses", "at", "token")).alias("first"), F.count("*").alias("wanted"), F.count("uses").alias("present"))
+        .filter("present = wanted")
+        .select("window_hash", "n", "wanted", "first.at", "first.token"), "rarest")
+
+    begin = F.col("place") - F.col("at")
+    candidates = written(known.join(rarest, "token").filter((begin >= 0) & (begin + F.col("n") <= F.col("n_words")))
+                         .select("doc_key", begin.alias("start"), "window_hash", "n", "wanted").distinct(), "candidates")
+    expected = candidates.join(shingles, ["window_hash", "n"]).select(
+        "doc_key", "start", "window_hash", "n", "wanted", "token", (F.col("start") + F.col("at")).alias("place"))
+    hits = (expected.join(known.select("doc_key", "token", "place").distinct(), ["doc_key", "token", "place"])
+            .groupBy("doc_key", "start", "window_hash", "n", "wanted").agg(F.count("*").alias("standing"))
+            .filter("standing = wanted")
             .join(windows.select("window_hash", "n", "item"), ["window_hash", "n"])
             .select("doc_key", "start", "n", "window_hash", "item").distinct())
     return documents, hits
