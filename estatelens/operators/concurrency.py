@@ -165,10 +165,10 @@ def query_concurrency_peak(statements: DataFrame, params: CollectionParams) -> D
     peaks = (_hour_pieces(segs, HOUR_US, None, None)
              .groupBy("wh", "h").agg(F.max("level").alias("peak")))
     hour = F.floor(F.col("s") / F.lit(HOUR_US))
-    per_wh = used.groupBy("wh").agg(F.min("s").alias("lo"), F.max("e").alias("hi"))
-    spine = per_wh.select(
-        "wh", F.explode(F.sequence(F.floor(F.col("lo") / F.lit(HOUR_US)),
-                                   F.floor(F.col("hi") / F.lit(HOUR_US)))).alias("h"))
+    per_wh = used.groupBy("wh").agg(F.floor(F.min("s") / F.lit(HOUR_US)).alias("lo"),
+                                    F.floor(F.max("e") / F.lit(HOUR_US)).alias("hi"))
+    # All of a warehouse's ends may lie before its starts; a sequence would then run backwards.
+    spine = per_wh.filter("hi >= lo").select("wh", F.explode(F.sequence("lo", "hi")).alias("h"))
     started = used.groupBy("wh", hour.alias("h")).agg(F.count(F.lit(1)).alias("n_started"))
     return (
         spine.join(peaks, ["wh", "h"], "left").join(started, ["wh", "h"], "left")

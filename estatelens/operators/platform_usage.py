@@ -154,7 +154,7 @@ def flow_update_rollup(updates: DataFrame, params: CollectionParams) -> DataFram
     per = (s.groupBy("pipeline_id", utc_date("period_start_time").alias("usage_date"),
                      "trigger_type", "update_type", "update_id")
            .agg(F.max((F.col("result_state") == "COMPLETED").cast("int")).alias("ok"),
-                F.max(F.col("result_state").isin("FAILED", "CANCELED").cast("int")).alias("bad"),
+                F.max((F.col("result_state") == "FAILED").cast("int")).alias("bad"),
                 F.sum(F.unix_seconds("period_end_time") - F.unix_seconds("period_start_time")).alias("secs")))
     return (per.groupBy("pipeline_id", "usage_date", "trigger_type", "update_type")
             .agg(F.count(F.lit(1)).alias("n_updates"), count_if(F.col("ok") == 1).alias("n_succeeded"),

@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens import __version__
 from estatelens.operators import catalog, concurrency, facts, panels, reports, usage, workload
 from estatelens.params import CollectionParams
 from estatelens.plans import fact_jobs as fj
@@ -167,16 +166,15 @@ def pivot_long(spark: SparkSession, root: str,
 
 def panel_collection(spark: SparkSession, root: str,
                      params: CollectionParams | None = None) -> DataFrame:
-    """Dashboard header: tool version, profile, window, source kind, observed span."""
+    """Dashboard header, from the latest recorded collection: version, profile, window, source kind and start."""
     ctx = _ctx(spark, root, params)
     p = ctx.params
-    stm = ctx.table("query_history").filter(p.in_window(F.col("start_time")))
-    return stm.agg(
-        F.lit(__version__).alias("tool_version"), F.lit("standard").alias("profile"),
-        F.lit(p.history_days).cast("int").alias("history_days"),
-        F.lit("warehouse+lakehouse").alias("source_kind"),
-        p.start_lit.alias("window_start"), p.end_lit.alias("window_end"),
-        F.min("start_time").alias("first_statement"), F.max("start_time").alias("last_statement"))
+    return (ctx.table_or_empty("collection_extractors").groupBy("collection_id")
+            .agg(F.max("started_at").alias("started_at"), F.max("tool_version").alias("tool_version"), F.max("profile").alias("profile"))
+            .orderBy(F.col("started_at").desc_nulls_last(), "collection_id").limit(1)
+            .select("tool_version", "profile", F.lit(p.history_days).cast("int").alias("history_days"),
+                    F.lit("warehouse+lakehouse").alias("source_kind"), "started_at",
+                    p.start_lit.alias("window_start"), p.end_lit.alias("window_end")))
 
 
 def dashboard_filtered(spark: SparkSession, root: str, params: CollectionParams | None = None,

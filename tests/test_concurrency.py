@@ -93,3 +93,8 @@ def test_peak_counts_carried_statements_and_end_hour(spark):
     got = {r["hour_start"]: (r["peak"], r["n_started"])
            for r in query_concurrency_peak(df, P).collect()}
     assert got == {t(0): (1, 1), t(1): (1, 0), t(2): (2, 1), t(3): (0, 0)}
+
+
+def test_a_warehouse_whose_statements_all_end_before_they_start_has_no_hours(spark):
+    rows = spark.sql("SELECT 'w' AS warehouse_id, timestamp'2026-10-20 09:00:00' AS start_time, timestamp'2026-10-20 04:00:00' AS end_time")
+    assert query_concurrency_peak(rows, CollectionParams()).count() == 0

@@ -43,3 +43,12 @@ def test_empty_filters_change_nothing(spark, small_root):
     for panel, value in {"queued_overload": "queued_ms", "spend_layers": "dbus", "workload_points": "n_queries"}.items():
         whole = getattr(panel_jobs, panel)(spark, small_root).collect()
         assert sorted(r.value for r in rows if r.panel == panel) == sorted(float(r[value]) for r in whole)
+
+
+def test_header_shows_the_latest_collection(spark, small_root):
+    from estatelens.plans import panel_jobs
+    from estatelens.sources import EstateSource
+
+    latest = max(EstateSource(spark, small_root).table("collection_extractors").collect(), key=lambda r: r.started_at)
+    header = panel_jobs.panel_collection(spark, small_root).collect()
+    assert [(r.tool_version, r.profile, r.started_at) for r in header] == [(latest.tool_version, latest.profile, latest.started_at)]
