@@ -31,7 +31,7 @@ from estatelens.llm.storage import written
 
 CAPACITY = 4096
 END_ID = 1
-_REMEMBERED = 200_000  # words per task whose ids are kept
+_REMEMBERED = 600_000  # words per worker process whose ids are kept
 _LONG_WORD = 64        # bytes; longer words are rare and not remembered
 
 
@@ -41,9 +41,16 @@ class _WordIds(dict):
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.model = self.tokenizer.model
+        self.packed = [np.array([i], "<u4").tobytes() for i in range(self.tokenizer.get_vocab_size())]
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        if word[-1:] in (b".", b",") and word[-2:-1].isalpha():  # ends in a token of its own
+            ids = self[word[:-1]] + self[word[-1:]]
+        elif word.isalpha():  # a single run of small ASCII letters: nothing to normalise or to split
+            ids = b"".join([self.packed[token.id] for token in self.model.tokenize(word.decode())])
+        else:
+            ids = b"".join([self.packed[i] for i in self.tokenizer.encode(word.decode(), add_special_tokens=False).ids])
         if len(word) <= _LONG_WORD:
             if len(self) >= _REMEMBERED:
                 self.clear()
@@ -51,22 +58,33 @@ class _WordIds(dict):
         return ids
 
 
+_words: dict[str, _WordIds] = {}
+
+
+def _word_ids(tokenizer: str) -> _WordIds:
+    """One memory of words per worker process and tokenizer."""
+    if tokenizer not in _words:
+        _words[tokenizer] = _WordIds(tokenizer)
+    return _words[tokenizer]
+
+
 def tokenize(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text",
              end_id: int = END_ID, longest: int = CAPACITY) -> DataFrame:
     """Pieces of at most ``longest`` tokens: doc_id, piece, start, length and packed ``ids``.
 
-    The tokenizer file must drop white space. ``ids`` are little-endian unsigned 32-bit integers.
+    The tokenizer must drop white space and case and part letters from punctuation. ``ids`` are
+    little-endian unsigned 32-bit integers.
     """
     with open(tokenizer_path, encoding="utf-8") as file:  # a fixed file of a few megabytes
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = _WordIds(tokenizer.value)
+        ids_of = _word_ids(tokenizer.value)
         for rows, texts in text_slices(batches, 1):
             row, piece, ids = [], [], []
             for i, body in enumerate(texts):
-                packed = b"".join(map(ids_of.__getitem__, body.split())) + end
+                packed = b"".join(map(ids_of.__getitem__, body.lower().split())) + end
                 for k, at in enumerate(range(0, len(packed), 4 * longest)):
                     row.append(i)
                     piece.append(k)
