@@ -44,6 +44,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 BANDS, ROWS = 32, 4
 MISS_PROBABILITY = 1e-7
+FILTER_BITS = 1 << 24  # 2 MB
 _BATCH = 64  # MinHash functions per signature batch, one bit each
 BATCHES, LONG_BATCHES = BANDS * ROWS // _BATCH, 16
 
@@ -197,14 +198,37 @@ def _similar(x: str, y: str, percent: int) -> Column:
     return F.size(F.array_intersect(x, y)) * (100 + percent) >= percent * (F.size(x) + F.size(y))
 
 
+def _texts_of(source: DataFrame, nodes: DataFrame) -> DataFrame:
+    """doc_id and text of the rows of ``source`` whose id is in ``nodes`` (doc_id).
+
+    Most texts belong to no candidate. A bitmap of the wanted ids' hashes, of fixed size, lets the
+    tasks drop them before the join, so that few texts travel. A full bitmap only drops fewer.
+    """
+    nodes = written(nodes.distinct(), "wanted")
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit")
+    words = np.zeros(FILTER_BITS // 64, np.int64)
+    for row in (nodes.select(bit).groupBy(F.shiftright("bit", 6).alias("word"))
+                .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit").bitwiseAND(F.lit(63)).cast("int"))).alias("bits"))
+                .collect()):  # FILTER_BITS / 64 rows at most
+        words[row["word"]] = row["bits"]
+    wanted = source.sparkSession.sparkContext.broadcast(words)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(2).to_numpy()
+            kept = (wanted.value[at >> 6] >> (at & 63)) & 1
+            yield pa.RecordBatch.from_arrays([c.filter(pa.array(kept.astype(bool))) for c in batch.columns[:2]], names=["doc_id", "text"])
+
+    return source.select("doc_id", "text", bit).mapInArrow(run, source.schema).join(nodes, "doc_id", "left_semi")
+
+
 def _confirmed(pairs: DataFrame, source: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs (a, b) whose full shingle sets are similar enough."""
     pairs = written(pairs, "pairs")
-    wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
     schema = T.StructType([T.StructField("node", source.schema["doc_id"].dataType),
                            T.StructField("shingles", T.ArrayType(T.LongType()))])
-    sets = written(source.join(wanted, "doc_id").select("doc_id", "text")
-                   .mapInArrow(_full_sets(width), schema), "sets")
+    sets = written(_texts_of(source, wanted).mapInArrow(_full_sets(width), schema), "sets")
     return (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
             .filter(_similar("x", "y", percent))
             .select("a", "b").distinct())
@@ -264,7 +288,7 @@ def group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     # ... then members outside its group with everyone else, by long signatures.
     apart = written(still_apart(groups).filter("node <> first"), "apart")
-    texts = source.join(apart.select(F.col("node").alias("doc_id")).distinct(), "doc_id").select("doc_id", "text")
+    texts = _texts_of(source, apart.select(F.col("node").alias("doc_id")))
     long_type = T.StructType([T.StructField("node", source.schema["doc_id"].dataType), T.StructField("n_shingles", T.LongType()),
                               T.StructField("shingles", T.ArrayType(T.LongType())), *[T.StructField(c, T.LongType()) for c in _bit_columns(LONG_BATCHES)]])
     bands = signatures.select(F.col("doc_id").alias("node"), "bands")
