@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame
 
-from estatelens.session import new_run_folder
+from estatelens.session import new_run_folder, remove_own_folder
+
+# Folders written since the innermost ``settled`` call began.
+_steps: ContextVar[list[str] | None] = ContextVar("steps", default=None)
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -15,6 +21,23 @@ def written(df: DataFrame, name: str) -> DataFrame:
     every task only when it is below ``spark.sql.autoBroadcastJoinThreshold``.
     """
     spark = df.sparkSession
-    path = f"{new_run_folder(spark, 'corpus')}/{name}"
+    folder = new_run_folder(spark, "corpus")
+    if _steps.get() is not None:
+        _steps.get().append(folder)
+    path = f"{folder}/{name}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def settled(make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """The written result of ``make``; the tables that it wrote on its way are removed."""
+    outer = _steps.set([])
+    try:
+        result, steps = make(), _steps.get()
+        spark = result.sparkSession
+    finally:
+        _steps.reset(outer)
+    result = written(result, name)
+    for folder in steps:
+        remove_own_folder(spark, folder)
+    return result
