@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from estatelens.llm import byte_bpe, decontaminate, near_duplicates, quality_rules, secrets
 from estatelens.llm.jobs import rank_path
-from estatelens.llm.storage import written
+from estatelens.llm.storage import settled, written
 
 ROW = "_row"
 
@@ -32,9 +32,13 @@ def _numbered(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies: that of the smallest id, without an id only if none has one."""
     rows = _numbered(docs)
-    groups = near_duplicates.group(rows, ROW).select(F.col("doc_id").alias(ROW), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first")
-    kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first).select(f"first.{ROW}")
+
+    def first_rows() -> DataFrame:
+        groups = near_duplicates.group(rows, ROW).select(F.col("doc_id").alias(ROW), "component_id")
+        first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first")
+        return groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first).select(f"first.{ROW}")
+
+    kept = settled(first_rows, "kept")
     return rows.join(kept, ROW, "left_semi").drop(ROW)
 
 
@@ -42,7 +46,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop documents that repeat benchmark passages."""
     benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
     rows = _numbered(docs)
-    hit = decontaminate.judge(rows, benchmark, ROW).filter("contaminated").select(F.col("doc_id").alias(ROW))
+    hit = settled(lambda: decontaminate.judge(rows, benchmark, ROW).filter("contaminated").select(F.col("doc_id").alias(ROW)), "hit")
     return rows.join(hit, ROW, "left_anti").drop(ROW)
 
 
