@@ -102,3 +102,22 @@ def tables_in_use(tables: DataFrame, lineage: DataFrame, params: CollectionParam
             .join(reads, "name", "left").join(found, "name", "left")
             .select("table_catalog", "table_schema", "table_name", F.col("detail.size_in_bytes").alias("size_in_bytes"),
                     F.coalesce("n_reads", F.lit(0).cast("bigint")).alias("n_reads"), "last_read", F.col("steps").alias("steps_to_read")))
+
+
+def warehouse_lineage(access: DataFrame, params: CollectionParams) -> DataFrame:
+    """Which object feeds which, from what each statement in the window read and wrote.
+
+    A statement links each object that it read to each other object that it wrote, once per pair.
+    """
+    def names(column: str) -> Column:
+        objects = F.from_json(F.col(column), "array<struct<objectName:string>>")
+        return F.array_distinct(F.filter(objects["objectName"], lambda n: n.isNotNull()))
+
+    statements = (access.filter(params.in_window(F.col("query_start_time")))
+                  .select("query_id", "user_name", "query_start_time", "base_objects_accessed", "objects_modified").dropDuplicates(["query_id"]))
+    return (statements.select("user_name", "query_start_time", names("objects_modified").alias("written"),
+                              F.explode(names("base_objects_accessed")).alias("source_name"))
+            .select("*", F.explode("written").alias("target_name")).filter("source_name <> target_name")
+            .groupBy("source_name", "target_name")
+            .agg(F.count("*").alias("n_statements"), F.countDistinct("user_name").alias("n_users"),
+                 F.min("query_start_time").alias("first_seen"), F.max("query_start_time").alias("last_seen")))

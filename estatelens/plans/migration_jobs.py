@@ -20,6 +20,12 @@ def tables_in_use(spark: SparkSession, root: str, params: CollectionParams | Non
     return dependencies.tables_in_use(ctx.table("lakehouse_tables"), ctx.table("table_lineage"), ctx.params)
 
 
+def warehouse_lineage(spark: SparkSession, root: str, params: CollectionParams | None = None) -> DataFrame:
+    """Which warehouse tables feed which others, learnt from the statements."""
+    ctx = JobContext.open(spark, root, params)
+    return dependencies.warehouse_lineage(ctx.table("access_history"), ctx.params)
+
+
 def credit_attribution(spark: SparkSession, root: str, params: CollectionParams | None = None) -> DataFrame:
     """Warehouse credits per user and day, idle hours apart."""
     ctx = JobContext.open(spark, root, params)
