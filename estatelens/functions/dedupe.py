@@ -37,3 +37,27 @@ def final_statements(query_history: DataFrame) -> DataFrame:
             F.col("execution_status").asc_nulls_last(),
         ],
     )
+
+
+def _finality(status: Column, end_time: Column) -> Column:
+    """The order of ``final_statements`` as one value; the final state has the smallest."""
+    return F.struct(F.coalesce((status == "RUNNING").cast("int"), F.lit(2)),
+                    F.coalesce(-F.unix_micros(end_time), F.lit(2**63 - 1)),
+                    status.isNull(), status)
+
+
+def final_statements_within(query_history: DataFrame, within: Column) -> DataFrame:
+    """The final states that satisfy ``within``, such as a range of start times.
+
+    The same rows as filtering ``final_statements``, but the filter reaches the
+    scan: only rows that satisfy it carry all their columns through the shuffle.
+    Other rows matter only where they are a later state of the same statement,
+    so they travel as an id and a rank and are joined on the same partitioning.
+    """
+    inside = final_statements(query_history.filter(within))
+    outside = (query_history.filter(~F.coalesce(within, F.lit(False)))
+               .select(F.col("query_id").alias("_other_id"),
+                       _finality(F.col("execution_status"), F.col("end_time")).alias("_other_state")))
+    later = ((F.col("query_id") == F.col("_other_id"))
+             & (F.col("_other_state") < _finality(F.col("execution_status"), F.col("end_time"))))
+    return inside.join(outside, later, "left_anti")

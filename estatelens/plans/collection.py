@@ -34,7 +34,7 @@ from pyspark.sql.types import (
 )
 
 from estatelens.functions.columns import conform
-from estatelens.functions.dedupe import final_statements
+from estatelens.functions.dedupe import final_statements, final_statements_within
 from estatelens.operators import catalog, concurrency, state, usage, workload
 from estatelens.operators.workload import with_construct_flags
 from estatelens.params import CollectionParams
@@ -98,7 +98,7 @@ class Builder:
 
     @property
     def statements(self) -> DataFrame:
-        """Final statements with construct flags, written once and read back.
+        """Final statements of the window with construct flags, written once and read back.
 
         From a landed statement table (already final states, flags kept) only
         the window's date partitions are read: partition pruning instead of a
@@ -114,7 +114,8 @@ class Builder:
         if self._statements is None:
             path = f"{self.staging}/final_statements"
             qh = self.ctx.table("query_history").select(*STATEMENT_COLUMNS, "query_text")
-            final_statements(with_construct_flags(qh)).write.mode("overwrite").parquet(path)
+            (final_statements_within(with_construct_flags(qh), self.params.in_window(F.col("start_time")))
+             .write.mode("overwrite").parquet(path))
             self._statements = self.ctx.spark.read.parquet(path)
         return self._statements
 

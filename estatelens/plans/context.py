@@ -5,8 +5,9 @@ from __future__ import annotations
 import dataclasses
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from estatelens.functions.dedupe import final_statements
+from estatelens.functions.dedupe import final_statements, final_statements_within
 from estatelens.operators.workload import with_construct_flags
 from estatelens.params import CollectionParams
 from estatelens.sources import EstateSource
@@ -55,18 +56,19 @@ class JobContext:
             return self.table(name)
         return self.spark.createDataFrame([], self.source.schemas[name])
 
-    def statements(self, columns: list[str] | None = None) -> DataFrame:
-        """Final state of every statement, with only ``columns`` carried."""
-        cols = list(dict.fromkeys(
-            ["query_id", "execution_status", "end_time"] + (columns or STATEMENT_COLUMNS)))
-        return final_statements(self.table("query_history").select(*cols))
+    def statements(self, columns: list[str]) -> DataFrame:
+        """Final state of every statement started in the window, with only ``columns`` carried."""
+        return final_statements_within(self._history(columns), self.params.in_window(F.col("start_time")))
 
-    def flagged_statements(self, columns: list[str]) -> DataFrame:
-        """Final statements whose text is replaced by construct flags before the shuffle."""
-        cols = list(dict.fromkeys(["query_id", "execution_status", "end_time"] + columns))
-        qh = self.table("query_history").select(*cols, "query_text")
-        return final_statements(with_construct_flags(qh))
+    def all_statements(self, columns: list[str]) -> DataFrame:
+        """Final state of every statement, for jobs that count what ran into the window."""
+        return final_statements(self._history(columns))
 
-    def lit_ts(self, which: str):
-        return getattr(self.params, which + "_lit")
+    def flagged_statements(self, columns: list[str]) -> DataFrame:
+        """Statements of the window whose text is replaced by construct flags before the shuffle."""
+        history = with_construct_flags(self._history([*columns, "query_text"]))
+        return final_statements_within(history, self.params.in_window(F.col("start_time")))
 
+    def _history(self, columns: list[str]) -> DataFrame:
+        needed = ["query_id", "execution_status", "start_time", "end_time", *columns]
+        return self.table("query_history").select(*dict.fromkeys(needed))

@@ -29,7 +29,7 @@ def warehouse_lineage(spark: SparkSession, root: str, params: CollectionParams |
 def credit_attribution(spark: SparkSession, root: str, params: CollectionParams | None = None) -> DataFrame:
     """Warehouse credits per user and day, idle hours apart."""
     ctx = JobContext.open(spark, root, params)
-    statements = ctx.statements(["query_id", "warehouse_id", "user_name", "start_time", "end_time"])
+    statements = ctx.all_statements(["query_id", "warehouse_id", "user_name", "start_time", "end_time"])
     return attribution.credit_attribution(statements, ctx.table("warehouse_metering"), ctx.params)
 
 

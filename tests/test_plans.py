@@ -27,6 +27,15 @@ def test_window_filters_reach_the_scan(spark, small_root):
     assert "GreaterThanOrEqual(event_date" in plan
 
 
+def test_statement_window_reaches_the_scan(spark, small_root):
+    for job in (workload_jobs.query_workload_rollup, workload_jobs.query_dialect_constructs):
+        scans = [s for s in _plan(job(spark, small_root)).split("FileScan parquet")[1:]]
+        full = [s for s in scans if "GreaterThanOrEqual(start_time" not in s]
+        assert len(scans) == 2 and len(full) == 1
+        # Rows outside the window are read for their state only, never for text or measures.
+        assert "ReadSchema: struct<query_id:string,execution_status:string,start_time:timestamp,end_time:timestamp>" in full[0]
+
+
 def test_concurrency_windows_are_partitioned(spark, small_root):
     plan = _plan(workload_jobs.query_concurrency(spark, small_root))
     windows = [line for line in plan.split("\n") if "Window [" in line]
