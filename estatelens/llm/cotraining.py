@@ -2,13 +2,15 @@
 
 One classifier sees only the words of a text, the other only its page metadata: language,
 source, length and layout. Both start from the same labelled documents. In each round,
-either view labels unlabelled documents of which it is very sure, and the *other* view
-trains on them. At the end both are calibrated on labelled documents set aside, combined,
+either view labels every unlabelled document of which it is very sure, and the *other* view
+learns from them. At the end both are calibrated on labelled documents set aside, combined,
 and applied to every document.
 
-Fitting uses at most ``MAX_LABELLED`` labelled and ``MAX_POOL`` unlabelled documents,
-chosen by a hash of their ids; models are a few hundred kilobytes whatever the corpus
-size. Scoring reads all whole texts, in one pass without a shuffle.
+Both views are naive Bayes classifiers over features that a document has or lacks, so all
+they need from the corpus is how many good and bad documents have each feature. Every round
+counts that over all documents, in one pass that shuffles only the counts, which have a
+fixed number of features. Only labelled documents are sampled, at most ``MAX_LABELLED``, by
+a hash of their ids; the others are treated as unlabelled.
 
 Defined results for unusual input: null and empty texts are judged by their metadata;
 null metadata is a value of its own; labels that are null, contradictory for one id, or
@@ -28,77 +30,73 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from estatelens.llm.token_hashes import word_hashes
+from estatelens.llm.token_hashes import slices, word_hashes
 
 MAX_LABELLED = 8_000
-MAX_POOL = 8_000
 ROUNDS = 3
 SURE = 0.97  # probability from which a view hands its label to the other
-TEXT_SLOTS, NAME_SLOTS = 1 << 15, 1 << 8
+TEXT_SLOTS, NAME_SLOTS, BINS = 1 << 15, 1 << 8, 1 << 6
 SYMBOLS = "#*$%&|<>!"
-_LAYOUT = 6
-_META = _LAYOUT + 2 * NAME_SLOTS
+_LAYOUT = 5
+# Slot 0 of either view is a feature that every document has.
+SIZES = (1 + TEXT_SLOTS, 1 + _LAYOUT * BINS + 2 * NAME_SLOTS)
+BATCH_BYTES = 8 << 20
 
 
 @dataclass
 class Rows:
-    """Sparse feature rows: slots and values, and where each row ends."""
+    """The features (slots) that each document has, and where each document ends."""
 
     slots: np.ndarray
-    values: np.ndarray
     ends: np.ndarray
 
-    def dot(self, weights: np.ndarray) -> np.ndarray:
-        sums = np.concatenate(([0.0], np.cumsum(weights[self.slots] * self.values)))
-        return np.diff(sums[self.ends], prepend=0.0)
+    def mean(self, weights: np.ndarray) -> np.ndarray:
+        """Evidence of each document: its weights' sum over the root of their number."""
+        sums = np.concatenate(([0.0], np.cumsum(weights[self.slots])))
+        return np.diff(sums[self.ends], prepend=0.0) / np.sqrt(np.maximum(np.diff(self.ends, prepend=0), 1))
 
-    def take(self, rows: np.ndarray) -> "Rows":
-        starts = np.concatenate(([0], self.ends[:-1]))
-        picked = [np.arange(starts[r], self.ends[r]) for r in rows]
-        flat = np.concatenate(picked) if picked else np.empty(0, np.int64)
-        return Rows(self.slots[flat], self.values[flat], np.cumsum([len(p) for p in picked], dtype=np.int64))
+    def count(self, chosen: np.ndarray, size: int) -> np.ndarray:
+        """How many of the chosen documents have each feature."""
+        return np.bincount(self.slots[np.repeat(chosen, np.diff(self.ends, prepend=0))], minlength=size)
 
 
 def _name_slot(kind: int, name: str | None) -> int:
     digest = hashlib.blake2b(repr(name).encode(), digest_size=2).digest()
-    return _LAYOUT + kind * NAME_SLOTS + int.from_bytes(digest, "little") % NAME_SLOTS
+    return 1 + _LAYOUT * BINS + kind * NAME_SLOTS + int.from_bytes(digest, "little") % NAME_SLOTS
 
 
 def featurise(texts: pa.Array, lang: pa.Array, source: pa.Array) -> tuple[Rows, Rows]:
     """(word features, metadata features) of some documents."""
-    slots, values, counts, distinct = [], [], [], []
-    for _, hashes, sizes in word_hashes(texts):
-        slots.append((hashes >> np.uint64(40)) % np.uint64(TEXT_SLOTS))
-        values.append(np.repeat(1.0 / np.sqrt(np.maximum(sizes, 1)), sizes))
-        counts.append(sizes)
-        distinct += [len(np.unique(part)) for part in np.split(hashes, np.cumsum(sizes)[:-1])]
-    sizes = np.concatenate(counts) if counts else np.empty(0, np.int64)
-    words = Rows(np.concatenate(slots).astype(np.int64) if slots else np.empty(0, np.int64),
-                 np.concatenate(values) if values else np.empty(0), np.cumsum(sizes))
-    layout = np.ones((len(texts), _LAYOUT + 2))
-    names = np.tile(np.arange(_LAYOUT + 2), (len(texts), 1))
+    slots, ends, sizes, distinct = [], [], [], []
+    for _, hashes, counts in word_hashes(texts):
+        for words in np.split(hashes, np.cumsum(counts)[:-1]):
+            words = np.unique(words)
+            own = np.unique((words >> np.uint64(40)) % np.uint64(TEXT_SLOTS)).astype(np.int64) + 1
+            slots += [np.zeros(1, np.int64), own]
+            ends.append(1 + len(own))
+            distinct.append(len(words))
+        sizes += counts.tolist()
+    words = Rows(np.concatenate(slots) if slots else np.empty(0, np.int64), np.cumsum(ends, dtype=np.int64))
+    meta = np.zeros((len(texts), 3 + _LAYOUT), np.int64)
     for i, (text, a, b) in enumerate(zip(texts.to_pylist(), lang.to_pylist(), source.to_pylist())):
-        text, n = text or "", max(int(sizes[i]), 1)
+        text, n = text or "", max(sizes[i], 1)
         lines = text.split("\n")
-        layout[i, :_LAYOUT] = (1.0, np.log1p(n) / 5, len(text) / n / 10, min(sum(map(text.count, SYMBOLS)) / n, 2.0),
-                               distinct[i] / n, len(set(lines)) / len(lines))
-        names[i, _LAYOUT:] = _name_slot(0, a), _name_slot(1, b)
-    meta = Rows(names.ravel(), layout.ravel(), np.arange(1, len(texts) + 1) * (_LAYOUT + 2))
-    return words, meta
+        layout = (2 * np.log2(1 + sizes[i]), 4 * len(text) / n, 32 * np.sqrt(sum(map(text.count, SYMBOLS)) / n),
+                  32 * distinct[i] / n, 32 * len(set(lines)) / len(lines))
+        meta[i, 1:] = *(1 + k * BINS + min(int(x), BINS - 1) for k, x in enumerate(layout)), _name_slot(0, a), _name_slot(1, b)
+    return words, Rows(meta.ravel(), np.arange(1, len(texts) + 1) * meta.shape[1])
 
 
 def _probability(score: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
 
-def fit(rows: Rows, target: np.ndarray, size: int, steps: int = 250, penalty: float = 1e-4) -> np.ndarray:
-    """Logistic regression by full-batch gradient steps with a rate per weight; both classes weigh the same."""
-    weights, squares = np.zeros(size), np.full(size, 1e-8)
-    share = np.where(target > 0.5, 0.5 / max(target.sum(), 1), 0.5 / max((1 - target).sum(), 1))
-    length = np.diff(rows.ends, prepend=0)
+def calibrate(scores: np.ndarray, target: np.ndarray, steps: int = 500) -> np.ndarray:
+    """Offset and slopes that turn a few scores into the log-odds of being good among labelled documents."""
+    columns = np.column_stack((np.ones(len(target)), scores))
+    weights, squares = np.zeros(columns.shape[1]), np.full(columns.shape[1], 1e-8)
     for _ in range(steps):
-        error = share * (_probability(rows.dot(weights)) - target)
-        slope = np.bincount(rows.slots, np.repeat(error, length) * rows.values, size) + penalty * weights
+        slope = columns.T @ (_probability(columns @ weights) - target) / len(target) + 1e-3 * weights
         squares += slope * slope
         weights -= 0.3 * slope / np.sqrt(squares)
     return weights
@@ -106,74 +104,107 @@ def fit(rows: Rows, target: np.ndarray, size: int, steps: int = 250, penalty: fl
 
 @dataclass
 class Model:
-    words: np.ndarray
-    meta: np.ndarray
-    blend: np.ndarray  # offset, weight of the word score, weight of the metadata score
+    views: list[np.ndarray]   # log-odds per feature, of words and of metadata
+    single: list[np.ndarray]  # calibration of either view
+    both: np.ndarray          # calibration of the two together
 
-    def score(self, words: Rows, meta: Rows) -> np.ndarray:
-        a, b = words.dot(self.words), meta.dot(self.meta)
-        return _probability(self.blend[0] + self.blend[1] * a + self.blend[2] * b)
+    def sure(self, features: tuple[Rows, Rows], view: int) -> tuple[np.ndarray, np.ndarray]:
+        """The documents that a view is sure are good, and those it is sure are bad."""
+        p = _probability(self.single[view][0] + self.single[view][1] * features[view].mean(self.views[view]))
+        return p >= SURE, p <= 1 - SURE
 
+    def score(self, features: tuple[Rows, Rows]) -> np.ndarray:
+        a, b = (rows.mean(weights) for rows, weights in zip(features, self.views))
+        return _probability(self.both[0] + self.both[1] * a + self.both[2] * b)
 
-def cotrain(labelled: tuple[Rows, Rows], target: np.ndarray, pool: tuple[Rows, Rows], rounds: int = ROUNDS) -> Model | None:
-    """Fit both views; None without examples of both classes."""
-    if not 0 < target.sum() < len(target):
-        return None
+
+def learn(labelled: tuple[Rows, Rows], target: np.ndarray, guessed: list[np.ndarray]) -> Model:
+    """Both views from labelled documents and the counts (good, bad per feature) of guessed ones."""
     aside = np.arange(len(target)) % 5 == 0
-    if not 0 < target[aside].sum() < aside.sum() or not 0 < target[~aside].sum() < (~aside).sum():
+    if len({*target[aside]}) < 2 or len({*target[~aside]}) < 2:
         aside = np.zeros(len(target), bool)  # too few labels to set any aside
-    train = np.flatnonzero(~aside)
-    extra: list[tuple[np.ndarray, np.ndarray]] = [(np.empty(0, np.int64), np.empty(0))] * 2
+    held = aside if aside.any() else ~aside
     views = []
-    for _ in range(rounds + 1):
-        views = []
-        for view, size in enumerate((TEXT_SLOTS, _META)):
-            known, guessed = labelled[view].take(train), pool[view].take(extra[view][0])
-            both = Rows(np.concatenate((known.slots, guessed.slots)), np.concatenate((known.values, guessed.values)),
-                        np.concatenate((known.ends, guessed.ends + len(known.slots))))
-            views.append(fit(both, np.concatenate((target[train], extra[view][1])), size))
-        for view in (0, 1):  # sure labels go to the other view
-            p = _probability(pool[view].dot(views[view]))
-            sure = np.flatnonzero((p >= SURE) | (p <= 1 - SURE))
-            extra[1 - view] = sure, (p[sure] > 0.5).astype(float)
-    held = np.flatnonzero(aside) if aside.any() else train
-    scores = np.stack([np.ones(len(held)), *[labelled[v].take(held).dot(views[v]) for v in (0, 1)]], axis=1)
-    dense = Rows(np.tile(np.arange(3), len(held)), scores.ravel(), np.arange(1, len(held) + 1) * 3)
-    return Model(*views, fit(dense, target[held], 3, steps=500, penalty=1e-3))
+    for rows, size, more in zip(labelled, SIZES, guessed):
+        good, bad = (rows.count(~aside & (target == kind), size) + more[i] for i, kind in enumerate((True, False)))
+        views.append(np.log((good + 0.5) / (good[0] + 1)) - np.log((bad + 0.5) / (bad[0] + 1)))
+    scores = np.column_stack([rows.mean(weights)[held] for rows, weights in zip(labelled, views)])
+    return Model(views, [calibrate(scores[:, [v]], target[held]) for v in (0, 1)], calibrate(scores, target[held]))
+
 
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, tuple[Rows, Rows]]]:
+    for batch in batches:
+        for part in slices(batch, 1, BATCH_BYTES):
+            yield part, featurise(part.column(1), part.column(2), part.column(3))
 
-def _sample(rows: DataFrame, most: int) -> pa.Table:
-    """At most ``most`` rows, always the same ones."""
-    return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).toArrow()
 
+def _labelled(rows: DataFrame, chosen: DataFrame, most: int) -> tuple[tuple[Rows, Rows], np.ndarray]:
+    """Features and labels of the chosen documents; their texts stay on the executors."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, features in _features(batches):
+            lists = [pa.ListArray.from_arrays(pa.array(np.concatenate(([0], f.ends)), pa.int32()), pa.array(f.slots, pa.int32()))
+                     for f in features]
+            yield pa.RecordBatch.from_arrays([*lists, part.column(4), part.column(5), part.column(6)],
+                                             names=["words", "meta", "target", "place", "content"])
+
+    known = (rows.join(F.broadcast(chosen), "doc_id")
+             .select("doc_id", "text", "lang", "source", "target", F.xxhash64("doc_id").alias("place"),
+                     F.xxhash64("text", "lang", "source").alias("content"))
+             .mapInArrow(run, "words array<int>, meta array<int>, target boolean, place long, content long")
+             .orderBy("place", "content").limit(most).toArrow())
+    features = []
+    for name in ("words", "meta"):
+        column = known[name].combine_chunks()
+        features.append(Rows(column.flatten().to_numpy().astype(np.int64),
+                             np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)))
+    return tuple(features), known["target"].to_numpy().astype(bool)
+
+
+def _guess(rows: DataFrame, model: Model) -> list[np.ndarray]:
+    """Per view, how many documents with each feature the other view is sure are good, and are bad."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
 
-def _features(sample: pa.Table) -> tuple[Rows, Rows]:
-    return featurise(*[sample[c].combine_chunks() for c in ("text", "lang", "source")])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = [np.zeros((2, size), np.int64) for size in SIZES]
+        for _, features in _features(batches):
+            for view in (0, 1):
+                for kind, chosen in enumerate(shared.value.sure(features, 1 - view)):
+                    counts[view][kind] += features[view].count(chosen, SIZES[view])
+        for view in (0, 1):
+            slots = np.flatnonzero(counts[view].any(axis=0))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(slots), view)), pa.array(slots),
+                                              pa.array(counts[view][0][slots]), pa.array(counts[view][1][slots])],
+                                             names=["view", "slot", "good", "bad"])
+
+    sums = (rows.mapInArrow(run, "view long, slot long, good long, bad long")
+            .groupBy("view", "slot").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).toArrow())
+    view, slot, good, bad = (sums[c].to_numpy() for c in ("view", "slot", "good", "bad"))
+    out = [np.zeros((2, size), np.int64) for size in SIZES]
+    for v in (0, 1):
+        out[v][:, slot[view == v]] = good[view == v], bad[view == v]
+    return out
 
 
 def score(docs: DataFrame, labels: DataFrame, label: str = "quality", doc_id: str = "doc_id", text: str = "text",
-          lang: str = "lang", source: str = "source", max_labelled: int = MAX_LABELLED, max_pool: int = MAX_POOL) -> DataFrame:
+          lang: str = "lang", source: str = "source", max_labelled: int = MAX_LABELLED, rounds: int = ROUNDS) -> DataFrame:
     """doc_id, ``score`` (probability of good quality) and ``kept`` of every document."""
     rows = docs.select(*[F.col(c).alias(n) for c, n in ((doc_id, "doc_id"), (text, "text"), (lang, "lang"), (source, "source"))])
-    targets = (labels.groupBy(F.col(doc_id).alias("doc_id")).agg(F.min(label).alias("target"), F.max(label).alias("other"))
-               .filter("doc_id is not null and target = other").select("doc_id", F.col("target").cast("double").alias("target")))
-    chosen = targets.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
-    known = _sample(rows.join(F.broadcast(chosen), "doc_id"), max_labelled)
-    ids = rows.select("doc_id").join(targets, "doc_id", "left_anti").filter("doc_id is not null")
-    pool_ids = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_pool)
-    pool = _sample(rows.join(F.broadcast(pool_ids), "doc_id", "left_semi"), max_pool)
-    model = cotrain(_features(known), known["target"].to_numpy(), _features(pool))
-    if model is None:
+    chosen = (labels.groupBy(F.col(doc_id).alias("doc_id")).agg(F.min(label).alias("target"), F.max(label).alias("other"))
+              .filter("doc_id is not null and target = other").select("doc_id", (F.col("target") > 0.5).alias("target"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
+    labelled, target = _labelled(rows, chosen, max_labelled)
+    if len({*target}) < 2:
         return rows.select("doc_id", F.lit(0.5).alias("score"), F.lit(True).alias("kept"))
+    unlabelled = rows.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_anti")
+    model = learn(labelled, target, [np.zeros((2, size), np.int64) for size in SIZES])
+    for _ in range(rounds):
+        model = learn(labelled, target, _guess(unlabelled, model))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
-                p = shared.value.score(*featurise(part.column(1), part.column(2), part.column(3)))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(p), pa.array(p >= 0.5)],
-                                                 names=["doc_id", "score", "kept"])
+        for part, features in _features(batches):
+            p = shared.value.score(features)
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(p), pa.array(p >= 0.5)], names=["doc_id", "score", "kept"])
 
     return rows.mapInArrow(run, T.StructType([rows.schema["doc_id"], T.StructField("score", T.DoubleType()),
                                               T.StructField("kept", T.BooleanType())]))

@@ -26,3 +26,27 @@ def test_odd_rows_and_few_labels(spark):
     assert got[0].kept and not got[1].kept
     assert {r.score for r in cotraining.score(docs, labels.filter("quality = 1")).collect()} == {0.5}
     assert cotraining.score(docs.limit(0), labels).count() == 0
+
+
+def test_every_unlabelled_document_teaches(spark):
+    """Made-up documents: only unlabelled ones hold the word 'zork', and only their source tells that they are bad."""
+    labelled = [(i, f"plain text {i}", "en", "fine" if i % 2 else "spam") for i in range(200)]
+    unlabelled = [(1000 + i, f"zork {i}", "en", "spam") for i in range(300)] + [(2000 + i, f"mork {i}", "en", "fine") for i in range(300)]
+    asked = [(5000, "zork", "xx", None), (5001, "mork", "xx", None)]
+    schema = "doc_id long, text string, lang string, source string"
+    docs = spark.createDataFrame(labelled + unlabelled + asked, schema)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+
+    def scores(df, **options):
+        return {r.doc_id: r.score for r in cotraining.score(df, labels, **options).collect()}
+
+    alone, taught = scores(docs, rounds=0), scores(docs)
+    assert alone[5000] == alone[5001]
+    assert taught[5000] < taught[5001]
+    assert scores(docs.repartition(7)) == taught  # counts do not depend on how the rows are spread
+
+
+def test_very_long_text(spark):
+    docs = spark.createDataFrame([(1, "good words " * 400_000, "en", "a"), (2, "# $ " * 10, "en", "b")], "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    assert {r.doc_id: r.kept for r in cotraining.score(docs, labels).collect()} == {1: True, 2: False}
