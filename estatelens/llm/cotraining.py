@@ -52,8 +52,10 @@ class Rows:
 
     def mean(self, weights: np.ndarray) -> np.ndarray:
         """Evidence of each document: its weights' sum over the root of their number."""
-        sums = np.concatenate(([0.0], np.cumsum(weights[self.slots])))
-        return np.diff(sums[self.ends], prepend=0.0) / np.sqrt(np.maximum(np.diff(self.ends, prepend=0), 1))
+        if not len(self.ends):
+            return np.empty(0)
+        sizes = np.diff(self.ends, prepend=0)  # never 0; each document is summed alone, so equal ones score the same
+        return np.add.reduceat(weights[self.slots], self.ends - sizes) / np.sqrt(sizes)
 
     def count(self, chosen: np.ndarray, size: int) -> np.ndarray:
         """How many of the chosen documents have each feature."""

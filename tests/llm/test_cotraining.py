@@ -30,7 +30,7 @@ def test_odd_rows_and_few_labels(spark):
 
 def test_every_unlabelled_document_teaches(spark):
     """Made-up documents: only unlabelled ones hold the word 'zork', and only their source tells that they are bad."""
-    labelled = [(i, f"plain text {i}", "en", "fine" if i % 2 else "spam") for i in range(200)]
+    labelled = [(i, f"{'nice' if i % 2 else 'poor'} {i}", "en", "fine" if i % 2 else "spam") for i in range(200)]
     unlabelled = [(1000 + i, f"zork {i}", "en", "spam") for i in range(300)] + [(2000 + i, f"mork {i}", "en", "fine") for i in range(300)]
     asked = [(5000, "zork", "xx", None), (5001, "mork", "xx", None)]
     schema = "doc_id long, text string, lang string, source string"
