@@ -6,10 +6,15 @@ with dynamic partition overwrite: only the date partitions the merge touches
 are replaced. The merged rows are staged to a new folder first, because a
 job cannot overwrite the files it is reading. Landing the same batch again,
 or the same rows split into other batches, gives the same table.
+
+Beside each table lies an index from key to date, split by key hash. It names
+the dates where a batch's keys landed before, so a batch reads the index parts
+of its own keys and the partitions of those dates, however long the history is.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from estatelens.functions.dedupe import final_statements, latest_by
 from estatelens.operators.workload import with_construct_flags
-from estatelens.session import remove_own_folder
+from estatelens.session import remove_own_folder, stored
 from estatelens.sources.reader import EstateSource
 
 LANDED_STATEMENT_COLUMNS = [
@@ -29,18 +34,31 @@ LANDED_STATEMENT_COLUMNS = [
 PARTITION = "start_date"
 
 
-def replace_dates(spark: SparkSession, rows: DataFrame, dates: DataFrame, path: str, staging_root: str) -> None:
+# Parts of a key index. Fixed once a table has landed: a key's part is its hash modulo this.
+INDEX_PARTS = 256
+
+
+def on_dates(rows: DataFrame, dates: set[dt.date | None]) -> DataFrame:
+    """Rows of the given dates, stated as literals so that only their partitions are read."""
+    known = [d for d in dates if d is not None]
+    here = F.col(PARTITION).isin(known)
+    return rows.filter(here if None not in dates else here | F.col(PARTITION).isNull())
+
+
+def _dates(rows: DataFrame) -> set[dt.date | None]:
+    """Distinct dates, which the calendar bounds whatever the number of rows."""
+    return {r[0] for r in rows.select(PARTITION).distinct().collect()}
+
+
+def replace_dates(spark: SparkSession, rows: DataFrame, dates: set[dt.date | None], path: str, staging_root: str) -> None:
     """Make ``rows`` the whole content of the given dates of the table at ``path``.
 
     Dynamic overwrite only touches partitions that receive rows. A date left without
     any therefore gets one row of nulls, which ``read_landed`` drops again.
     """
     staged = f"{staging_root}/{uuid.uuid4().hex}"
-    dates.select(PARTITION).distinct().write.parquet(f"{staged}/dates")
-    rows.write.parquet(f"{staged}/rows")
-    fresh = spark.read.schema(rows.schema).parquet(f"{staged}/rows")
-    touched = spark.read.schema(dates.select(PARTITION).schema).parquet(f"{staged}/dates")
-    emptied = touched.filter(F.col(PARTITION).isNotNull()).join(fresh.select(PARTITION).distinct(), PARTITION, "left_anti")
+    fresh = stored(rows, staged)
+    emptied = spark.createDataFrame([(d,) for d in dates - _dates(fresh)], f"{PARTITION} date")
     blank = emptied.select(*[F.col(f.name) if f.name == PARTITION else F.lit(None).cast(f.dataType).alias(f.name)
                              for f in rows.schema])
     (fresh.unionByName(blank).hint("rebalance", PARTITION)  # splits a large day over several tasks and files
@@ -53,26 +71,55 @@ def read_landed(spark: SparkSession, path: str, schema: StructType | str, key: s
     return spark.read.schema(schema).parquet(path).filter(F.col(key).isNotNull())
 
 
+def index_entries(rows: DataFrame, key: str) -> DataFrame:
+    """Where keys are: (key hash, date, index part). Keys that share a hash only cost a date read in vain."""
+    key_hash = F.xxhash64(key)
+    return rows.select(key_hash.alias("key_hash"), PARTITION,
+                       F.pmod(key_hash, F.lit(INDEX_PARTS)).cast("int").alias("part")).distinct()
+
+
+def _earlier_dates(spark: SparkSession, landed: DataFrame | None, keys: DataFrame, key: str, index_path: str) -> set[dt.date | None]:
+    """Dates that hold, or once held, a key of ``keys``; enters ``keys`` into the index.
+
+    Entries are only ever added, and before the table changes: after a crash the index
+    may name a date too many, never one too few.
+    """
+    def add(entries: DataFrame) -> None:
+        entries.repartition("part").write.mode("append").partitionBy("part").parquet(index_path)
+
+    if not EstateSource(spark, "/").exists_path(f"{index_path}/_SUCCESS"):
+        if landed is None:
+            add(keys)
+            return set()
+        add(index_entries(landed, key))  # a table that landed before it had an index
+    parts = [r[0] for r in keys.select("part").distinct().collect()]
+    index = spark.read.schema(keys.schema).parquet(index_path).filter(F.col("part").isin(parts))
+    found = index.join(keys.select("key_hash").distinct(), "key_hash", "left_semi").select(*keys.columns)
+    dates = _dates(found)
+    add(keys.subtract(found))
+    return dates
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, landed_path: str, key: str,
-                pick, staging_root: str) -> tuple[DataFrame, DataFrame]:
+                pick, staging_root: str) -> tuple[DataFrame, set[dt.date | None]]:
     """Merge ``batch`` into the table at ``landed_path`` by ``key``.
 
     Returns the table and the dates the batch changed: its own, and those its keys had
-    before. Earlier rows are searched in the whole table, by key and date only.
+    before. Only these dates are read and replaced.
     """
     batch = batch.filter(F.col(key).isNotNull())
-    schema = pick(batch).schema
-    dates = batch.select(PARTITION)
     merged = pick(batch)
-    if EstateSource(spark, "/").exists_path(landed_path):
-        landed = read_landed(spark, landed_path, schema, key)
-        dates = dates.union(landed.join(batch.select(key).distinct(), key, "left_semi").select(PARTITION))
-        old = landed.join(dates.distinct(), PARTITION, "left_semi")
+    schema = merged.schema
+    exists = EstateSource(spark, "/").exists_path(landed_path)
+    landed = read_landed(spark, landed_path, schema, key) if exists else None
+    staged = f"{staging_root}/{uuid.uuid4().hex}"
+    keys = stored(index_entries(batch, key), staged)
+    dates = _dates(keys) | _earlier_dates(spark, landed, keys, key, f"{landed_path.rstrip('/')}_keys")
+    if landed is not None:
+        old = on_dates(landed, dates)
         merged = pick(old.unionByName(batch.select(*old.columns)))
-    changed = f"{staging_root}/{uuid.uuid4().hex}"
-    dates.distinct().write.parquet(changed)  # the table they are read from is about to change
-    dates = spark.read.schema(dates.schema).parquet(changed)
     replace_dates(spark, merged, dates, landed_path, staging_root)
+    remove_own_folder(spark, staged)
     return read_landed(spark, landed_path, schema, key), dates
 
 

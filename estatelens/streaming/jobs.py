@@ -72,7 +72,7 @@ def run_workload_stream(spark: SparkSession, stream_src: str, out: str,
     def batch(df: DataFrame, epoch: int) -> None:
         rows = df.withColumn("start_date", F.to_date("start_time"))
         table, dates = landing.merge_batch(spark, rows, landed, "query_id", final_statements, f"{out}/staging/{epoch}")
-        touched = table.join(dates, "start_date", "left_semi")
+        touched = landing.on_dates(table, dates)
         fresh = hourly_workload(touched.drop("start_date")).withColumn(
             "start_date", F.to_date("window_start"))
         landing.replace_dates(spark, fresh, dates, result, f"{out}/staging/{epoch}")
@@ -96,7 +96,7 @@ def run_read_heat_stream(spark: SparkSession, stream_src: str, out: str, params:
                     .withColumn("key", F.concat_ws("#", "query_id", F.col("pos").cast("string"))))
         table, dates = landing.merge_batch(spark, elements, landed, "key", lambda d: d.dropDuplicates(["key"]),
                                            f"{out}/staging/{epoch}")
-        touched = table.join(dates, "start_date", "left_semi")
+        touched = landing.on_dates(table, dates)
         fresh = (touched.groupBy("object_name", "object_domain", F.col("start_date").alias("read_date"))
                  .agg(F.count(F.lit(1)).alias("n_reads"),
                       F.countDistinct("user_name").alias("n_distinct_readers"),

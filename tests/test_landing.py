@@ -1,6 +1,7 @@
 """Landing is idempotent and split-invariant; bad rows go to quarantine."""
 
 import datetime as dt
+import pathlib
 
 from estatelens.plans import landing
 from estatelens.sources import EstateSource
@@ -78,3 +79,37 @@ def test_a_bad_batch_landed_twice_is_quarantined_once(spark, scratch):
     for _ in range(2):
         assert _land(spark, bad, scratch).count() == 0
     assert spark.read.parquet(f"{scratch}/q").count() == 2
+
+
+def test_a_batch_reads_only_the_index_parts_and_dates_of_its_keys(spark, scratch):
+    days = [DAY + dt.timedelta(days=d) for d in range(4)]
+    ids = [f"s{i}" for i in range(40)]
+    _land(spark, [(q, days[i % 4], None, "RUNNING", 1) for i, q in enumerate(ids)], scratch)
+    # "s0" lies on the first day and is to move to the second; all other files become unreadable.
+    part = spark.sql(f"select pmod(xxhash64('s0'), {landing.INDEX_PARTS})").first()[0]
+    needed = {f"part={part}", f"start_date={days[0].date()}", f"start_date={days[1].date()}"}
+    spoiled = [f for table in ("t", "t_keys") for f in pathlib.Path(scratch, table).glob("*/*.parquet") if f.parent.name not in needed]
+    kept = {f: f.read_bytes() for f in spoiled}
+    for f in spoiled:
+        f.write_bytes(b"unreadable on purpose")
+        f.with_name(f".{f.name}.crc").unlink(missing_ok=True)
+    _land(spark, [("s0", days[1], days[1], "SUCCESS", 2)], scratch)
+    for f, data in kept.items():
+        f.write_bytes(data)
+    got = {r.query_id: r.start_time for r in landing.read_landed(spark, f"{scratch}/t", f"{SCHEMA}, start_date date", "query_id").collect()}
+    assert got == {q: days[i % 4] for i, q in enumerate(ids)} | {"s0": days[1]}
+
+
+def test_statements_without_a_start_keep_their_place(spark, scratch):
+    _land(spark, [("a", None, None, "RUNNING", 1), ("b", None, None, "RUNNING", 1)], scratch)
+    _land(spark, [("c", None, None, "RUNNING", 1)], scratch)
+    got = _land(spark, [("a", DAY, DAY, "SUCCESS", 1), ("b", DAY, DAY, "SUCCESS", 1), ("c", DAY, DAY, "SUCCESS", 1)], scratch)
+    assert sorted((r.query_id, r.start_time) for r in got.collect()) == [(q, DAY) for q in "abc"]
+
+
+def test_a_table_without_an_index_gets_one(spark, scratch):
+    _land(spark, [("a", DAY, None, "RUNNING", 1)], scratch)
+    pathlib.Path(scratch, "t_keys").rename(f"{scratch}/set_aside")
+    late = DAY + dt.timedelta(days=1)
+    got = _land(spark, [("a", late, late, "SUCCESS", 2)], scratch)
+    assert [(r.query_id, r.start_time) for r in got.collect()] == [("a", late)]
