@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.functions.columns import count_if, not_true, utc_date
+from estatelens.functions.percentiles import exact_percentiles
 from estatelens.operators.constructs import (
     LAKEHOUSE_CONSTRUCTS, LAKEHOUSE_TYPE_CONSTRUCTS, PREFILTERS, WAREHOUSE_CONSTRUCTS,
     construct_flag,
@@ -82,6 +83,18 @@ def query_workload_rollup(statements: DataFrame, params: CollectionParams) -> Da
     )
 
 
+def exact_workload_rollup(statements: DataFrame, params: CollectionParams) -> DataFrame:
+    """The daily workload with exact percentiles, for groups too large for approximate ones to settle a dispute."""
+    keys = ["warehouse_name", "query_type", "usage_date"]
+    rollup = query_workload_rollup(statements, params)
+    s = user_statements(in_window(statements, params)).withColumn("usage_date", utc_date("start_time"))
+    exact = exact_percentiles(s, keys, {"p95_elapsed_ms": ("total_elapsed_time", 0.95), "p50_bytes_scanned": ("bytes_scanned", 0.5),
+                                        "p95_bytes_scanned": ("bytes_scanned", 0.95)})
+    same = [rollup[k].eqNullSafe(exact[k]) for k in keys]
+    return rollup.join(exact, same, "left").select(*[exact[c] if c in exact.columns and c not in keys else rollup[c]
+                                                     for c in rollup.columns])
+
+
 def query_workload_rollup_compute(statements: DataFrame, params: CollectionParams) -> DataFrame:
     """Daily workload per compute type, warehouse id and statement type."""
     s = in_window(statements, params)

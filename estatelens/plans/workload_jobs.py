@@ -30,6 +30,13 @@ def query_workload_rollup(spark: SparkSession, root: str,
     return workload.query_workload_rollup(ctx.statements(ROLLUP_COLUMNS), ctx.params)
 
 
+def exact_workload_rollup(spark: SparkSession, root: str,
+                          params: CollectionParams | None = None) -> DataFrame:
+    """Daily workload per warehouse and statement type, with exact percentiles."""
+    ctx = JobContext.open(spark, root, params)
+    return workload.exact_workload_rollup(ctx.statements(ROLLUP_COLUMNS), ctx.params)
+
+
 def query_workload_rollup_compute(spark: SparkSession, root: str,
                                   params: CollectionParams | None = None) -> DataFrame:
     """Daily workload per compute type, warehouse id and statement type."""
