@@ -101,6 +101,10 @@ class Scope:
     def empty(self) -> bool:
         return not self.databases and not self.pairs
 
+    def names(self, database: str) -> bool:
+        """The scope holds the database or one of its schemas."""
+        return database in self.databases or any(database == d for d, _ in self.pairs)
+
     def predicate(self, db: Column, schema: Column | None = None) -> Column:
         """Row is in scope. Without a schema column a pair widens to its database."""
         cond = db.isin(*self.databases) if self.databases else F.lit(False)

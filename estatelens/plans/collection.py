@@ -5,15 +5,16 @@ Layout under the output root::
     raw/<evidence>/collection_id=<id>/...       evidence rows of one collection
     meta/extract_runs/collection_id=<id>/evidence=<name>/   one coverage row
     meta/collections/collection_id=<id>/        identity, window, start/finish
-    staging/<id>/final_statements/              statements deduplicated once (removed
-                                                when the collection finishes)
+    staging/<id>/<run>/                         statements deduplicated once, and evidence read
+                                                by database (removed when the run finishes)
 
 Statement evidence (ten tables) all read one deduplicated, projected copy of
 the statement history written once per collection: the shuffle on query_id
 happens once, and statement text is reduced to construct flags before it.
 Every evidence write replaces only its own collection partition, so a rerun
 or a resume never doubles rows. A source that cannot be read gives an
-``unavailable`` coverage row, never an empty table read as zero.
+``unavailable`` coverage row, never an empty table read as zero. A source that is
+delivered by database gives ``partial`` evidence when some databases cannot be read.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ from estatelens.operators import catalog, concurrency, state, usage, workload
 from estatelens.operators.workload import with_construct_flags
 from estatelens.params import CollectionParams
 from estatelens.plans.context import STATEMENT_COLUMNS, JobContext
-from estatelens.session import remove_own_folder
+from estatelens.session import remove_own_folder, stored
 from estatelens.sources import SourceUnavailable
 
 RUN_SCHEMA = StructType([
@@ -68,6 +69,7 @@ class Evidence:
     min_profile: str = "standard"
     scope_cols: tuple[str, ...] = ()  # (database column[, schema column]) of the output
     scope_events: bool = False  # its source events are restricted before they are aggregated
+    by_database: bool = False  # no row draws on two databases, so its source may come one database at a time
 
     @property
     def scoped(self) -> bool:
@@ -120,6 +122,42 @@ class Builder:
         return self._statements
 
 
+class PartBuilder(Builder):
+    """Inputs of an evidence that reads one database of its source."""
+
+    def __init__(self, whole: Builder, source: str, database: str):
+        super().__init__(whole.ctx, whole.staging, whole.landed_statements, whole.scope)
+        self.source, self.database = source, database
+
+    def table(self, name: str) -> DataFrame:
+        return self.ctx.source.part(name, self.database) if name == self.source else self.ctx.table(name)
+
+
+def _reason(exc: Exception) -> str:
+    return "".join(traceback.format_exception_only(type(exc), exc)).strip()
+
+
+def build_by_database(e: Evidence, builder: Builder, databases: Sequence[str], parallel: int) -> tuple[DataFrame, str, str | None]:
+    """The evidence of every database that can be read, its status, and why others could not.
+
+    Each database is built and written on its own, so one that fails while it is read
+    costs only its own rows. Databases outside the scope are not read at all.
+    """
+    def attempt(i: int, database: str) -> DataFrame | Exception:
+        try:
+            return stored(e.build(PartBuilder(builder, e.sources[0], database)), f"{builder.staging}/{e.name}/{i}")
+        except Exception as exc:  # one database must not sink the others
+            return exc
+
+    with concurrent.futures.ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        parts = dict(zip(databases, pool.map(attempt, range(len(databases)), databases)))
+    rows, failed, status = catalog.walk_union(parts, e.scope_cols[0])
+    why = "; ".join(f"{d}: {_reason(parts[d]).splitlines()[0]}" for d in failed)
+    if rows is None:
+        raise RuntimeError(f"no database could be read: {why}")
+    return rows, status, f"not read: {why}" if failed else None
+
+
 class EmptyBuilder(Builder):
     """Inputs with the declared source schemas and no rows.
 
@@ -183,7 +221,7 @@ MANIFEST: list[Evidence] = [
              lambda b: usage.warehouse_metering_window(b.table("warehouse_metering"), b.params)),
     Evidence("copy_history_daily", ("copy_history",),
              lambda b: usage.copy_history_daily(b.table("copy_history"), b.params),
-             scope_cols=("table_catalog", "table_schema")),
+             scope_cols=("table_catalog", "table_schema"), by_database=True),
     Evidence("job_run_rollup", ("job_run_timeline",),
              lambda b: usage.job_run_rollup(b.table("job_run_timeline"), b.params)),
     Evidence("service_usage", ("audit_log",),
@@ -197,7 +235,7 @@ MANIFEST: list[Evidence] = [
              window=None),
     Evidence("catalog_snapshot", ("catalog_tables",),
              lambda b: catalog.catalog_snapshot(b.table("catalog_tables")), window=None,
-             min_profile="lite", scope_cols=("table_catalog", "table_schema")),
+             min_profile="lite", scope_cols=("table_catalog", "table_schema"), by_database=True),
 ]
 
 
@@ -314,7 +352,7 @@ def collect(spark: SparkSession, root: str, out_root: str,
         done = {r["evidence"] for r in coll.runs().filter(F.col("status") == "complete")
                 .select("evidence").collect()}
     scope = scope or catalog.Scope()
-    builder = Builder(ctx, f"{coll.out}/staging/{coll.id}", landed_statements, scope)
+    builder = Builder(ctx, f"{coll.out}/staging/{coll.id}/{uuid.uuid4().hex}", landed_statements, scope)
     todo = [e for e in manifest if e.name not in done]
     if any("query_history" in e.sources for e in todo) and (
             landed_statements or ctx.source.exists("query_history")):
@@ -334,12 +372,19 @@ def collect(spark: SparkSession, root: str, out_root: str,
             return
         try:
             # A landed statement table stands in for the raw statement history.
-            missing = [s for s in e.sources
-                       if not (s == "query_history" and landed_statements) and not ctx.source.exists(s)]
+            databases = ctx.source.parts(e.sources[0]) if e.by_database and not ctx.source.exists(e.sources[0]) else []
+            missing = [s for s in e.sources if not databases
+                       and not (s == "query_history" and landed_statements) and not ctx.source.exists(s)]
             if missing:
                 raise SourceUnavailable(",".join(missing))
             obs = Observation(f"rows_{e.name}_{uuid.uuid4().hex[:8]}")
-            df = e.build(builder)
+            status = "complete"
+            if databases:
+                inside = [d for d in databases if scope.empty or scope.names(d)]
+                df, status, run["error_detail"] = build_by_database(e, builder, inside, parallel)
+                run["retryable"] = status == "partial"
+            else:
+                df = e.build(builder)
             if e.scope_cols:
                 df = catalog.scope_filter(df, scope, *e.scope_cols)
             elif not e.scoped and not scope.empty:
@@ -348,12 +393,11 @@ def collect(spark: SparkSession, root: str, out_root: str,
             (df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite")
                .option("partitionOverwriteMode", "dynamic").partitionBy("collection_id")
                .parquet(coll.raw_path(e.name)))
-            run.update(status="complete", rows_written=int(obs.get["n"]))
+            run.update(status=status, rows_written=int(obs.get["n"]))
         except SourceUnavailable as exc:
             run.update(status="unavailable", error_detail=f"source not readable: {exc}")
         except Exception as exc:  # one evidence must not sink the others
-            detail = "".join(traceback.format_exception_only(type(exc), exc)).strip()
-            run.update(status="failed", error_detail=detail, retryable=True)
+            run.update(status="failed", error_detail=_reason(exc), retryable=True)
         run["finished_at"] = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         coll._write_run(run)
 
@@ -362,9 +406,8 @@ def collect(spark: SparkSession, root: str, out_root: str,
     with concurrent.futures.ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         for f in [pool.submit(run_one, e) for e in todo]:
             f.result()
-    if builder._statements is not None and not landed_statements:
-        # The deduplicated copy was this run's own scratch; every evidence is written.
-        remove_own_folder(spark, builder.staging)
+    # Deduplicated statements and parts by database were this run's own scratch; every evidence is written.
+    remove_own_folder(spark, builder.staging)
     coll._write_collection(ctx.params, started,
                            dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     return coll

@@ -36,6 +36,20 @@ class EstateSource:
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(hpath)
 
+    def parts(self, name: str) -> list[str]:
+        """Databases of a source that is delivered one database at a time.
+
+        Where only each database's own catalog can be read, a source is the folder
+        ``<root>/<name>/`` with one ``<database>.parquet`` each, instead of one table.
+        """
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
+        return sorted(f.removesuffix(".parquet") for f in found if f.endswith(".parquet") and f[0] not in "._")
+
+    def part(self, name: str, database: str) -> DataFrame:
+        return self.spark.read.schema(self.schemas[name]).parquet(f"{self.root}/{name}/{database}.parquet")
+
     def table(self, name: str) -> DataFrame:
         if name not in self.schemas:
             raise KeyError(f"no declared schema for source {name!r}")

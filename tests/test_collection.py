@@ -176,3 +176,38 @@ def test_a_rerun_without_its_source_leaves_no_old_rows(spark, small_root, scratc
     again = collection.collect(spark, f"{scratch}/no_sources", scratch, manifest=manifest, collection_id=first.id)
     assert [r["status"] for r in again.runs().collect()] == ["unavailable"]
     assert again.evidence("copy_history_daily").count() == 0
+
+
+def test_a_database_that_cannot_be_read_costs_only_its_own_rows(spark, small_root, scratch):
+    from estatelens.operators import catalog
+    from estatelens.sources import EstateSource
+
+    tables = EstateSource(spark, small_root).table("catalog_tables")
+    databases = sorted(r[0] for r in tables.select("table_catalog").distinct().collect())
+    for d in databases:
+        tables.filter(tables.table_catalog == d).write.parquet(f"{scratch}/sources/catalog_tables/{d}.parquet")
+    manifest = [e for e in collection.MANIFEST if e.by_database]
+
+    def collected(out, **options):
+        coll = collection.collect(spark, f"{scratch}/sources", f"{scratch}/{out}", manifest=manifest, **options)
+        runs = {r["evidence"]: r for r in coll.runs().collect()}
+        assert runs["copy_history_daily"]["status"] == "unavailable"
+        return runs["catalog_snapshot"], sorted(map(str, coll.evidence("catalog_snapshot").collect())), coll.id
+
+    whole = collection.collect(spark, small_root, f"{scratch}/whole", manifest=manifest).evidence("catalog_snapshot").collect()
+    run, rows, _ = collected("all")
+    assert run["status"] == "complete" and rows == sorted(map(str, whole))
+
+    for name in os.listdir(f"{scratch}/sources/catalog_tables/{databases[0]}.parquet"):  # unreadable on purpose
+        with open(f"{scratch}/sources/catalog_tables/{databases[0]}.parquet/{name}", "wb") as f:
+            f.write(b"unreadable")
+    run, rows, first = collected("some")
+    assert (run["status"], run["retryable"], run["rows_written"]) == ("partial", True, len(rows))
+    assert databases[0] in run["error_detail"] and databases[1] not in run["error_detail"]
+    assert rows == sorted(str(r) for r in whole if r["table_catalog"] != databases[0])
+    assert not os.path.exists(f"{scratch}/some/staging/{first}") or not os.listdir(f"{scratch}/some/staging/{first}")
+    run, rows, _ = collected("scoped", scope=catalog.Scope.parse([databases[1]]))
+    assert run["status"] == "complete" and rows == sorted(str(r) for r in whole if r["table_catalog"] == databases[1])
+    # In the folder of the first whole collection: its rows must not stand in for the failed run's.
+    run, rows, _ = collected("all", scope=catalog.Scope.parse([databases[0]]))
+    assert run["status"] == "failed" and rows == []
