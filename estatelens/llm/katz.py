@@ -91,7 +91,7 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _request(part: int, block: int, keys, counts, extra=b"") -> dict:
-    return {"part": part, "block": block, "keys": _pack_keys(keys), "counts": pack(counts.astype("<u4")), "extra": extra}
+    return {"part": part, "block": block, "keys": _pack_keys(keys), "counts": pack(counts.astype("<i8")), "extra": extra}
 
 
 def _rows(rows: list[dict], like: str) -> pa.RecordBatch:
@@ -103,7 +103,7 @@ def _rows(rows: list[dict], like: str) -> pa.RecordBatch:
 def _sum_requests(table: pa.Table) -> tuple:
     """(distinct keys, their summed counts, each request's places among the keys)."""
     asked = [_unpack_keys(k) for k in table["keys"].to_pylist()]
-    counts = np.concatenate([unpack(c, "<u4") for c in table["counts"].to_pylist()])
+    counts = np.concatenate([unpack(c, "<i8") for c in table["counts"].to_pylist()])
     keys, first, places = np.unique(np.concatenate(asked), return_index=True, return_inverse=True)
     return (keys, np.bincount(places, counts, len(keys)).astype(np.int64), first,
             np.split(places, np.cumsum([len(a) for a in asked])[:-1]))
@@ -113,7 +113,7 @@ def _count_words(table: pa.Table) -> pa.Table:
     """Training count of each word asked for, and its number within the part."""
     keys, counts, _, places = _sum_requests(table)
     part = table["part"][0].as_py()
-    rows = [{"part": part, "block": block, "reply": pack(counts[at].astype("<u4")), "extra": pack(at.astype("<u4"))}
+    rows = [{"part": part, "block": block, "reply": pack(counts[at]), "extra": pack(at.astype("<u4"))}
             for block, at in zip(table["block"].to_pylist(), places)]
     rows.append({"part": part, "block": -1, "sums": [len(keys), int((counts > 0).sum()), int(counts.sum())]})
     return pa.Table.from_batches([_rows(rows, _REPLY)])
@@ -125,7 +125,7 @@ class _Block:
     def __init__(self, row: dict, offsets: np.ndarray):
         self.row, self.size = row, int(offsets[-1])
         answers = sorted(row["word_replies"], key=lambda r: r["part"])
-        self.counts = np.concatenate([unpack(r["reply"], "<u4") for r in answers]).astype(np.int64)
+        self.counts = np.concatenate([unpack(r["reply"], "<i8") for r in answers])
         self.ids = np.concatenate([unpack(r["extra"], "<u4") + np.uint64(offsets[r["part"]]) for r in answers])
         self.tokens = unpack(row["tokens"], "<u4")
         self.sizes = np.array(row["sizes"])
@@ -145,6 +145,13 @@ def _ranges(keys: np.ndarray, parts: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
+def _by_part(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part that occurs, with the places where it does; parts that nothing asks get no request."""
+    order = np.argsort(part, kind="stable")
+    parts, starts = np.unique(part[order], return_index=True)
+    return zip(parts.tolist(), np.split(order, starts[1:]))
+
+
 def discounts(pairs_with_count: np.ndarray) -> np.ndarray:
     """Good-Turing factors for counts 1 to MAX_DISCOUNTED; (r - 0.5) / r where the counts of counts give none."""
     k, n = MAX_DISCOUNTED, pairs_with_count.astype(float)
@@ -174,8 +181,8 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str =
             for row in _one_by_one(batch):
                 keys, tokens = _unpack_keys(row["words"]), unpack(row["tokens"], "<u4")
                 counts = np.bincount(tokens[np.repeat(row["trained"], row["sizes"])], minlength=len(keys))
-                part = _ranges(keys, word_parts)
-                yield _rows([_request(p, row["block"], keys[part == p], counts[part == p]) for p in range(word_parts)], _REQUEST)
+                yield _rows([_request(p, row["block"], keys[own], counts[own])
+                             for p, own in _by_part(_ranges(keys, word_parts))], _REQUEST)
 
     def answered(frame: DataFrame, replies: DataFrame, name: str) -> DataFrame:
         grouped = (replies.filter("block >= 0").groupBy("block")
@@ -183,9 +190,9 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str =
         return frame.join(grouped, "block")
 
     words = written(blocks.mapInArrow(ask_words, _REQUEST).groupBy("part").applyInArrow(_count_words, _REPLY), "word_counts")
-    sums = sorted(words.filter("block < 0").select("part", "sums").collect())
-    offsets = np.cumsum([0, *[r["sums"][0] for r in sums]])
-    known_words, total = sum(r["sums"][1] for r in sums), sum(r["sums"][2] for r in sums)
+    sums = dict(words.filter("block < 0").select("part", "sums").collect())
+    offsets = np.cumsum([0, *[sums[p][0] if p in sums else 0 for p in range(word_parts)]])
+    known_words, total = sum(s[1] for s in sums.values()), sum(s[2] for s in sums.values())
     denominator = total + known_words + 1
     size = int(offsets[-1])
 
@@ -195,16 +202,15 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str =
                 block = _Block(row, offsets)
                 keys, first, places, part = block.pair_parts(pair_parts)
                 counts = np.bincount(places[np.repeat(row["trained"], row["sizes"])], minlength=len(keys))
-                follower = block.counts[block.tokens[first]].astype("<u4")
-                for p in range(pair_parts):
-                    own = part == p
+                follower = block.counts[block.tokens[first]]
+                for p, own in _by_part(part):
                     yield _rows([_request(p, row["block"], keys[own], counts[own], pack(follower[own]))], _REQUEST)
 
     def count_pairs(table: pa.Table) -> pa.Table:
         keys, counts, first, places = _sum_requests(table)
-        follower = np.concatenate([unpack(e, "<u4") for e in table["extra"].to_pylist()])[first].astype(np.int64)
+        follower = np.concatenate([unpack(e, "<i8") for e in table["extra"].to_pylist()])[first]
         part = table["part"][0].as_py()
-        rows = [{"part": part, "block": block, "reply": pack(counts[at].astype("<u4")), "extra": None}
+        rows = [{"part": part, "block": block, "reply": pack(counts[at]), "extra": None}
                 for block, at in zip(table["block"].to_pylist(), places)]
         of_count = np.bincount(np.minimum(counts, MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3)[1:MAX_DISCOUNTED + 2]
         # Per first word: how many successors have each low count, and the summed weight of all of them.
@@ -251,7 +257,7 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str =
         out = []
         for row in rows:
             if row["block"] >= 0:
-                at, counts = unpack(row["keys"], "<u4"), unpack(row["counts"], "<u4").astype(float)
+                at, counts = unpack(row["keys"], "<u4"), unpack(row["counts"], "<i8").astype(float)
                 # A context whose successors are all frequent frees nothing; one extra count is set apart for the rest.
                 spare = (freed[at] <= 0) & (counts > 0)
                 weight = np.where(counts > 0, (freed[at] + spare) / np.maximum(counts + spare, 1), 1.0)
@@ -269,8 +275,9 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str =
                 block = _Block(row, offsets)
                 keys, _, places, part = block.pair_parts(pair_parts)
                 together = np.empty(len(keys))
+                own = dict(_by_part(part))
                 for r in row["pair_replies"]:
-                    together[part == r["part"]] = unpack(r["reply"], "<u4")
+                    together[own[r["part"]]] = unpack(r["reply"], "<i8")
                 answers = sorted(row["weight_replies"], key=lambda r: r["part"])
                 backoff = np.concatenate([unpack(r["reply"], "<f8") for r in answers])[block.before]
                 spare = np.concatenate([unpack(r["extra"], "u1") for r in answers])[block.before]

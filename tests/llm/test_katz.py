@@ -62,3 +62,14 @@ def test_empty_table_and_no_training(spark):
     assert katz.score(docs.limit(0), F.lit(True)).count() == 0
     got = sorted((r.n_tokens, r.n_known, r.score) for r in katz.score(docs, F.lit(None).cast("boolean")).collect())
     assert got == [(1, 0, 0.0), (3, 0, 0.0)]
+
+
+def test_counts_above_32_bits_add_up():
+    word, other = katz.np.uint64(5), katz.np.uint64(9)
+    asked = [(0, [word, other], [3_000_000_000, 1]), (1, [word], [2_500_000_000])]
+    requests = katz.pa.Table.from_batches([katz._rows(
+        [katz._request(0, block, katz.np.array(keys), katz.np.array(counts)) for block, keys, counts in asked], katz._REQUEST)])
+    answers = {r["block"]: r for r in katz._count_words(requests).to_pylist()}
+    assert katz.unpack(answers[0]["reply"], "<i8").tolist() == [5_500_000_000, 1]
+    assert katz.unpack(answers[1]["reply"], "<i8").tolist() == [5_500_000_000]
+    assert answers[-1]["sums"] == [2, 2, 5_500_000_001]
