@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|[!?/][^>]*+>)""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 # Elements whose content is never shown as text.
 HIDDEN = frozenset("script style noscript template svg head title iframe object select button textarea".split())
@@ -41,19 +41,26 @@ CONTAINERS = frozenset("html body main article section div nav aside header foot
 # Elements that are blocks themselves.
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre address figcaption summary legend caption option hr".split())
 
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+SENTENCE_ENDS = ".!?…\"'”»"
+
 # Log-odds of content for elements around a block.
 TAG_SCORES = {"article": 6.0, "main": 4.0, "nav": -12.0, "footer": -12.0, "aside": -12.0, "form": -12.0, "header": -5.0}
 # Words in class, id and role names.
 GOOD_NAMES = frozenset("article content post story entry main body text".split())
 BAD_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments contentinfo cookie "
-                      "cookies copyright disclaimer footer form header login menu nav navbar navigation newsletter notice "
-                      "notices popup promo promoted recommended related search share sharing sidebar signup social sponsor "
-                      "sponsored subscribe toolbar widget".split())
+                      "cookies copyright disclaimer discussion footer form header login menu nav navbar navigation newsletter "
+                      "notice notices popup promo promoted recommended related replies respond responses search share sharing "
+                      "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Of these, what readers write: no section of an article is about it.
+READERS = frozenset("comment comments discussion replies respond responses".split())
 GOOD_NAME, BAD_NAME = 3.0, -12.0
 SAME_CONTAINER, NEXT_BLOCK = 2.0, 1.0
 # Text beside a container that shows it is no wrapper: any in an article or main element, so many
 # characters under a good name, or this share of the container's own text.
 NAMED_BESIDE, SHARE_BESIDE = 150, 0.2
+# A list that follows so many characters of sentences in their own container belongs to them, links or not.
+LIST_AFTER, LIST_SCORE = 150, 6.0
 
 
 @dataclass
@@ -63,6 +70,8 @@ class _Element:
     depth: int
     parent: "_Element | None" = None
     score: float = 0.0  # with all elements around it
+    topics: frozenset[str] = frozenset()  # words of its id that may also be what it is about
+    by_id: float = 0.0  # the part of ``own`` that its id gives
 
 
 @dataclass
@@ -80,12 +89,22 @@ class _Block:
         return max(len(self.text()) - self.linked, 0)
 
 
-def _name_score(attributes: str) -> float:
-    score = 0.0
-    for groups in _NAMES.findall(attributes):
-        names = set(re.split(r"[^a-z]+", "".join(groups).lower()))
-        score += BAD_NAME if names & BAD_NAMES else GOOD_NAME if names & GOOD_NAMES else 0.0
-    return score
+def _words(text: str) -> frozenset[str]:
+    return frozenset(re.split(r"[^a-z]+", text.lower())) - {""}
+
+
+def _name_scores(attributes: str) -> tuple[float, float, frozenset[str]]:
+    """Scores of the class and role names and of the id, and the id's words."""
+    names_score = id_score = 0.0
+    id_words = frozenset()
+    for kind, *values in _NAMES.findall(attributes):
+        names = _words("".join(values))
+        score = BAD_NAME if names & BAD_NAMES else GOOD_NAME if names & GOOD_NAMES else 0.0
+        if kind.lower() == "id":
+            id_score, id_words = score, names
+        else:
+            names_score += score
+    return names_score, id_score, id_words
 
 
 def read_blocks(page: str) -> list[_Block]:
@@ -113,31 +132,54 @@ def read_blocks(page: str) -> list[_Block]:
         elif tag == "br":
             block.parts.append(" ")
         elif tag in CONTAINERS or tag in BLOCKS:
-            links, score = 0, 0.0
+            links, score, by_id, id_words = 0, 0.0, 0.0, frozenset()
             if tag in CONTAINERS and closing:
                 open_element = home
                 while open_element.parent and open_element.tag != tag:
                     open_element = open_element.parent
                 home = open_element.parent or home
             elif not closing:
-                score = _name_score(attributes) if attributes else 0.0
+                if attributes:
+                    score, by_id, id_words = _name_scores(attributes)  # the id of a block is a link target only
                 if tag in CONTAINERS:
-                    home, score = _Element(tag, TAG_SCORES.get(tag, 0.0) + score, home.depth + 1, home), 0.0
+                    topics = frozenset() if id_words & READERS else id_words
+                    home, score = _Element(tag, TAG_SCORES.get(tag, 0.0) + score + by_id, home.depth + 1, home,
+                                           topics=topics, by_id=by_id), 0.0
                     elements.append(home)
             block = _Block(home, "" if closing else tag, score)
             blocks.append(block)
     say(page[at:])
     blocks = [b for b in blocks if b.text()]
     wrappers = _wrappers(elements, blocks)
+    headed, begun = set(), set()  # elements whose first block is a heading that repeats their id
+    for block in blocks:
+        if id(block.home) not in begun and block.tag in HEADINGS and block.home.topics & _words(block.text()):
+            headed.add(id(block.home))
+        begun.add(id(block.home))
     for element in elements[1:]:
         around = element.parent.score
         own = 0.0 if id(element) in wrappers else element.own
         if element.tag == "header" and around > 0 and own:
             own -= TAG_SCORES["header"]  # an article's own heading
+        if id(element) in headed and around > 0 and own:
+            own -= element.by_id  # a section of the article; its id says what it is about
         element.score = around + own
+    _keep_lists(blocks)
     return blocks
 
 
+def _keep_lists(blocks: list[_Block]) -> None:
+    """Raise the score of lists that follow sentences in the same container, such as an article's sources."""
+    said: dict[int, int] = {}
+    for block in blocks:
+        home = block.home
+        around = home.parent
+        if home.tag in ("ul", "ol") and around.tag not in ("", "html", "body") and said.get(id(around), 0) >= LIST_AFTER:
+            block.score += LIST_SCORE
+        elif block.text()[-1] in SENTENCE_ENDS:
+            said[id(home)] = said.get(id(home), 0) + block.unlinked()
+
+
 def _wrappers(elements: list[_Element], blocks: list[_Block]) -> set[int]:
     """Ids of the elements with a negative score that only wrap the page's content.
 
@@ -185,8 +227,8 @@ def _log_odds(block: _Block) -> float:
     words = text.count(" ") + 1
     score = block.home.score + block.score - 1.0 + 0.7 * math.log1p(words / 4)
     score -= 5.0 * min(block.linked / len(text), 1.0)
-    score += 0.8 * (text[-1] in ".!?…\"'”»")
-    return score + 1.0 * (block.tag in ("h1", "h2", "h3"))
+    score += 0.8 * (text[-1] in SENTENCE_ENDS)
+    return score + 1.0 * (block.tag in HEADINGS[:3])
 
 
 def _distance(a: _Element, b: _Element) -> int:

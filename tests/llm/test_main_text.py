@@ -52,6 +52,28 @@ def test_comments_longer_than_the_article_stay_out(article):
     assert main_text.extract(page) == STORY
 
 
+@pytest.mark.parametrize("inner, kept", [
+    ("<section id='search'><h2>Search</h2><p>How the index finds a page.</p></section>", "Search\n\nHow the index finds a page."),
+    ("<h2 id='related-work'>Related work</h2><p data-id='share'>A share of it is new.</p>", "Related work\n\nA share of it is new."),
+    ("<div id='comments'><h2>Comments</h2><p>I think that this is a good article.</p></div>", ""),
+    ("<div id='search'><p>Type a word to find pages.</p></div>", ""),
+    ("<div class='user-responses'><p>I think that this is a good article.</p><p>So do I.</p></div>", ""),
+])
+def test_names_inside_an_article(inner, kept):
+    assert main_text.extract(f"<body>{MENU}<article><p>{STORY}</p>{inner}</article></body>") == f"{STORY}\n\n{kept}".strip()
+
+
+def test_comments_and_sources_without_an_article_element():
+    sources = "<ul><li><a href=/1>Town report</a></li><li><a href=/2>River survey</a></li></ul>"
+    responses = "<div class='user-responses'><p>I think that this is a good article.</p></div>"
+    page = f"<body>{MENU}<div><p>{STORY}</p>{sources}</div>{responses}<ul><li><a href=/>Home</a></li></ul></body>"
+    assert main_text.extract(page) == f"{STORY}\n\nTown report\n\nRiver survey"
+
+
+def test_a_very_long_page_is_read_whole():
+    assert main_text.extract(f"<body>{MENU}<article>{f'<p>{STORY}</p>' * 2000}</article></body>") == "\n\n".join([STORY] * 2000)
+
+
 def test_a_footer_longer_than_the_article_stays_out():
     assert main_text.extract(f"<body><article><h1>Bridge opened.</h1></article><footer><p>{STORY}</p></footer></body>") == "Bridge opened."
 
