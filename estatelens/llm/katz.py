@@ -34,7 +34,7 @@ from estatelens.llm.token_hashes import mix, slices, word_hashes
 
 MAX_DISCOUNTED = 5     # counts above this are taken at face value
 KEYS_PER_PART = 2_000_000
-BLOCK_BYTES = 12 << 20  # of text
+BLOCK_BYTES = 8 << 20   # of text
 _END = np.uint64(0x5EED_0F_7E87)
 
 _REQUEST = "part int, block long, keys binary, counts binary, extra binary"
