@@ -101,11 +101,12 @@ def _earlier_dates(spark: SparkSession, landed: DataFrame | None, keys: DataFram
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, landed_path: str, key: str,
-                pick, staging_root: str) -> tuple[DataFrame, set[dt.date | None]]:
+                pick, staging_root: str, dates_change: bool = True) -> tuple[DataFrame, set[dt.date | None]]:
     """Merge ``batch`` into the table at ``landed_path`` by ``key``.
 
     Returns the table and the dates the batch changed: its own, and those its keys had
-    before. Only these dates are read and replaced.
+    before. Only these dates are read and replaced. Without ``dates_change``, a key counts
+    on each of its dates by itself, and the table needs no index.
     """
     batch = batch.filter(F.col(key).isNotNull())
     merged = pick(batch)
@@ -113,8 +114,11 @@ def merge_batch(spark: SparkSession, batch: DataFrame, landed_path: str, key: st
     exists = EstateSource(spark, "/").exists_path(landed_path)
     landed = read_landed(spark, landed_path, schema, key) if exists else None
     staged = f"{staging_root}/{uuid.uuid4().hex}"
-    keys = stored(index_entries(batch, key), staged)
-    dates = _dates(keys) | _earlier_dates(spark, landed, keys, key, f"{landed_path.rstrip('/')}_keys")
+    if dates_change:
+        keys = stored(index_entries(batch, key), staged)
+        dates = _dates(keys) | _earlier_dates(spark, landed, keys, key, f"{landed_path.rstrip('/')}_keys")
+    else:
+        dates = _dates(batch)
     if landed is not None:
         old = on_dates(landed, dates)
         merged = pick(old.unionByName(batch.select(*old.columns)))

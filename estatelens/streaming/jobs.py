@@ -1,7 +1,7 @@
 """Streaming maintenance of hourly workload counts and object read heat.
 
-Both streams read their history table as files arrive (one file per
-micro-batch, in file order) and use ``foreachBatch`` to:
+Both streams read their history table as files arrive, in file order, and use
+``foreachBatch`` to:
 
 1. upsert the batch into a landed table keyed by its natural key (the final
    state of a statement, or one row per access element), partitioned by
@@ -14,6 +14,9 @@ replaces rather than adds. Spark's checkpoint records which files were
 consumed; if a batch is replayed after a failure, both steps are upserts, so
 the tables end the same. Distinct counts, which streaming aggregation cannot
 keep, are recomputed from the landed rows of the touched dates.
+
+A batch rewrites every date it touches, so its size is set by bytes: a backlog of
+many small files is merged once, not once per file.
 """
 
 from __future__ import annotations
@@ -37,6 +40,7 @@ READ_HEAT = (
     "first_read timestamp, last_read timestamp, start_date date")
 STREAM_STATEMENT_COLUMNS = ["query_id", "warehouse_name", "start_time", "end_time",
                             "execution_status", "total_elapsed_time"]
+BATCH_BYTES = 1 << 30  # of files, unless a caller states a number of files
 
 
 def hourly_workload(statements: DataFrame) -> DataFrame:
@@ -48,9 +52,10 @@ def hourly_workload(statements: DataFrame) -> DataFrame:
                  F.sum("total_elapsed_time").alias("sum_elapsed_ms")))
 
 
-def _read(spark: SparkSession, stream_src: str, schema, files_per_batch: int) -> DataFrame:
+def _read(spark: SparkSession, stream_src: str, schema, files_per_batch: int | None) -> DataFrame:
     """Stream the files of a table: a folder of files, or one file picked from its folder."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option(*limit)
     if any(ch in stream_src for ch in "*?[{"):
         return reader.parquet(stream_src)
     jvm = spark.sparkContext._jvm
@@ -63,7 +68,7 @@ def _read(spark: SparkSession, stream_src: str, schema, files_per_batch: int) ->
 
 
 def run_workload_stream(spark: SparkSession, stream_src: str, out: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Consume statement files under ``stream_src`` until none are left; return the result table."""
     landed, result = f"{out}/landed_statements", f"{out}/hourly_workload"
     stream = _read(spark, stream_src, SOURCE_SCHEMAS["query_history"], files_per_batch) \
@@ -85,7 +90,7 @@ def run_workload_stream(spark: SparkSession, stream_src: str, out: str,
 
 
 def run_read_heat_stream(spark: SparkSession, stream_src: str, out: str, params: CollectionParams,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """Consume access-history files; keep object read heat for the window current."""
     landed, result = f"{out}/landed_reads", f"{out}/read_heat"
     stream = _read(spark, stream_src, SOURCE_SCHEMAS["access_history"], files_per_batch)
@@ -94,8 +99,9 @@ def run_read_heat_stream(spark: SparkSession, stream_src: str, out: str, params:
         elements = (workload.accessed_objects(df, params)
                     .withColumn("start_date", utc_date("query_start_time"))
                     .withColumn("key", F.concat_ws("#", "query_id", F.col("pos").cast("string"))))
-        table, dates = landing.merge_batch(spark, elements, landed, "key", lambda d: d.dropDuplicates(["key"]),
-                                           f"{out}/staging/{epoch}")
+        table, dates = landing.merge_batch(
+            spark, elements, landed, "key", lambda d: d.dropDuplicates(["object_name", "object_domain", "start_date", "key"]),
+            f"{out}/staging/{epoch}", dates_change=False)
         touched = landing.on_dates(table, dates)
         fresh = (touched.groupBy("object_name", "object_domain", F.col("start_date").alias("read_date"))
                  .agg(F.count(F.lit(1)).alias("n_reads"),

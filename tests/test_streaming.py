@@ -47,3 +47,15 @@ def test_first_file_with_only_old_reads(spark, small_root, scratch):
     ah.write.parquet(f"{src}/2")
     result = jobs.run_read_heat_stream(spark, f"{src}/*", f"{scratch}/out", params)
     assert _rows(result) == _rows(workload.table_read_heat(ah, params))
+
+
+def test_a_read_delivered_again_on_another_day_counts_on_both(spark, small_root, scratch):
+    ah = EstateSource(spark, small_root).table("access_history")
+    params = CollectionParams()
+    again = ah.filter("query_start_time < '2026-10-20'").limit(30).withColumn(
+        "query_start_time", F.col("query_start_time") + F.expr("interval 1 day"))
+    ah.write.parquet(f"{scratch}/src/1")
+    again.write.parquet(f"{scratch}/src/2")
+    result = jobs.run_read_heat_stream(spark, f"{scratch}/src/*", f"{scratch}/out", params, 1)
+    both = spark.read.schema(ah.schema).parquet(f"{scratch}/src/1", f"{scratch}/src/2")
+    assert _rows(result) == _rows(workload.table_read_heat(both, params))
