@@ -85,7 +85,8 @@ def _earlier_dates(spark: SparkSession, landed: DataFrame | None, keys: DataFram
     may name a date too many, never one too few.
     """
     def add(entries: DataFrame) -> None:
-        entries.repartition("part").write.mode("append").partitionBy("part").parquet(index_path)
+        # A stated number of tasks: the many small files of an index are written side by side.
+        entries.repartition(min(INDEX_PARTS, spark.sparkContext.defaultParallelism), "part").write.mode("append").partitionBy("part").parquet(index_path)
 
     if not EstateSource(spark, "/").exists_path(f"{index_path}/_SUCCESS"):
         if landed is None:

@@ -1,5 +1,7 @@
 """Streams end equal to the batch result: late rows, repeats and a restart included."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from estatelens.operators import workload
@@ -49,6 +51,17 @@ def test_first_file_with_only_old_reads(spark, small_root, scratch):
     assert _rows(result) == _rows(workload.table_read_heat(ah, params))
 
 
+def test_a_backlog_of_small_files_is_merged_once(spark, small_root, scratch):
+    source = EstateSource(spark, small_root)
+    params = CollectionParams()
+    for name, run in (("query_history", jobs.run_workload_stream),
+                      ("access_history", lambda *a: jobs.run_read_heat_stream(*a, params))):
+        source.table(name).repartition(12).write.parquet(f"{scratch}/{name}")
+        run(spark, f"{scratch}/{name}", f"{scratch}/{name}_out")
+        commits = [f for f in os.listdir(f"{scratch}/{name}_out/checkpoint/commits") if f.isdigit()]
+        assert commits == ["0"]
+
+
 def test_a_read_delivered_again_on_another_day_counts_on_both(spark, small_root, scratch):
     ah = EstateSource(spark, small_root).table("access_history")
     params = CollectionParams()
