@@ -222,8 +222,9 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str =
                      "sums": of_count.tolist()})
         return pa.Table.from_batches([_rows(rows, _REPLY)])
 
-    with_words = answered(blocks, words, "word_replies")
-    pairs = written(with_words.mapInArrow(ask_pairs, _REQUEST).groupBy("part").applyInArrow(count_pairs, _REPLY), "pair_counts")
+    # Joins shuffle every column they carry, so each step gets only those it reads.
+    with_words = answered(blocks.drop("words", "n_words", "n_tokens"), words, "word_replies")
+    pairs = written(with_words.drop("doc_ids").mapInArrow(ask_pairs, _REQUEST).groupBy("part").applyInArrow(count_pairs, _REPLY), "pair_counts")
     totals = [r["sums"] for r in pairs.filter("block < 0").select("sums").collect()]
     factors = discounts(np.sum(totals, axis=0) if totals else np.zeros(MAX_DISCOUNTED + 1))
 
@@ -266,7 +267,8 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str =
         return pa.Table.from_batches([_rows(out, _REPLY)])
 
     weights = written(
-        pairs.filter("block < 0").mapInArrow(deal_contexts, _REQUEST).unionByName(with_words.mapInArrow(ask_contexts, _REQUEST))
+        pairs.filter("block < 0").mapInArrow(deal_contexts, _REQUEST).unionByName(
+            with_words.select("block", "word_replies").mapInArrow(ask_contexts, _REQUEST))
         .groupBy("part").applyInArrow(weigh, _REPLY), "backoff_weights")
 
     def evaluate(batches):

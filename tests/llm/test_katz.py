@@ -64,6 +64,12 @@ def test_empty_table_and_no_training(spark):
     assert got == [(1, 0, 0.0), (3, 0, 0.0)]
 
 
+def test_word_lists_are_not_shuffled_again(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, "b c")], "doc_id long, text string")
+    plan = katz.score(docs, F.lit(True))._jdf.queryExecution().executedPlan().toString()
+    assert "tokens#" in plan and "words#" not in plan
+
+
 def test_counts_above_32_bits_add_up():
     word, other = katz.np.uint64(5), katz.np.uint64(9)
     asked = [(0, [word, other], [3_000_000_000, 1]), (1, [word], [2_500_000_000])]
