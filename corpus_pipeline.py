@@ -56,8 +56,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, packed as little-endian unsigned 32-bit integers."""
-    return byte_bpe.encode(docs, rank_path()).select(
+    """Token ids of each document, packed as little-endian unsigned 32-bit integers.
+
+    Codecs end with their tasks, so idle workers hold no memory that the next run's stages need.
+    """
+    return byte_bpe.encode(docs, rank_path(), keep=False).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 

@@ -32,10 +32,11 @@ from pyspark.sql import types as T
 from estatelens.llm.token_hashes import slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 400_000  # pieces and token pairs a task keeps; beyond it they are computed again
-SLICE_BYTES = 4 << 20  # of text or ids handled at once, unless one row is larger
-NEVER = 1 << 40       # rank of what is no token
-_AHEAD = 2            # characters behind its end that a match of the pattern may depend on
+REMEMBERED = 400_000   # token pairs a worker keeps; beyond it they are computed again
+RECENT = 200_000       # pieces of each of the two generations that a worker keeps
+SLICE_BYTES = 1 << 20  # of text or ids handled at once, unless one row is larger
+NEVER = 1 << 40        # rank of what is no token
+_AHEAD = 2             # characters behind its end that a match of the pattern may depend on
 
 
 class Codec:
@@ -51,6 +52,7 @@ class Codec:
         self.halves: dict = {}
         self.pairs: dict = {}
         self.pieces: dict = {}
+        self.older: dict = {}
 
     def _merged(self, data: bytes, below: int = NEVER) -> list[bytes]:
         """BPE by its definition: join the neighbours of lowest rank while one is under ``below``."""
@@ -120,13 +122,19 @@ class Codec:
             self.pieces[piece] = table.packed()
 
     def encode_all(self, texts: list[str | None]) -> list[bytes]:
-        """Packed ids of each text."""
+        """Packed ids of each text.
+
+        Full memory becomes the older generation, whose pieces stay only if they occur again
+        before the next one is full. Frequent pieces are thus never all forgotten at once.
+        """
         split = [self.split(text or "") for text in texts]
         new = set(filterfalse(self.pieces.__contains__, chain.from_iterable(split)))
-        if len(self.pieces) + len(new) > REMEMBERED:
-            self.pieces.clear()
+        if len(self.pieces) + len(new) > RECENT:
+            self.older, self.pieces = self.pieces, {}
             new = set().union(*split)
-        self.learn(new)
+        again = new & self.older.keys()
+        self.pieces.update((piece, self.older[piece]) for piece in again)
+        self.learn(new - again)
         return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in split]
 
     def encode(self, text: str | None) -> bytes:
@@ -225,13 +233,13 @@ def _codec(rank_file: bytes) -> Codec:
     return _codecs[name]
 
 
-def _map(rows: DataFrame, rank_path: str, name: str, work) -> DataFrame:
+def _map(rows: DataFrame, rank_path: str, name: str, work, keep: bool = True) -> DataFrame:
     """``rows`` with ``work(codec, value)`` of the second column in place of it, at the end."""
     with open(rank_path, "rb") as file:  # a vocabulary is a fixed file of about a megabyte
         ranks = rows.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks.value)
+        codec = _codec(ranks.value) if keep else Codec(ranks.value)
         for batch in batches:
             for part in slices(batch, 1, SLICE_BYTES):
                 made = pa.array(work(codec, part.column(1).to_pylist()), pa.binary())
@@ -242,9 +250,14 @@ def _map(rows: DataFrame, rank_path: str, name: str, work) -> DataFrame:
     return rows.mapInArrow(run, T.StructType([*kept, T.StructField(name, T.BinaryType())]))
 
 
-def encode(docs: DataFrame, rank_path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """doc_id and packed ``ids`` of every whole text."""
-    return _map(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), rank_path, "ids", Codec.encode_all)
+def encode(docs: DataFrame, rank_path: str, doc_id: str = "doc_id", text: str = "text", keep: bool = True) -> DataFrame:
+    """doc_id and packed ``ids`` of every whole text.
+
+    Worker processes keep their codec for later tasks, which saves time but holds memory while
+    they idle. Without ``keep`` each task has its own, and other jobs get that memory back.
+    """
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    return _map(rows, rank_path, "ids", Codec.encode_all, keep)
 
 
 def decode(encoded: DataFrame, rank_path: str) -> DataFrame:

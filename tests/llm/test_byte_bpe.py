@@ -1,8 +1,10 @@
 import base64
+import hashlib
 import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -69,3 +71,36 @@ def test_prefix_table_appends_and_replaces_exactly(codec):
     assert table.ids() == byte_bpe.PrefixTable(codec, whole).ids()
     table.replace_tail(20, b"ing")
     assert table.ids() == byte_bpe.PrefixTable(codec, whole[:20] + b"ing").ids()
+
+
+def test_pieces_that_come_again_survive_full_memory(codec, library, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "RECENT", 40)
+    learnt = []
+    monkeypatch.setattr(codec, "learn", lambda pieces, learn=codec.learn: (learnt.extend(pieces), learn(pieces)))
+    codec.pieces, codec.older = {}, {}
+    for i in range(30):
+        text = "often" + "".join(f" w{'abcdefghij'[j]}{chr(97 + i % 26)}q{'xyz'[i % 3]}" for j in range(10))
+        assert np.frombuffer(codec.encode(text), "<u4").tolist() == library.encode_ordinary(text)
+        assert len(codec.pieces) <= 40 and len(codec.older) <= 40
+    assert learnt.count("often") == 1
+
+
+def test_workers_hold_no_codec_of_a_finished_job_unless_asked(spark, tmp_path):
+    with open(RANKS, "rb") as file:
+        ranks = file.read()
+
+    def held(keep: bool) -> bool:
+        vocabulary = ranks + b"\n" * (2 + keep)  # the same tokens, but a file that no other test uses
+        path = tmp_path / f"{keep}.tiktoken"
+        path.write_bytes(vocabulary)
+        name = hashlib.sha256(vocabulary).hexdigest()
+        byte_bpe.encode(spark.range(64).selectExpr("id AS doc_id", "'some text' AS text"), str(path), keep=keep).collect()
+
+        def look(batches):
+            from estatelens.llm.byte_bpe import _codecs
+            for _ in batches:
+                yield pa.RecordBatch.from_pydict({"held": [name in _codecs]})
+
+        return any(r.held for r in spark.range(0, 64, 1, 64).mapInArrow(look, "held boolean").collect())
+
+    assert held(True) and not held(False)
