table_read_heat: shuffle the reads once before they are reduced

Symptom: every read crossed the network up to three times: to drop repeated deliveries, to tell readers apart, and to sum up an object's day.
Evidence: over 0.03 GB of access history the query wrote and read 100 MB of shuffle data in three exchanges; two of them held nearly one row per read.
Fix: reads are dealt by object, day and user. One sort there finds repeated deliveries and each reader's first read, so only sums per object and day are shuffled again.
Effect: at 1 GB of input CPU 358 -> 326 s, shuffle 1.12 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 1012 -> 861 s, shuffle 6.90 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 372 -> 284 s, shuffle 1.09 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -10,10 +10,11 @@ is reduced to labels or flags inside the operator and never leaves it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.functions.columns import count_if, not_true, utc_date
+from estatelens.functions.dedupe import latest_by
 from estatelens.functions.percentiles import exact_percentiles
 from estatelens.operators.constructs import (
     LAKEHOUSE_CONSTRUCTS, LAKEHOUSE_TYPE_CONSTRUCTS, PREFILTERS, WAREHOUSE_CONSTRUCTS,
@@ -323,23 +324,26 @@ def table_read_heat(access: DataFrame, params: CollectionParams) -> DataFrame:
     """Reads per accessed object and day: reads, distinct readers, first/last read.
 
     Repeated deliveries of an access record are identical, so each exploded
-    element is keyed by (query_id, position) and counted once. The first
-    aggregation is keyed by query_id too: a hot object spreads over tasks.
+    element is keyed by (query_id, position) and counted once. One shuffle puts
+    together what a user read of an object on a day, and one sort there finds
+    repeats and each reader's first read. A hot object spreads over its readers.
     """
-    objs = accessed_objects(access, params)
-    once = (
-        objs.groupBy("object_name", "object_domain",
-                     utc_date("query_start_time").alias("read_date"), "query_id", "pos")
-        .agg(F.min("user_name").alias("user_name"),
-             F.min("query_start_time").alias("ts"))
-    )
+    keys = ["object_name", "object_domain", "read_date"]
+    read_date = utc_date("query_start_time")
+    objs = (accessed_objects(access, params)
+            .repartition("object_name", "object_domain", read_date, "user_name")
+            .withColumn("read_date", read_date))
+    once = latest_by(objs, [*keys, "user_name", "query_id", "pos"], [F.col("query_start_time").asc()])
+    by_reader = Window.partitionBy(*keys, "user_name").orderBy("query_id", "pos")
+    first_of_reader = (F.col("nth_read") == 1) & F.col("user_name").isNotNull()
     return (
-        once.groupBy("object_name", "object_domain", "read_date")
+        once.withColumn("nth_read", F.row_number().over(by_reader))
+        .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("n_reads"),
-            F.countDistinct("user_name").alias("n_distinct_readers"),
-            F.min("ts").alias("first_read"),
-            F.max("ts").alias("last_read"),
+            count_if(first_of_reader).alias("n_distinct_readers"),
+            F.min("query_start_time").alias("first_read"),
+            F.max("query_start_time").alias("last_read"),
         )
         .select(
             F.split_part(F.col("object_name"), F.lit("."), F.lit(1)).alias("object_database"),

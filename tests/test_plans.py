@@ -1,6 +1,9 @@
 """Plan shape: columns pruned at the scan, filters pushed, windows partitioned."""
 
-from estatelens.operators import catalog, facts
+import datetime as dt
+
+from estatelens.operators import catalog, facts, workload
+from estatelens.params import CollectionParams
 from estatelens.plans import source_jobs, workload_jobs
 
 
@@ -42,6 +45,28 @@ def test_concurrency_windows_are_partitioned(spark, small_root):
     assert windows and all("[wh#" in w or "[query_id#" in w for w in windows), windows
 
 
+def test_reads_are_shuffled_once_before_they_are_reduced(spark, small_root):
+    plan = _plan(workload_jobs.table_read_heat(spark, small_root))
+    dealt = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert len(dealt) == 2 and "user_name" not in dealt[0] and "user_name" in dealt[1], dealt
+
+
+def test_read_heat_of_odd_access_records(spark):
+    def at(day, hour):
+        return dt.datetime(2026, 10, day, hour, tzinfo=dt.timezone.utc)
+
+    a, b, bare = '{"objectDomain":"Table","objectName":"D.S.A"}', '{"objectDomain":"View","objectName":"b"}', '{"objectName":"D.S.A"}'
+    records = [("q1", "ann", at(5, 1), f"[{a},{a},{b}]"), ("q1", "ann", at(5, 1), f"[{a},{a},{b}]"), ("q2", "bob", at(5, 3), f"[{a},{bare}]"),
+               ("q3", "ann", at(5, 2), f"[{a}]"), ("q4", "ann", at(6, 0), f"[{a}]"), ("q5", None, at(6, 4), f"[{a}]"), (None, "bob", at(6, 5), f"[{a}]"),
+               ("q6", "eve", at(5, 1), None), ("q7", "eve", at(5, 1), "no list"), ("q8", "eve", at(5, 1), '[{"objectDomain":"Table"}]'), ("q9", "eve", at(5, 1), "[]"),
+               ("q1", "ann", at(6, 6), f"[{a}]"), ("q0", "eve", dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc), f"[{a}]")]
+    access = spark.createDataFrame(records, "query_id string, user_name string, query_start_time timestamp, base_objects_accessed string")
+    got = {tuple(r)[:7] + (r.first_read.hour, r.last_read.hour) for r in workload.table_read_heat(access, CollectionParams()).collect()}
+    fifth, sixth = dt.date(2026, 10, 5), dt.date(2026, 10, 6)
+    assert got == {("D", "S", "D.S.A", "Table", fifth, 4, 2, 1, 3), ("D", "S", "D.S.A", None, fifth, 1, 1, 3, 3),
+                   ("b", "", "b", "View", fifth, 1, 1, 1, 1), ("D", "S", "D.S.A", "Table", sixth, 4, 2, 0, 6)}
+
+
 def test_sizing_sums_storage_per_name_before_joining(spark):
     tables = spark.createDataFrame(
         [(1, "D", "S", "T", "BASE TABLE", 10, 100, 1, None)],
