credit_attribution: split the credits in one pass over the statements

Symptom: the statement history was read and its final states chosen three times: for the shares, for the idle hours and for the number of statements.
Evidence: over 0.05 GB the query read 849,495 rows, wrote 105 MB of shuffle data and read 131 MB in 15 exchanges.
Fix: the shares are computed once and joined to the metered spans, so that spans without a share are the idle ones. A statement is counted in the first metered span of a day that it ran in, found from the times alone, so its id is no longer carried along.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 324 -> 277 s, shuffle 1.04 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.14 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 407 -> 155 MB; at 6 GB of input CPU 1069 -> 719 s, shuffle 10.94 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 0.84 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 436 -> 541 MB; with hot keys, at 1 GB of input CPU 294 -> 230 s, shuffle 0.97 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 365 -> 155 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from estatelens.functions.columns import count_if
 from estatelens.params import CollectionParams
 
 HOUR = 3_600_000_000  # microseconds
@@ -18,39 +19,42 @@ def _hours(start: Column, end: Column) -> Column:
 def credit_attribution(statements: DataFrame, metering: DataFrame, params: CollectionParams) -> DataFrame:
     """Credits and statements per warehouse, day and user; credits of idle hours have no user.
 
-    Statements and metered spans are both cut at clock hours and meet by warehouse and hour, so a
-    statement that runs for a month is many small rows on many tasks, and no two spans are compared
-    that do not share an hour. A metered span's credits are divided in proportion to the time that
-    each statement ran within it. All metered credits appear in the result.
+    ``statements`` has one row per statement. Statements and metered spans are both cut at clock
+    hours and meet by warehouse and hour, so a statement that runs for a month is many small rows on
+    many tasks, and no two spans are compared that do not share an hour. A metered span's credits are
+    divided in proportion to the time that each statement ran within it. All metered credits appear
+    in the result.
+
+    A statement counts once a day, in the first metered span that it ran in: it started after all
+    earlier spans of that day had ended. So statements are counted without comparing their ids.
     """
-    spans = (metering.filter(F.col("start_time") >= params.start_lit).dropDuplicates(["warehouse_id", "start_time"])
-             .select("warehouse_id", "start_time", F.unix_micros("start_time").alias("since"), F.unix_micros("end_time").alias("until"),
+    span = ["warehouse_id", "start_time"]
+    spans = (metering.filter(F.col("start_time") >= params.start_lit).dropDuplicates(span)
+             .select(*span, F.unix_micros("start_time").alias("since"), F.unix_micros("end_time").alias("until"),
                      F.to_date("start_time").alias("usage_date"), "credits_used"))
+    earlier = Window.partitionBy("warehouse_id", "usage_date").orderBy("since").rowsBetween(Window.unboundedPreceding, -1)
     metered = (spans.filter("until > since")
+               .select(*span, "since", "until", F.max("until").over(earlier).alias("metered_until"))
                .withColumn("hour", F.explode(_hours(F.col("since"), F.col("until")))))
     ran = (statements.filter(F.col("warehouse_id").isNotNull())
-           .select("warehouse_id", "query_id", "user_name",
+           .select("warehouse_id", "user_name",
                    F.unix_micros(F.greatest(F.col("start_time"), params.start_lit)).alias("ran_since"),
                    F.unix_micros(F.coalesce("end_time", params.end_lit)).alias("ran_until"))
            .filter("ran_until > ran_since")
            .withColumn("hour", F.explode(_hours(F.col("ran_since"), F.col("ran_until")))))
     hour_start = F.col("hour") * HOUR
-    micros = (F.least("until", "ran_until", hour_start + HOUR) - F.greatest("since", "ran_since", hour_start)).alias("micros")
+    micros = F.least("until", "ran_until", hour_start + HOUR) - F.greatest("since", "ran_since", hour_start)
+    first_hour = F.greatest("since", "ran_since") >= hour_start
+    first_span = F.col("metered_until").isNull() | (F.col("ran_since") >= F.col("metered_until"))
     shares = (metered.join(ran, ["warehouse_id", "hour"])
-              .select("warehouse_id", "start_time", "usage_date", "credits_used", "user_name", "query_id", micros)
+              .select(*span, "user_name", micros.alias("micros"), (first_hour & first_span).alias("is_first"))
               .filter("micros > 0"))
 
-    by_user = shares.groupBy("warehouse_id", "start_time", "usage_date", "credits_used", "user_name").agg(F.sum("micros").alias("micros"))
-    in_span = F.sum("micros").over(Window.partitionBy("warehouse_id", "start_time"))  # one row per user
-    used = by_user.select("warehouse_id", "start_time", "usage_date", "user_name",
-                          (F.col("credits_used") * (F.col("micros") / in_span)).alias("credits"))
-    idle = spans.join(used.select("warehouse_id", "start_time").distinct(), ["warehouse_id", "start_time"], "left_anti")
-    counted = shares.select("warehouse_id", "usage_date", "user_name", "query_id").distinct()
-
-    keys = ["warehouse_id", "usage_date", "user_name"]
-    none, nobody = F.lit(0.0).alias("credits"), F.lit(0).cast("bigint").alias("n_statements")
-    parts = (used.select(*keys, "credits", nobody)
-             .unionByName(idle.select("warehouse_id", "usage_date", F.lit(None).cast("string").alias("user_name"),
-                                      F.col("credits_used").alias("credits"), nobody))
-             .unionByName(counted.select(*keys, none, F.when(F.col("user_name").isNotNull(), 1).otherwise(0).cast("bigint").alias("n_statements"))))
-    return parts.groupBy(*keys).agg(F.sum("credits").alias("credits"), F.sum("n_statements").alias("n_statements"))
+    by_user = shares.groupBy(*span, "user_name").agg(F.sum("micros").alias("micros"), count_if(F.col("is_first")).alias("n_first"))
+    in_span = F.sum("micros").over(Window.partitionBy(*span))  # one row per user
+    used = by_user.withColumn("share", F.col("micros") / in_span)
+    credits = F.when(F.col("share").isNull(), F.col("credits_used")).otherwise(F.coalesce(F.col("credits_used") * F.col("share"), F.lit(0.0)))
+    return (spans.join(used, span, "left")  # idle spans have no user
+            .groupBy("warehouse_id", "usage_date", "user_name")
+            .agg(F.sum(credits).alias("credits"),
+                 F.coalesce(F.sum(F.when(F.col("user_name").isNotNull(), F.col("n_first"))), F.lit(0)).alias("n_statements")))
